@@ -69,24 +69,18 @@ _SHIPPED_CONF = "keyflux.executorPackage"
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on the executors (once per session).
+    """Make this package's functions usable by Python workers (once per session).
 
-    Jobs whose Python step runs on executors (Arrow batch functions, stateful
-    processors) call this. Where the package is already installed on the executors
-    it is harmless; otherwise the package is zipped and added with ``addPyFile``.
+    Jobs whose Python step runs outside the driver's interpreter (Arrow batch
+    functions, stateful processors) call this before building their plan. The
+    package's classes and functions are then pickled by value, so executors and
+    Spark's own helper processes need no installed copy of the package.
     """
     if spark.conf.get(_SHIPPED_CONF, None):
         return
-    import zipfile
-
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="keyflux-pkg-")
-    zpath = os.path.join(out_dir, "keyflux.zip")
-    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as z:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(root, f)
-                    z.write(full, os.path.join("keyflux", os.path.relpath(full, pkg_dir)))
-    spark.sparkContext.addPyFile(zpath)
-    spark.conf.set(_SHIPPED_CONF, zpath)
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    spark.conf.set(_SHIPPED_CONF, "by-value")

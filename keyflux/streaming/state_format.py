@@ -1,0 +1,141 @@
+"""Versioned state entries: stored as fingerprint-tagged Avro, upgraded when read.
+
+A stateful job keeps one entry per key. Each entry is written under the job's
+current record version (its *target*) as ``[length][fingerprint][payload]``. A later
+deployment lists the older versions in its history and reads their entries by
+resolving them to its own target: fields match by name, added fields take their
+declared default, dropped fields are skipped, and a field whose type changed goes
+through a converter. Spark only ever sees a binary state value, so the job can
+restart on the same checkpoint whatever the record change.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+from typing import Any, Callable
+
+from keyflux.functions import avro
+
+
+def _branch_types(t: Any) -> list[str]:
+    if isinstance(t, list):
+        return [avro.type_name(b) for b in t if b != "null"]
+    return [avro.type_name(t)]
+
+
+def _json_default(f: dict) -> Any:
+    """Storage-form value of a field's declared default (a union's default is its first branch's)."""
+    t, d = f["type"], f.get("default")
+    if isinstance(t, list):
+        if t[0] == "null" or d is None:
+            return None
+        nn = [b for b in t if b != "null"]
+        if len(nn) > 1:
+            j = nn.index(t[0])
+            return {f"member{k}": (d if k == j else None) for k in range(len(nn))}
+    return d
+
+
+def text_to_int(v: Any) -> Any:
+    """Strict integer text (sign and digits, in 32-bit range) to int; anything else None."""
+    if v is None:
+        return None
+    if isinstance(v, int):
+        return v
+    s = str(v)
+    body = s[1:] if s[:1] in "+-" else s
+    if not body.isdigit() or not body.isascii():
+        return None
+    n = int(s)
+    return n if -(2 ** 31) <= n < 2 ** 31 else None
+
+
+@dataclass
+class StateFormat:
+    """A state record's target version, its older versions and per-field converters.
+
+    ``converters`` maps a target field name to a function of the writer's value, used
+    when the writer stored the field under another type.
+    """
+
+    target_json: str
+    history_json: list[str] = field(default_factory=list)
+    converters: dict[str, Callable[[Any], Any]] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        self._target = avro.parse_schema(self.target_json)
+        self._fp = avro.fingerprint(self._target)
+        self._by_fp = {self._fp: self._target}
+        for h in self.history_json:
+            s = avro.parse_schema(h)
+            self._by_fp.setdefault(avro.fingerprint(s), s)
+
+    def __getstate__(self):
+        return {"target_json": self.target_json, "history_json": self.history_json,
+                "converters": self.converters}
+
+    def __setstate__(self, st):
+        self.__dict__.update(st)
+        self.__post_init__()
+
+    @property
+    def target(self) -> Any:
+        return self._target
+
+    @property
+    def fingerprint(self) -> bytes:
+        return self._fp
+
+    def field_names(self) -> list[str]:
+        return [f["name"] for f in self._target["fields"]]
+
+    def encode(self, value: dict) -> bytes:
+        """Frame an entry under the target version (fields the target lacks are left out)."""
+        row = {}
+        for f in self._target["fields"]:
+            v = value.get(f["name"])
+            row[f["name"]] = _coerce(v, f["type"])
+        return avro.frame(self._fp, avro.encode(self._target, row))
+
+    def decode(self, blob: bytes) -> dict:
+        """An entry of any known version, resolved to the target version."""
+        if blob is None or len(blob) < 36:
+            raise avro.DecodeError("short state entry")
+        n = int.from_bytes(blob[:4], "big")
+        if n != len(blob) - 4:
+            raise avro.DecodeError("state entry length mismatch")
+        fp = bytes(blob[4:36])
+        writer = self._by_fp.get(fp)
+        if writer is None:
+            raise avro.DecodeError("state entry from an unknown version")
+        value = avro.decode(writer, blob, 36, require_end=True)
+        if writer is self._target:
+            return value
+        return self._resolve(value, writer)
+
+    def _resolve(self, value: dict, writer: Any) -> dict:
+        out = {}
+        wfields = {f["name"]: f for f in writer["fields"]}
+        for f in self._target["fields"]:
+            names = [f["name"], *f.get("aliases", [])]
+            wf = next((wfields[n] for n in names if n in wfields), None)
+            if wf is None:
+                out[f["name"]] = _json_default(f)
+                continue
+            v = value.get(wf["name"])
+            if f["name"] in self.converters and _branch_types(wf["type"]) != _branch_types(f["type"]):
+                v = self.converters[f["name"]](v)
+            out[f["name"]] = _coerce(v, f["type"])
+        return out
+
+
+def _coerce(v: Any, t: Any) -> Any:
+    """Keep a working value in the stored type: int fields held as text and back."""
+    if v is None:
+        return None
+    kinds = _branch_types(t)
+    if kinds == ["string"] and isinstance(v, int) and not isinstance(v, bool):
+        return str(v)
+    if kinds in (["int"], ["long"]) and isinstance(v, str):
+        return text_to_int(v)
+    return v
