@@ -101,3 +101,30 @@ def blob_level_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return pairs.where(F.col("_prev").isNotNull()).select("blob_id", "owner_key", "state_name",
                                                           diff.alias("level_diff"))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the header-only jobs above return.
+
+FRAME_CHECK_SQL = """
+SELECT blob_id, octet_length(body) - 4 AS actual_length,
+       CASE WHEN body IS NULL THEN NULL WHEN octet_length(body) < 4 THEN NULL
+            ELSE CAST(('0x' || substr(hex(body), 1, 8)) AS BIGINT) END AS declared_length,
+       CASE WHEN body IS NULL THEN 'null' WHEN octet_length(body) < 36 THEN 'short'
+            WHEN CAST(('0x' || substr(hex(body), 1, 8)) AS BIGINT) <> octet_length(body) - 4 THEN 'length_mismatch'
+            ELSE 'ok' END AS status
+FROM blob_store
+"""
+
+TAG_VERSIONS_SQL = """
+SELECT b.blob_id, r.version_id
+FROM blob_store b LEFT JOIN schema_registry r
+  ON octet_length(b.body) >= 36 AND substr(hex(b.body), 9, 64) = hex(r.fingerprint)
+"""
+
+BLOB_VERSION_COUNTS_SQL = f"""
+WITH t AS ({TAG_VERSIONS_SQL})
+SELECT b.state_name, t.version_id, count(*) AS blobs, count(DISTINCT b.owner_key) AS owners,
+       timezone('UTC', min(b.stored_at)) AS first_stored, timezone('UTC', max(b.stored_at)) AS last_stored
+FROM blob_store b JOIN t USING (blob_id) GROUP BY b.state_name, t.version_id
+"""

@@ -32,3 +32,27 @@ def write_and_read(df: DataFrame, name: str, partition_by: list[str] | None = No
     w.parquet(path)
     out = spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
     return out.select(*df.columns)
+
+
+# Reference SQL building blocks (DuckDB dialect) used by the per-job SQL constants
+# that tests compare the Spark jobs with. Tables are views under their own names.
+
+# Decimal text read as decimal(37,18) under the strict grammar, else NULL.
+DEC_SQL = ("CASE WHEN regexp_full_match({x}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+           "THEN TRY_CAST({x} AS DECIMAL(37,18)) END")
+
+# Integer text read as a 32-bit int: sign and digits only, in range, else NULL.
+INT_TEXT_SQL = ("CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') "
+                "AND TRY_CAST({x} AS DECIMAL(38,0)) BETWEEN -2147483648 AND 2147483647 "
+                "THEN CAST({x} AS INTEGER) END")
+
+# a - b with NULL read as 0, wrapped to 32-bit two's complement.
+WRAP_DIFF_SQL = ("CAST(((COALESCE({a}, 0)::BIGINT - COALESCE({b}, 0)::BIGINT + 2147483648) % 4294967296 "
+                 "+ 4294967296) % 4294967296 - 2147483648 AS INTEGER)")
+
+# Distinct records of the log (rows sharing a seq are copies).
+RECORDS_SQL = "SELECT DISTINCT ON (seq) * FROM record_log"
+
+
+def utc(col: str) -> str:
+    return f"timezone('UTC', {col})"

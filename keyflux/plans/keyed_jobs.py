@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from keyflux.operators import keyed
 from keyflux.operators.state import HELD_COLUMNS, keyed_diff_from_snapshot, snapshot_upsert
-from keyflux.plans.common import records, write_and_read
+from keyflux.plans.common import DEC_SQL, RECORDS_SQL, WRAP_DIFF_SQL, records, utc, write_and_read
 from keyflux.session import new_run_dir
 
 
@@ -97,3 +97,114 @@ def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
     if not days:
         return keyed.keyed_diff(log)
     return spark.read.schema(keyed.keyed_diff(log).schema).parquet(f"{run}/diffs")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_PAIRS_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+p AS (
+  SELECT *, lag(seq) OVER w AS p_seq, lag(int_value) OVER w AS p_int, lag(decimal_text) OVER w AS p_dec,
+         lag(instant_ms) OVER w AS p_instant
+  FROM r WINDOW w AS (PARTITION BY rec_key ORDER BY {{order}}))
+"""
+
+_DIFF_SELECT_SQL = f"""
+SELECT seq, rec_key, {utc("arrived_at")} AS arrived_at, instant_ms,
+       {WRAP_DIFF_SQL.format(a="int_value", b="p_int")} AS int_diff,
+       CAST({DEC_SQL.format(x="decimal_text")} - {DEC_SQL.format(x="p_dec")} AS DECIMAL(38,18)) AS dec_diff,
+       nested, option_text, list_items, map_entries
+FROM p WHERE p_seq IS NOT NULL
+"""
+
+KEYED_DIFF_SQL = _PAIRS_SQL.format(order="arrived_at, seq") + _DIFF_SELECT_SQL
+
+KEYED_DIFF_EVENT_ORDER_SQL = _PAIRS_SQL.format(order="instant_ms, seq") + _DIFF_SELECT_SQL
+
+WITH_PREVIOUS_SQL = _PAIRS_SQL.format(order="arrived_at, seq") + """
+SELECT seq, rec_key, instant_ms, int_value, decimal_text, p_seq AS prev_seq, p_instant AS prev_instant_ms,
+       p_int AS prev_int_value, p_dec AS prev_decimal_text
+FROM p
+"""
+
+LATEST_BY_KEY_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+n AS (SELECT rec_key, count(*) AS records FROM r GROUP BY rec_key),
+l AS (SELECT *, row_number() OVER (PARTITION BY rec_key ORDER BY arrived_at DESC, seq DESC) AS rn FROM r)
+SELECT l.rec_key, seq, {utc("arrived_at")} AS arrived_at, source_part, int_value, decimal_text, instant_ms,
+       nested, option_text, list_items, map_entries, n.records
+FROM l JOIN n ON l.rec_key IS NOT DISTINCT FROM n.rec_key WHERE rn = 1
+"""
+
+_DIFF_ROWS_SQL = KEYED_DIFF_SQL.replace("SELECT seq, rec_key,", "SELECT p_seq AS prev_seq, seq, rec_key,", 1)
+
+KEY_CHANGE_TOTALS_SQL = f"""
+WITH d AS ({_DIFF_ROWS_SQL})
+SELECT rec_key, count(*) AS diffs, arg_min(prev_seq, (arrived_at, seq)) AS first_seq,
+       arg_max(seq, (arrived_at, seq)) AS last_seq, sum(int_diff)::BIGINT AS int_total,
+       CAST(sum(dec_diff) AS DECIMAL(38,18)) AS dec_total
+FROM d GROUP BY rec_key
+"""
+
+DIFF_DAILY_TOTALS_SQL = f"""
+WITH d AS ({KEYED_DIFF_SQL})
+SELECT rec_key, CAST(arrived_at AS DATE) AS arrival_day, count(*) AS diffs,
+       sum(int_diff)::BIGINT AS int_total, CAST(sum(dec_diff) AS DECIMAL(38,18)) AS dec_total
+FROM d GROUP BY rec_key, CAST(arrived_at AS DATE)
+"""
+
+TOP_MOVERS_SQL = f"""
+WITH t AS ({KEY_CHANGE_TOTALS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY abs(dec_total) DESC, rec_key ASC NULLS LAST) AS INTEGER) AS place,
+       rec_key, dec_total, diffs
+FROM t WHERE dec_total IS NOT NULL
+ORDER BY place LIMIT 20
+"""
+
+LATE_ROWS_PER_KEY_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+m AS (SELECT rec_key, instant_ms, max(instant_ms) OVER (PARTITION BY rec_key ORDER BY arrived_at, seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM r)
+SELECT rec_key, count(*) AS records, count(*) FILTER (WHERE instant_ms < mb) AS late,
+       max(mb - instant_ms) FILTER (WHERE instant_ms < mb) AS max_lag_ms
+FROM m GROUP BY rec_key
+"""
+
+ORDER_VIOLATIONS_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+m AS (SELECT seq, source_part, instant_ms, max(instant_ms) OVER (PARTITION BY source_part
+        ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM r)
+SELECT seq, source_part, instant_ms, mb AS max_before, mb - instant_ms AS lag_ms
+FROM m WHERE instant_ms < mb
+"""
+
+EVENT_TIME_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+m AS (SELECT seq, instant_ms,
+        max(instant_ms) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wm,
+        max(instant_ms) OVER (ORDER BY arrived_at, seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb
+      FROM r)
+SELECT seq, {utc("make_timestamp(instant_ms * 1000)")} AS event_time, {utc("make_timestamp(wm * 1000)")} AS watermark,
+       COALESCE(instant_ms < mb, false) AS late
+FROM m
+"""
+
+CHANGED_FIELDS_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+p AS (SELECT seq, rec_key, int_value, decimal_text, instant_ms, nested, option_text, list_items, map_entries,
+        lag(seq) OVER w AS p_seq, lag(int_value) OVER w AS p_int_value, lag(decimal_text) OVER w AS p_decimal_text,
+        lag(instant_ms) OVER w AS p_instant_ms, lag(nested) OVER w AS p_nested,
+        lag(option_text) OVER w AS p_option_text, lag(list_items) OVER w AS p_list_items,
+        lag(map_entries) OVER w AS p_map_entries
+      FROM r WINDOW w AS (PARTITION BY rec_key ORDER BY arrived_at, seq))
+SELECT seq, rec_key, list_filter([
+    CASE WHEN decimal_text IS DISTINCT FROM p_decimal_text THEN 'decimal_text' END,
+    CASE WHEN instant_ms IS DISTINCT FROM p_instant_ms THEN 'instant_ms' END,
+    CASE WHEN int_value IS DISTINCT FROM p_int_value THEN 'int_value' END,
+    CASE WHEN list_items IS DISTINCT FROM p_list_items THEN 'list_items' END,
+    CASE WHEN list_sort(map_entries) IS DISTINCT FROM list_sort(p_map_entries) THEN 'map_entries' END,
+    CASE WHEN nested IS DISTINCT FROM p_nested THEN 'nested' END,
+    CASE WHEN option_text IS DISTINCT FROM p_option_text THEN 'option_text' END], lambda x: x IS NOT NULL) AS changed
+FROM p WHERE p_seq IS NOT NULL
+"""

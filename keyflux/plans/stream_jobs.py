@@ -20,6 +20,9 @@ from keyflux.operators.evolution import unify_versions
 from keyflux.operators.keyed import DIFF_COLUMNS
 from keyflux.plans.blob_jobs import DECODED_COLUMNS
 from keyflux.plans.common import record_format, records
+from keyflux.plans.keyed_jobs import KEYED_DIFF_SQL, LATEST_BY_KEY_SQL, ORDER_VIOLATIONS_SQL, WITH_PREVIOUS_SQL
+from keyflux.plans.record_jobs import RECORD_LOG_INGEST_SQL
+from keyflux.plans.version_jobs import UNIFY_VERSIONS_SQL
 from keyflux.session import ensure_stateful_settings, new_run_dir
 from keyflux.sources.record_schemas import stream_state_schema
 from keyflux.sources.tables import BLOB_STORE, RECORD_LOG, VERSIONED_ROWS, read_records, read_table
@@ -299,3 +302,37 @@ def unify_versions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     })
     jobs.await_done(jobs.start_batches(u, writer, f"{run_dir}/checkpoint", "unify_versions"))
     return jobs.read_batch_folders(spark, sink, u.schema).select(*u.columns)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): what the streams' sinks and saved state hold at the end.
+
+_CUT_SQL = f"TIMESTAMPTZ '{RESTART_CUT}+00'"
+
+KEYED_DIFF_STREAM_SQL = KEYED_DIFF_SQL
+
+LATEST_RECORD_PER_KEY_SQL = f"""
+SELECT rec_key, seq, arrived_at, source_part, int_value, decimal_text, instant_ms, nested, option_text,
+       list_items, map_entries FROM ({LATEST_BY_KEY_SQL})
+"""
+
+WITH_PREVIOUS_STREAM_SQL = f"SELECT * FROM ({WITH_PREVIOUS_SQL}) WHERE prev_seq IS NOT NULL"
+
+ORDER_VIOLATIONS_STREAM_SQL = ORDER_VIOLATIONS_SQL
+
+RECORD_LOG_INGEST_STREAM_SQL = RECORD_LOG_INGEST_SQL
+
+UNIFY_VERSIONS_STREAM_SQL = UNIFY_VERSIONS_SQL
+
+KEYED_DIFF_AFTER_CUT_SQL = f"SELECT * FROM ({KEYED_DIFF_SQL}) WHERE arrived_at >= timezone('UTC', {_CUT_SQL})"
+
+STATE_AFTER_ADD_FIELD_SQL = f"""
+SELECT rec_key, seq, CASE WHEN arrived_at >= timezone('UTC', {_CUT_SQL}) THEN source_part ELSE -1 END AS source_part,
+       int_value, decimal_text, instant_ms
+FROM ({LATEST_BY_KEY_SQL})
+"""
+
+STATE_AFTER_DROP_FIELD_SQL = f"""
+SELECT rec_key, seq, arrived_at, int_value, decimal_text, instant_ms, nested, list_items, map_entries
+FROM ({LATEST_BY_KEY_SQL})
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from keyflux.functions import avro
 from keyflux.operators import evolution as ev
 from keyflux.operators.blobs import encode_rows
-from keyflux.plans.common import record_format
+from keyflux.plans.common import INT_TEXT_SQL, record_format
 from keyflux.sources.tables import read_table
 
 
@@ -96,3 +96,48 @@ def encode_records_framed(spark: SparkSession, base_dir: str) -> DataFrame:
     fmt = record_format(spark, base_dir)
     return encode_rows(versioned(spark, base_dir), fmt, "version_id", framed=True,
                        out_col="body").select("row_id", "body")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the jobs above return.
+
+_DEFAULT_LEVEL_SQL = "{'member0': 7, 'member1': NULL::VARCHAR}"
+
+EVOLVE_ADD_SQL = f"SELECT row_id, label, {_DEFAULT_LEVEL_SQL} AS level FROM versioned_rows WHERE version_id = 1"
+
+EVOLVE_DROP_SQL = "SELECT row_id, label FROM versioned_rows WHERE version_id = 2"
+
+EVOLVE_BY_NAME_SQL = "SELECT row_id, label FROM versioned_rows WHERE version_id = 4"
+
+EVOLVE_UNION_SQL = """
+SELECT row_id, CASE WHEN label IS NULL THEN NULL ELSE {'member0': label, 'member1': NULL::INTEGER} END AS label_u
+FROM versioned_rows WHERE version_id = 1
+"""
+
+CONVERT_FIELD_SQL = f"""
+WITH v AS (SELECT row_id, CASE WHEN label_u IS NULL THEN NULL
+             WHEN label_u.member1 IS NOT NULL THEN label_u.member1
+             ELSE {INT_TEXT_SQL.format(x="label_u.member0")} END AS label_int FROM versioned_rows WHERE version_id = 3)
+SELECT row_id, label_int, label_int IS NOT NULL AS ok FROM v
+"""
+
+EVOLVE_ALIAS_SQL = f"""
+SELECT row_id, label AS title, CASE WHEN version_id = 2 THEN level ELSE {_DEFAULT_LEVEL_SQL} END AS level
+FROM versioned_rows WHERE version_id IN (1, 2, 4)
+"""
+
+UNIFY_VERSIONS_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN version_id NOT IN (1, 2, 3, 4) THEN 'unknown_version'
+                          WHEN version_id = 3 AND label_u.member1 IS NOT NULL THEN 'unresolvable'
+                          ELSE 'ok' END AS status FROM versioned_rows)
+SELECT row_id, version_id, status,
+       CASE WHEN status <> 'ok' THEN NULL WHEN version_id = 3 THEN label_u.member0 ELSE label END AS label,
+       CASE WHEN status <> 'ok' THEN NULL WHEN version_id = 2 THEN level ELSE {_DEFAULT_LEVEL_SQL} END AS level
+FROM s
+"""
+
+UNIFY_VERSIONS_DOMAIN_SQL = f"""
+SELECT row_id, label, CASE WHEN level.member0 IS NOT NULL THEN level.member0
+                           ELSE {INT_TEXT_SQL.format(x="level.member1")} END AS level_int
+FROM ({UNIFY_VERSIONS_SQL}) WHERE status = 'ok'
+"""
