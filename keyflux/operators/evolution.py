@@ -35,8 +35,6 @@ PROMOTIONS = {
     ("string", "bytes"), ("bytes", "string"),
 }
 
-_FALSE = F.lit(False)
-
 
 class EvolutionError(ValueError):
     pass
@@ -199,7 +197,7 @@ def evolve_column(c: Column, w: Any, r: Any, path: str = "value") -> tuple[Colum
         if e0 is None:
             return out, None
         bad = F.exists(c, lambda x: evolve_column(x, w["items"], r["items"], path)[1])
-        return out, F.coalesce(bad, _FALSE)
+        return out, F.coalesce(bad, F.lit(False))
 
     if wt == "map" and rt == "map":
         wv, rv = w["values"], r["values"]
@@ -221,7 +219,7 @@ def evolve_column(c: Column, w: Any, r: Any, path: str = "value") -> tuple[Colum
         if e is None:
             return out, None
         bad = F.exists(c, lambda x: evolve_column(entry_value(x), wv, rv, path)[1])
-        return out, F.coalesce(bad, _FALSE)
+        return out, F.coalesce(bad, F.lit(False))
 
     if wt == rt and wt in ("enum", "fixed"):
         return c, None
@@ -255,7 +253,7 @@ def evolve(df: DataFrame, writer: Any, target: Any, keep: list[str] | None = Non
     cols, err = evolve_fields(df, writer, target)
     out = [F.col(k) for k in (keep or [])]
     if error_col:
-        return df.select(*out, *cols, (err if err is not None else _FALSE).alias(error_col))
+        return df.select(*out, *cols, (err if err is not None else F.lit(False)).alias(error_col))
     if err is not None:
         cols = [F.when(~err, c).alias(n) for c, n in zip(cols, [f["name"] for f in target["fields"]])]
     return df.select(*out, *cols)
@@ -306,9 +304,9 @@ def unify_versions(df: DataFrame, version_col: str, versions: dict[int, Any], ta
             out = F.when(cond, val) if out is None else out.when(cond, val)
         return out
 
-    err_any = chain(lambda v, cols, err: err if err is not None else _FALSE)
+    err_any = chain(lambda v, cols, err: err if err is not None else F.lit(False))
     status = (F.when(~known | vcol.isNull(), F.lit("unknown_version"))
-              .when(F.coalesce(err_any, _FALSE), F.lit("unresolvable"))
+              .when(F.coalesce(err_any, F.lit(False)), F.lit("unresolvable"))
               .otherwise(F.lit("ok")))
     out_cols = []
     for i, n in enumerate(names):
