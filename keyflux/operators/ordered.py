@@ -68,14 +68,19 @@ def split_hot_groups(df: DataFrame, group_cols: list[str], bucket_value: Column,
              .agg(F.count(_BV).alias("_n"), F.min(_BV).alias("_lo"), F.max(_BV).alias("_hi"))
              .where(F.col("_n") > rpt)
              .withColumn("_nb", F.ceil(F.col("_n") / F.lit(rpt)).cast(T.LongType())))
-    n_hot = stats.count()
-    if n_hot == 0:
+    # The list of hot groups is bounded by rows / rows_per_task; read at most
+    # max_groups + 1 of them to the driver, so the size check is also the only pass.
+    hot_rows = stats.limit(max_groups + 1).collect()
+    if not hot_rows:
         out = d.withColumn(_BUCKET, F.lit(0).cast(T.LongType())).withColumn(_HOT, F.lit(False))
         return out.drop(_BV), False
 
-    if n_hot <= max_groups:
-        hot = stats.select(*[F.col(g).alias(f"_h{i}") for i, g in enumerate(group_cols)],
-                           "_lo", "_hi", "_nb")
+    if len(hot_rows) <= max_groups:
+        hot_schema = T.StructType(
+            [T.StructField(f"_h{i}", d.schema[g].dataType) for i, g in enumerate(group_cols)]
+            + [T.StructField(n, T.LongType()) for n in ("_lo", "_hi", "_nb")])
+        hot = d.sparkSession.createDataFrame(
+            [tuple(r[g] for g in group_cols) + (r["_lo"], r["_hi"], r["_nb"]) for r in hot_rows], hot_schema)
         cond = reduce(lambda a, b: a & b,
                       [d[g].eqNullSafe(F.col(f"_h{i}")) for i, g in enumerate(group_cols)])
         j = d.join(F.broadcast(hot), cond, "left")

@@ -170,7 +170,7 @@ class RunningMaxProcessor(StatefulProcessor):
         self.state = handle.getValueState("max_event_time", MAX_STATE)
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        cur = self.state.get() if self.state.exists() else None
+        cur = self.state.get()
         mx, pos = (cur[0], (cur[1], cur[2])) if cur is not None else (None, None)
         changed = False
         for r in sorted(rows, key=lambda x: (_micros(x["arrived_at"]), x["seq"])):

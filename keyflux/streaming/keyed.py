@@ -107,29 +107,33 @@ class LastRecordProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         fmt = self.state_format
-        held = fmt.decode(self.state.get()[0]) if self.state.exists() else None
-        pos = (held["arrived_at_us"], held["seq"]) if held is not None else None
-        prev_int = text_to_int(held.get("int_value")) if held is not None else None
-        changed = False
+        pairs = self.emit == "pairs"
+        stored = self.state.get()
+        held = fmt.decode(stored[0]) if stored is not None else None
+        # The predecessor as (seq, instant_ms, int_value, decimal_text); the whole held
+        # record is only rebuilt for the key's last row of the batch.
+        if held is not None:
+            pos = (held["arrived_at_us"], held["seq"])
+            prev = (held["seq"], held["instant_ms"], text_to_int(held.get("int_value")), held.get("decimal_text"))
+        else:
+            pos, prev = None, None
         last_row = None
-        for r in sorted(rows, key=lambda x: (_micros(x["arrived_at"]), x["seq"])):
-            here = (_micros(r["arrived_at"]), r["seq"])
-            if pos is not None and here <= pos:
+        keyed_rows = sorted(((_micros(r["arrived_at"]), r["seq"], r) for r in rows), key=lambda x: (x[0], x[1]))
+        for at_us, seq, r in keyed_rows:
+            if pos is not None and (at_us, seq) <= pos:
                 continue
-            if self.emit == "pairs" and held is not None:
-                yield Row(seq=r["seq"], rec_key=r["rec_key"], arrived_at=r["arrived_at"],
+            if pairs and prev is not None:
+                yield Row(seq=seq, rec_key=r["rec_key"], arrived_at=r["arrived_at"],
                           instant_ms=r["instant_ms"], int_value=r["int_value"],
                           decimal_text=r["decimal_text"], nested=r["nested"], option_text=r["option_text"],
                           list_items=r["list_items"], map_entries=r["map_entries"],
-                          prev_seq=held["seq"], prev_instant_ms=held["instant_ms"],
-                          prev_int_value=prev_int, prev_decimal_text=held.get("decimal_text"))
-            held = _held_from_row(r)
-            prev_int = r["int_value"]
-            pos = here
-            changed = True
+                          prev_seq=prev[0], prev_instant_ms=prev[1], prev_int_value=prev[2],
+                          prev_decimal_text=prev[3])
+            prev = (seq, r["instant_ms"], r["int_value"], r["decimal_text"])
+            pos = (at_us, seq)
             last_row = r
-        if changed:
-            self.state.update((fmt.encode(held),))
+        if last_row is not None:
+            self.state.update((fmt.encode(_held_from_row(last_row)),))
             if self.emit == "latest":
                 yield Row(**{c: last_row[c] for c in LATEST_OUTPUT.fieldNames()})
 
