@@ -285,6 +285,25 @@ def blob_decode_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*DECODED_COLUMNS)
 
 
+def record_generate_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demo records as a rate-limited stream over the log's key space: one record per key per batch.
+
+    The key table is numbered and written once; the stream then runs one available-now
+    micro-batch of as many rows as there are keys, into a durable sink.
+    """
+    from keyflux.sources.generate import generate_stream, indexed_keys
+    from keyflux.plans.common import write_and_read
+
+    ensure_stateful_settings(spark)
+    run_dir = new_run_dir(spark, "record_generate_stream")
+    keys = write_and_read(indexed_keys(records(spark, base_dir)), "keys", path=f"{run_dir}/keys")
+    n_keys = keys.count()
+    stream = generate_stream(spark, keys, n_keys, rows_per_batch=max(n_keys, 1))
+    sink = f"{run_dir}/sink"
+    jobs.await_done(jobs.start_stream(stream, sink, f"{run_dir}/checkpoint", "record_generate"))
+    return spark.read.schema(RECORD_LOG).parquet(sink)
+
+
 def unify_versions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unify versioned rows to the target while reading them as a stream; rows not ok quarantined too."""
     ensure_stateful_settings(spark)
