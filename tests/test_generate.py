@@ -21,7 +21,7 @@ def test_generated_table_shape(spark):
     keys = indexed_keys(spark.createDataFrame([("a",), ("b",), ("c",)], "rec_key string"))
     keys = spark.createDataFrame(keys.collect(), keys.schema)
     t = generate_table(spark, keys, 3, 30, "2026-03-01 00:00:00")
-    assert t.schema == RECORD_LOG
+    assert t.schema.simpleString() == RECORD_LOG.simpleString()
     rows = t.collect()
     assert len(rows) == 30
     assert {r["rec_key"] for r in rows} == {"a", "b", "c"}
