@@ -30,13 +30,19 @@ class StreamFailed(RuntimeError):
     pass
 
 
-def start_stream(df: DataFrame, sink: str, checkpoint: str, name: str, output_mode: str = "append",
-                 partition_by: list[str] | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start a query into a parquet file sink under ``checkpoint`` with a stable name."""
+def start_stream(df: DataFrame, sink: str | None, checkpoint: str, name: str, output_mode: str = "append",
+                 partition_by: list[str] | None = None, available_now: bool = True,
+                 sink_format: str = "parquet") -> StreamingQuery:
+    """Start a query into a file sink (parquet by default) under ``checkpoint`` with a stable name.
+
+    ``sink_format="console"`` prints each batch instead (``sink`` is then ignored).
+    """
     ensure_stateful_settings(df.sparkSession)
     ship_package(df.sparkSession)
-    w = (df.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-         .queryName(name).outputMode(output_mode))
+    w = df.writeStream.format(sink_format).option("checkpointLocation", checkpoint)
+    if sink_format != "console":
+        w = w.option("path", sink)
+    w = w.queryName(name).outputMode(output_mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if available_now:
