@@ -104,7 +104,7 @@ def blob_level_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the header-only jobs above return.
+# Expected-result SQL (DuckDB) stating what the header-only jobs above return.
 
 FRAME_CHECK_SQL = """
 SELECT blob_id, octet_length(body) - 4 AS actual_length,

@@ -34,7 +34,7 @@ def write_and_read(df: DataFrame, name: str, partition_by: list[str] | None = No
     return out.select(*df.columns)
 
 
-# Reference SQL building blocks (DuckDB dialect) used by the per-job SQL constants
+# Expected-result SQL building blocks (DuckDB dialect) used by the per-job SQL constants
 # that tests compare the Spark jobs with. Tables are views under their own names.
 
 # Decimal text read as decimal(37,18) under the strict grammar, else NULL.

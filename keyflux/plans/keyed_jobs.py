@@ -100,7 +100,7 @@ def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected-result SQL (DuckDB) stating what the jobs above return.
 
 _PAIRS_SQL = f"""
 WITH r AS ({RECORDS_SQL}),

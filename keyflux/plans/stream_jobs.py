@@ -324,7 +324,7 @@ def unify_versions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): what the streams' sinks and saved state hold at the end.
+# Expected-result SQL (DuckDB): what the streams' sinks and saved state hold at the end.
 
 _CUT_SQL = f"TIMESTAMPTZ '{RESTART_CUT}+00'"
 

@@ -99,7 +99,7 @@ def encode_records_framed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what the jobs above return.
+# Expected-result SQL (DuckDB) stating what the jobs above return.
 
 _DEFAULT_LEVEL_SQL = "{'member0': 7, 'member1': NULL::VARCHAR}"
 

@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL (run by DuckDB) on the small and the odd tables."""
+"""Each job equals its expected-result SQL (run by DuckDB) on the small and the odd tables."""
 
 from __future__ import annotations
 
