@@ -33,7 +33,6 @@ from keyflux.streaming.state_format import StateFormat, text_to_int
 # first run's input, the rest the second run's.
 RESTART_CUT = "2026-03-16 00:00:00"
 
-Builder = Callable[[DataFrame], DataFrame]
 
 
 def arrival_chunks(log: DataFrame, cuts: list[str]) -> list[DataFrame]:

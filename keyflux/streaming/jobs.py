@@ -73,9 +73,11 @@ def batch_folder_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], Data
                         partition_by: dict[str, list[str]] | None = None):
     """A foreachBatch function writing each output to ``<path>/batch_id=<id>`` (overwrite: idempotent)."""
     parts = partition_by or {}
+    many = len(outputs) > 1
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        if many:
+            batch.persist()
         try:
             for key, (path, select) in outputs.items():
                 w = select(batch).write.mode("overwrite")
@@ -83,7 +85,8 @@ def batch_folder_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], Data
                     w = w.partitionBy(*parts[key])
                 w.parquet(f"{path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            if many:
+                batch.unpersist()
 
     return write
 

@@ -191,6 +191,15 @@ def with_previous_stream(records: DataFrame, state_format: StateFormat | None =
         "prev_int_value", "prev_decimal_text")
 
 
-def latest_by_key_stream(records: DataFrame, state_format: StateFormat | None = None) -> DataFrame:
-    """Per batch, the new last record of every key the batch touched (update mode)."""
-    return keyed_pairs_stream(records, state_format, "latest", output_mode="Update")
+def latest_by_key_stream(records: DataFrame) -> DataFrame:
+    """The last record per key as a streaming aggregation; run it in update mode.
+
+    Each batch emits the keys it changed with their new last record. The state is
+    Spark's own aggregation state (one ``max_by`` buffer per key, kept in the state
+    store and checkpointed), so no Python runs, a hot key is pre-aggregated on the map
+    side, and the result does not depend on how input is cut into batches.
+    """
+    cols = [c for c in LATEST_OUTPUT.fieldNames() if c != "rec_key"]
+    last = records.groupBy("rec_key").agg(
+        F.max_by(F.struct(*cols), F.struct("arrived_at", "seq")).alias("_last"))
+    return last.select("rec_key", *[F.col(f"_last.{c}").alias(c) for c in cols])
