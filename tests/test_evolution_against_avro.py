@@ -131,6 +131,6 @@ def test_unresolvable_branch_is_flagged_where_avro_fails(spark):
         reader.read(None, jvm.org.apache.avro.io.DecoderFactory.get().binaryDecoder(bytearray(bad), None))
     df = spark.createDataFrame([({"member0": "a", "member1": None},), ({"member0": None, "member1": 10},)],
                                "v struct<member0:string,member1:int>")
-    col, err = evolve_column(F.col("v"), w, t)
+    col, err = evolve_column(F.col("v"), w["fields"][0]["type"], t["fields"][0]["type"])
     got = [(r[0], r[1]) for r in df.select(col, err).collect()]
     assert got == [("a", False), (None, True)]
