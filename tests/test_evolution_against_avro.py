@@ -134,3 +134,26 @@ def test_unresolvable_branch_is_flagged_where_avro_fails(spark):
     col, err = evolve_column(F.col("v"), w["fields"][0]["type"], t["fields"][0]["type"])
     got = [(r[0], r[1]) for r in df.select(col, err).collect()]
     assert got == [("a", False), (None, True)]
+
+
+def test_column_encoder_bytes_read_back_by_avro(spark):
+    from keyflux.functions.binary import encode_record
+    from keyflux.sources.record_schemas import HELD_RECORD_SCHEMA
+    from keyflux.sources.tables import KEY_STATE
+
+    held = avro.parse_schema(HELD_RECORD_SCHEMA)
+    names = [f["name"] for f in held["fields"]]
+    rows = [("k", -5, "1.5", 1772323206249, {"entry": 7}, "Überweisung", ["a", "", "a"],
+             [{"key": "c", "entry": None}, {"key": "d", "entry": 2 ** 31 - 1}]),
+            (None, None, None, 0, None, None, [], None)]
+    schema = KEY_STATE.__class__([KEY_STATE[c] for c in names])
+    df = spark.createDataFrame(rows, schema)
+    blobs = [bytes(r[0]) for r in df.select(encode_record({c: F.col(c) for c in names}, held)).collect()]
+    jvm = spark._jvm
+    js = jvm.org.apache.avro.Schema.Parser().parse(HELD_RECORD_SCHEMA)
+    for row, blob in zip(rows, blobs):
+        reader = jvm.org.apache.avro.generic.GenericDatumReader(js, js)
+        got = json.loads(reader.read(None, jvm.org.apache.avro.io.DecoderFactory.get()
+                                     .binaryDecoder(bytearray(blob), None)).toString())
+        want = _plain(dict(zip(names, row)), held)
+        assert got == want
