@@ -77,7 +77,7 @@ def _run_keyed_diff(spark: SparkSession, chunks: list[DataFrame], formats: list[
 
     def run(stream: DataFrame, i: int) -> None:
         out = keyed.keyed_diff_stream(keyed.with_event_time(stream), formats[i])
-        jobs.await_done(jobs.start_stream(out, sink, ck, "keyed_diff"))
+        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "keyed_diff"))
 
     replay_in_steps(spark, chunks, RECORD_LOG, run, f"{run_dir}/source")
     return sink, ck
@@ -181,7 +181,7 @@ def state_migrate_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def run(stream: DataFrame, i: int) -> None:
         out = keyed.keyed_diff_stream(keyed.with_event_time(stream), fmt, initial_state=seed)
-        jobs.await_done(jobs.start_stream(out, sink, ck, "keyed_diff"))
+        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "keyed_diff"))
 
     replay_in_steps(spark, [after], RECORD_LOG, run, f"{new}/source")
     return _diff_sink(spark, sink)
@@ -194,7 +194,8 @@ def with_previous_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ck = f"{run_dir}/sink", f"{run_dir}/checkpoint"
 
     def run(stream: DataFrame, i: int) -> None:
-        jobs.await_done(jobs.start_stream(keyed.with_previous_stream(stream), sink, ck, "with_previous"))
+        out = keyed.with_previous_stream(stream)
+        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "with_previous"))
 
     log = records(spark, base_dir)
     replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")
@@ -214,8 +215,8 @@ def latest_by_key_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     writer = jobs.batch_folder_writer({"u": (updates, lambda b: b)})
 
     def run(stream: DataFrame, i: int) -> None:
-        q = jobs.start_batches(keyed.latest_by_key_stream(stream), writer, ck, "latest_by_key", "update")
-        jobs.await_done(q)
+        jobs.run_once(spark, lambda: jobs.start_batches(keyed.latest_by_key_stream(stream), writer, ck,
+                                                        "latest_by_key", "update"))
 
     log = records(spark, base_dir)
     replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")
@@ -232,7 +233,8 @@ def order_violations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     sink, ck = f"{run_dir}/violations", f"{run_dir}/checkpoint"
 
     def run(stream: DataFrame, i: int) -> None:
-        jobs.await_done(jobs.start_stream(jobs.order_violations_stream(stream), sink, ck, "order_violations"))
+        out = jobs.order_violations_stream(stream)
+        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "order_violations"))
 
     log = records(spark, base_dir)
     replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")
@@ -251,11 +253,10 @@ def record_log_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def run(stream: DataFrame, i: int) -> None:
         good, bad = jobs.ingest_stream(stream)
-        q1 = jobs.start_stream(good.select(*INGEST_COLUMNS), table, f"{run_dir}/ck-table", "ingest",
-                               partition_by=["arrival_date"])
-        jobs.await_done(q1)
-        q2 = jobs.start_stream(bad, quarantine, f"{run_dir}/ck-quarantine", "ingest_quarantine")
-        jobs.await_done(q2)
+        jobs.run_once(spark, lambda: jobs.start_stream(good.select(*INGEST_COLUMNS), table, f"{run_dir}/ck-table",
+                                                       "ingest", partition_by=["arrival_date"]))
+        jobs.run_once(spark, lambda: jobs.start_stream(bad, quarantine, f"{run_dir}/ck-quarantine",
+                                                       "ingest_quarantine"))
 
     log = records(spark, base_dir)
     replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")
@@ -279,7 +280,7 @@ def blob_decode_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         "bad": (quarantine, lambda b: b.where(F.col("status") != "ok")
                 .select("blob_id", "owner_key", "state_name", "status", "body")),
     })
-    jobs.await_done(jobs.start_batches(d, writer, f"{run_dir}/checkpoint", "blob_decode"))
+    jobs.run_once(spark, lambda: jobs.start_batches(d, writer, f"{run_dir}/checkpoint", "blob_decode"))
     out = jobs.read_batch_folders(spark, sink, d.select(*DECODED_COLUMNS).schema)
     return out.select(*DECODED_COLUMNS)
 
@@ -299,7 +300,7 @@ def record_generate_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     n_keys = keys.count()
     stream = generate_stream(spark, keys, n_keys, rows_per_batch=max(n_keys, 1))
     sink = f"{run_dir}/sink"
-    jobs.await_done(jobs.start_stream(stream, sink, f"{run_dir}/checkpoint", "record_generate"))
+    jobs.run_once(spark, lambda: jobs.start_stream(stream, sink, f"{run_dir}/checkpoint", "record_generate"))
     return spark.read.schema(RECORD_LOG).parquet(sink)
 
 
@@ -318,7 +319,7 @@ def unify_versions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         "ok": (sink, lambda b: b),
         "bad": (quarantine, lambda b: b.where(F.col("status") != "ok")),
     })
-    jobs.await_done(jobs.start_batches(u, writer, f"{run_dir}/checkpoint", "unify_versions"))
+    jobs.run_once(spark, lambda: jobs.start_batches(u, writer, f"{run_dir}/checkpoint", "unify_versions"))
     return jobs.read_batch_folders(spark, sink, u.schema).select(*u.columns)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from keyflux.functions import avro
 from keyflux.functions.storage import from_storage_columns
 from keyflux.functions.text import decimal_text_is_valid
-from keyflux.session import ensure_stateful_settings, ship_package
+from keyflux.session import conf_int, ensure_stateful_settings, ship_package
 from keyflux.streaming.keyed import STATE_NAME, _micros
 from keyflux.streaming.state_format import StateFormat
 
@@ -69,6 +69,26 @@ def await_done(q: StreamingQuery) -> None:
         raise StreamFailed(str(q.exception()))
 
 
+STATE_PARTITIONS_CONF = "keyflux.streaming.statePartitions"
+
+
+def run_once(spark: SparkSession, start: Callable[[], StreamingQuery], partitions: int | None = None) -> None:
+    """Start an available-now query, wait until it has drained its input.
+
+    A stateful query keeps the shuffle partition count of its first start in its
+    checkpoint, and that count is the number of state stores every later batch
+    opens. The run uses ``partitions`` (else ``keyflux.streaming.statePartitions``,
+    else the cluster's total cores) and restores the session's own setting after.
+    """
+    n = partitions or conf_int(spark, STATE_PARTITIONS_CONF, spark.sparkContext.defaultParallelism)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        await_done(start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def batch_folder_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
                         partition_by: dict[str, list[str]] | None = None):
     """A foreachBatch function writing each output to ``<path>/batch_id=<id>`` (overwrite: idempotent)."""
