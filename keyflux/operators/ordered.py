@@ -54,15 +54,20 @@ def _settings(df: DataFrame, rows_per_task: int | None, max_groups: int | None)
 
 def split_hot_groups(df: DataFrame, group_cols: list[str], bucket_value: Column,
                      rows_per_task: int | None = None,
-                     max_broadcast_groups: int | None = None) -> tuple[DataFrame, bool]:
+                     max_broadcast_groups: int | None = None,
+                     max_group_rows: int | None = None) -> tuple[DataFrame, bool]:
     """Add ``_kf_bucket`` (0 for ordinary groups) and ``_kf_hot``.
 
     A group with more than ``rows_per_task`` rows is hot: its rows are cut into
     ``ceil(rows / rows_per_task)`` equal-width ranges of ``bucket_value``. Rows whose
     ``bucket_value`` is null go to bucket 0 (callers use this for rows ordered before
-    all others). Returns the frame and whether any group is hot.
+    all others). ``max_group_rows``, a bound on any group's rows known to the caller,
+    skips the counting pass when no group can be hot. Returns the frame and whether
+    any group is hot.
     """
     rpt, max_groups = _settings(df, rows_per_task, max_broadcast_groups)
+    if max_group_rows is not None and max_group_rows <= rpt:
+        return df.withColumn(_BUCKET, F.lit(0).cast(T.LongType())).withColumn(_HOT, F.lit(False)), False
     d = df.withColumn(_BV, bucket_value)
     stats = (d.groupBy(*group_cols)
              .agg(F.count(_BV).alias("_n"), F.min(_BV).alias("_lo"), F.max(_BV).alias("_hi"))
@@ -110,7 +115,7 @@ def _group_cols(df: DataFrame, key_cols: list[str]) -> tuple[DataFrame, list[str
 
 def pair_with_previous(df: DataFrame, key_cols: list[str], order_cols: list[Column],
                        carry_cols: list[str], record_id: str, bucket_value: Column,
-                       rows_per_task: int | None = None) -> DataFrame:
+                       rows_per_task: int | None = None, max_group_rows: int | None = None) -> DataFrame:
     """Each distinct record with ``_prev``: a struct of ``carry_cols`` of its group's previous record.
 
     ``order_cols`` must order a group's records uniquely up to exact copies; rows that
@@ -120,7 +125,7 @@ def pair_with_previous(df: DataFrame, key_cols: list[str], order_cols: list[Colu
     """
     carry = list(dict.fromkeys([record_id, *carry_cols]))
     d, keys = _group_cols(df, key_cols)
-    d, has_hot = split_hot_groups(d, keys, bucket_value, rows_per_task)
+    d, has_hot = split_hot_groups(d, keys, bucket_value, rows_per_task, max_group_rows=max_group_rows)
     rows = d.withColumn(_SELF, F.struct(*carry)).withColumn(_CARRIER, F.lit(False))
     if has_hot:
         last = (rows.where(F.col(_HOT))

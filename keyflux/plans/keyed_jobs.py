@@ -82,7 +82,12 @@ def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     log = records(spark, base_dir)
     day = F.to_date("arrived_at")
-    days = [r["d"] for r in log.select(day.alias("d")).distinct().orderBy("d").collect()]
+    # One pass over the log: its days, and the most rows any key has on one day,
+    # which bounds every step's largest key (so steps skip the hot-key count).
+    per_day = (log.groupBy(day.alias("d"), "rec_key").count()
+               .groupBy("d").agg(F.max("count").alias("m")).orderBy("d").collect())
+    days = [r["d"] for r in per_day]
+    most = max((r["m"] for r in per_day), default=0)
     run = new_run_dir(spark, "keyed_diff_chained")
     empty = spark.createDataFrame([], log.select(*HELD_COLUMNS).schema)
     snapshot = empty
@@ -90,7 +95,7 @@ def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
         lo = F.lit(str(d)).cast(T.TimestampType())
         hi = F.lit(str(d)).cast(T.TimestampType()) + F.expr("INTERVAL 1 DAY")
         todays = log.where((F.col("arrived_at") >= lo) & (F.col("arrived_at") < hi))
-        diffs = keyed_diff_from_snapshot(todays, snapshot)
+        diffs = keyed_diff_from_snapshot(todays, snapshot, max_key_rows=most)
         diffs.write.mode("append").parquet(f"{run}/diffs")
         nxt = snapshot_upsert(snapshot, todays).select(*HELD_COLUMNS)
         snapshot = write_and_read(nxt, "snapshot", path=f"{run}/snapshot-{i:04d}")
