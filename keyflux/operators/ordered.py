@@ -122,24 +122,30 @@ def pair_with_previous(df: DataFrame, key_cols: list[str], order_cols: list[Colu
     share ``record_id`` are copies of one record and come out once. ``_prev`` is null
     for a group's first record. ``bucket_value`` must rise with ``order_cols``; a null
     value marks rows that sort before all others.
+
+    Each carried column is read with its own ``lag``, so the shuffle moves every
+    column once.
     """
     carry = list(dict.fromkeys([record_id, *carry_cols]))
     d, keys = _group_cols(df, key_cols)
     d, has_hot = split_hot_groups(d, keys, bucket_value, rows_per_task, max_group_rows=max_group_rows)
-    rows = d.withColumn(_SELF, F.struct(*carry)).withColumn(_CARRIER, F.lit(False))
+    rows = d.withColumn(_CARRIER, F.lit(False))
     if has_hot:
         last = (rows.where(F.col(_HOT))
                 .groupBy(*keys, _BUCKET)
-                .agg(F.max_by(F.col(_SELF), F.struct(*order_cols)).alias(_SELF)))
+                .agg(F.max_by(F.struct(*carry), F.struct(*order_cols)).alias(_SELF)))
         nxt = F.lead(_BUCKET).over(Window.partitionBy(*keys).orderBy(_BUCKET))
         carriers = (last.withColumn(_BUCKET, nxt).where(F.col(_BUCKET).isNotNull())
-                    .withColumn(_CARRIER, F.lit(True)))
+                    .select(*keys, _BUCKET, *[F.col(f"{_SELF}.{c}").alias(c) for c in carry],
+                            F.lit(True).alias(_CARRIER)))
         rows = rows.unionByName(carriers, allowMissingColumns=True)
     w = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRIER).desc(), *order_cols)
-    out = rows.withColumn("_prev", F.lag(_SELF).over(w))
+    prev_id = F.lag(record_id).over(w)
+    prev = F.struct(*[F.lag(c).over(w).alias(c) for c in carry])
+    out = rows.withColumn("_prev", F.when(prev_id.isNotNull(), prev))
     is_copy = F.col("_prev").isNotNull() & (F.col(f"_prev.{record_id}") == F.col(record_id))
     out = out.where(~F.col(_CARRIER) & ~is_copy)
-    drop = [_SELF, _CARRIER, _BUCKET, _HOT] + ([_ALL] if not key_cols else [])
+    drop = [_CARRIER, _BUCKET, _HOT] + ([_ALL] if not key_cols else [])
     return out.drop(*drop)
 
 
