@@ -39,10 +39,10 @@ def decoded_blobs(spark: SparkSession, base_dir: str, on_unknown: str = "quarant
     return d.withColumn("level_int", F.col("level.member0")).withColumn("level_text", F.col("level.member1"))
 
 
-def blob_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+def blob_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The state ingest job: decode to the target version; rows not ok go to a quarantine with their body."""
     d = decoded_blobs(spark, base_dir)
-    run = new_run_dir(spark, "blob_decode")
+    run = out_dir or new_run_dir(spark, "blob_decode")
     stored = write_and_read(d.select(*DECODED_COLUMNS, "body"), "decoded", path=f"{run}/all")
     stored.where(F.col("status") != "ok").select("blob_id", "owner_key", "state_name", "status", "body") \
           .write.mode("overwrite").parquet(f"{run}/quarantine")
@@ -60,12 +60,15 @@ def blob_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("blob_id", "owner_key", "state_name", "status", "body"))
 
 
-def blob_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Backfill: every decodable blob re-encoded under the target version, written as a new table."""
+def blob_rewrite(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill: every decodable blob re-encoded under the target version, written as a new table.
+
+    The stored blobs are only read; the rewritten table goes to ``out_dir``.
+    """
     fmt = record_format(spark, base_dir)
     d = decoded_blobs(spark, base_dir)
     out = bl.rewrite_blobs(d, fmt).select("blob_id", "rewritten", "body")
-    return write_and_read(out, "blob_rewrite")
+    return write_and_read(out, "blob_rewrite", path=out_dir)
 
 
 def blob_version_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -122,3 +122,12 @@ def test_plan_has_one_exchange_without_hot_keys(spark, sf0001):
     plan = keyed.keyed_diff(records(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ingest_rerun_leaves_the_same_table(spark, sf0001):
+    from keyflux.plans.record_jobs import record_log_ingest
+
+    out = new_run_dir(spark, "test-ingest-rerun")
+    first = sorted(map(tuple, record_log_ingest(spark, sf0001, out).select("seq", "dec").collect()))
+    second = sorted(map(tuple, record_log_ingest(spark, sf0001, out).select("seq", "dec").collect()))
+    assert first == second and len(first) > 0
