@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from keyflux.functions.text import DECIMAL_DIFF, int_diff, parse_decimal_text
+from keyflux.functions.text import DECIMAL, DECIMAL_DIFF, int_diff, parse_decimal_text
 from keyflux.operators.ordered import order_value, pair_with_previous, running_max_before
 
 KEY = "rec_key"
@@ -44,12 +44,26 @@ def with_previous_record(records: DataFrame, carry: list[str], order: list[Colum
                               bucket if bucket is not None else arrival_bucket(), rows_per_task)
 
 
-def diff_from_pairs(pairs: DataFrame, keep_prev_seq: bool = False) -> DataFrame:
-    """Turn record/predecessor pairs into difference rows; records without a predecessor give none."""
+def diff_from_pairs(pairs: DataFrame, keep_prev_seq: bool = False, overflow: str = "wrap",
+                    decimal_type: T.DecimalType = DECIMAL) -> DataFrame:
+    """Turn record/predecessor pairs into difference rows; records without a predecessor give none.
+
+    ``overflow="wrap"`` keeps int_diff a 32-bit int that wraps like Java int
+    arithmetic; ``"widen"`` returns the exact difference as a long. Decimal text is
+    read as ``decimal_type``; the difference gets one more digit of precision (at most 38).
+    """
+    if overflow == "wrap":
+        idiff = int_diff(F.col("int_value"), F.col("_prev.int_value"))
+    elif overflow == "widen":
+        idiff = (F.coalesce(F.col("int_value").cast(T.LongType()), F.lit(0).cast(T.LongType()))
+                 - F.coalesce(F.col("_prev.int_value").cast(T.LongType()), F.lit(0).cast(T.LongType())))
+    else:
+        raise ValueError(f"overflow must be wrap or widen, not {overflow!r}")
+    diff_type = T.DecimalType(min(38, decimal_type.precision + 1), decimal_type.scale)
     out = (pairs.where(F.col("_prev").isNotNull())
-           .withColumn("int_diff", int_diff(F.col("int_value"), F.col("_prev.int_value")))
-           .withColumn("dec_diff", (parse_decimal_text(F.col("decimal_text"))
-                                    - parse_decimal_text(F.col("_prev.decimal_text"))).cast(DECIMAL_DIFF)))
+           .withColumn("int_diff", idiff)
+           .withColumn("dec_diff", (parse_decimal_text(F.col("decimal_text"), decimal_type)
+                                    - parse_decimal_text(F.col("_prev.decimal_text"), decimal_type)).cast(diff_type)))
     cols = DIFF_COLUMNS + (["prev_seq"] if keep_prev_seq else [])
     if keep_prev_seq:
         out = out.withColumn("prev_seq", F.col("_prev.seq"))
@@ -57,15 +71,17 @@ def diff_from_pairs(pairs: DataFrame, keep_prev_seq: bool = False) -> DataFrame:
 
 
 def keyed_diff(records: DataFrame, order: list[Column] | None = None, bucket: Column | None = None,
-               keep_prev_seq: bool = False, rows_per_task: int | None = None) -> DataFrame:
+               keep_prev_seq: bool = False, rows_per_task: int | None = None, overflow: str = "wrap",
+               decimal_type: T.DecimalType = DECIMAL) -> DataFrame:
     """Each record after its key's first, with int and decimal fields replaced by their change.
 
-    int_diff wraps to 32 bits and reads a null int as 0; dec_diff is null when either
-    decimal text is null or invalid. The other fields are the record's own.
+    int_diff wraps to 32 bits (or widens to a long with ``overflow="widen"``) and reads
+    a null int as 0; dec_diff is null when either decimal text is null or invalid. The
+    other fields are the record's own.
     """
     pairs = with_previous_record(records, ["seq", "int_value", "decimal_text"], order, bucket,
                                  rows_per_task=rows_per_task)
-    return diff_from_pairs(pairs, keep_prev_seq)
+    return diff_from_pairs(pairs, keep_prev_seq, overflow, decimal_type)
 
 
 def with_previous(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:

@@ -131,3 +131,9 @@ def test_ingest_rerun_leaves_the_same_table(spark, sf0001):
     first = sorted(map(tuple, record_log_ingest(spark, sf0001, out).select("seq", "dec").collect()))
     second = sorted(map(tuple, record_log_ingest(spark, sf0001, out).select("seq", "dec").collect()))
     assert first == second and len(first) > 0
+
+
+def test_widened_difference_does_not_wrap(spark):
+    got = {r["seq"]: r["int_diff"] for r in keyed.keyed_diff(frame_of(spark, WORKED), overflow="widen").collect()}
+    assert got[8] == -2147483648 - 1
+    assert got[3] == 15
