@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyflux.functions.text import parse_int_text
 from keyflux.operators.blobs import decode_blobs
 from keyflux.operators.evolution import unify_versions
 from keyflux.operators.keyed import DIFF_COLUMNS
@@ -170,9 +171,7 @@ def state_migrate_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     before, after = arrival_chunks(records(spark, base_dir), [RESTART_CUT])
     old = new_run_dir(spark, "state_migrate_resume-old")
     _, old_ck = _run_keyed_diff(spark, [before], [_int_as_text()], old)
-    held = jobs.read_held_records(spark, old_ck, _int_as_text())
-    from keyflux.functions.text import parse_int_text
-    migrated = held.withColumn("int_value", parse_int_text("int_value"))
+    migrated = jobs.migrated_state(spark, old_ck, _int_as_text(), {"int_value": parse_int_text("int_value")})
     new = new_run_dir(spark, "state_migrate_resume-new")
     migrated.write.mode("overwrite").parquet(f"{new}/migrated_state")
     seed = spark.read.parquet(f"{new}/migrated_state")

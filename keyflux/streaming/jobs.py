@@ -12,7 +12,7 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -178,6 +178,19 @@ def read_held_records(spark: SparkSession, checkpoint: str, state_format: StateF
     return d.select(*cols)
 
 
+def migrated_state(spark: SparkSession, checkpoint: str, old_format: StateFormat,
+                   conversions: dict[str, Column] | None = None) -> DataFrame:
+    """Saved held records of a drained query, converted for a new query's ``initial_state``.
+
+    Reads the old checkpoint's state with the format that wrote it (the checkpoint is
+    left untouched, for rollback) and applies ``conversions`` (column name to new
+    value) for changes the running job cannot make in place, such as text to int.
+    Write the result as a table and seed a query on a fresh checkpoint with it.
+    """
+    held = read_held_records(spark, checkpoint, old_format)
+    return held.withColumns(conversions or {})
+
+
 # ---------------------------------------------------------------------------
 # Order violations per source partition
 
