@@ -31,7 +31,7 @@ def frame_check(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("blob_id", "actual_length", "declared_length", F.col("frame_status").alias("status")))
 
 
-def decoded_blobs(spark: SparkSession, base_dir: str, on_unknown: str = "quarantine") -> DataFrame:
+def _decoded_blobs(spark: SparkSession, base_dir: str, on_unknown: str = "quarantine") -> DataFrame:
     """Blob store rows decoded to the target version (with body, for quarantine and rewrite)."""
     fmt = record_format(spark, base_dir)
     d = bl.decode_blobs(blob_store(spark, base_dir), fmt, on_unknown=on_unknown,
@@ -41,7 +41,7 @@ def decoded_blobs(spark: SparkSession, base_dir: str, on_unknown: str = "quarant
 
 def blob_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The state ingest job: decode to the target version; rows not ok go to a quarantine with their body."""
-    d = decoded_blobs(spark, base_dir)
+    d = _decoded_blobs(spark, base_dir)
     run = out_dir or new_run_dir(spark, "blob_decode")
     stored = write_and_read(d.select(*DECODED_COLUMNS, "body"), "decoded", path=f"{run}/all")
     stored.where(F.col("status") != "ok").select("blob_id", "owner_key", "state_name", "status", "body") \
@@ -51,12 +51,12 @@ def blob_decode(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 def blob_decode_as_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decode blobs, reading a payload from an unknown writer as if the target wrote it."""
-    return decoded_blobs(spark, base_dir, on_unknown="target").select(*DECODED_COLUMNS)
+    return _decoded_blobs(spark, base_dir, on_unknown="target").select(*DECODED_COLUMNS)
 
 
 def blob_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blobs that cannot be decoded to the target, with the reason and their bytes."""
-    return (decoded_blobs(spark, base_dir).where(F.col("status") != "ok")
+    return (_decoded_blobs(spark, base_dir).where(F.col("status") != "ok")
             .select("blob_id", "owner_key", "state_name", "status", "body"))
 
 
@@ -66,7 +66,7 @@ def blob_rewrite(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     The stored blobs are only read; the rewritten table goes to ``out_dir``.
     """
     fmt = record_format(spark, base_dir)
-    d = decoded_blobs(spark, base_dir)
+    d = _decoded_blobs(spark, base_dir)
     out = bl.rewrite_blobs(d, fmt).select("blob_id", "rewritten", "body")
     return write_and_read(out, "blob_rewrite", path=out_dir)
 
@@ -82,7 +82,7 @@ def blob_version_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blob_latest_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest decodable entry per owner and state name."""
-    d = decoded_blobs(spark, base_dir).where(F.col("status") == "ok")
+    d = _decoded_blobs(spark, base_dir).where(F.col("status") == "ok")
     cols = ["blob_id", "stored_at", "version_id", "label", "level_int", "level_text"]
     last = d.groupBy("owner_key", "state_name").agg(
         F.max_by(F.struct(*cols), F.struct("stored_at", "blob_id")).alias("_l"))
@@ -94,7 +94,7 @@ def blob_level_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     from keyflux.operators.ordered import order_value, pair_with_previous
     from pyspark.sql import types as T
 
-    d = decoded_blobs(spark, base_dir).where(F.col("status") == "ok")
+    d = _decoded_blobs(spark, base_dir).where(F.col("status") == "ok")
     level = F.coalesce(F.col("level_int"), parse_int_text("level_text"))
     d = d.select("blob_id", "owner_key", "state_name", "stored_at", level.alias("level"))
     pairs = pair_with_previous(d, ["owner_key", "state_name"], [F.col("stored_at"), F.col("blob_id")],
