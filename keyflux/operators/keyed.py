@@ -169,7 +169,7 @@ def diff_quantiles_approx(records: DataFrame, accuracy: int = 10_000,
 def late_rows_per_key(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Per key: records, how many arrived after a record with a later event time, and the worst lag."""
     r = running_max_before(records.select("rec_key", "seq", "arrived_at", "instant_ms"), [KEY],
-                           arrival_order(), F.col("instant_ms"), RECORD_ID, arrival_bucket(),
+                           arrival_order(), "instant_ms", RECORD_ID, arrival_bucket(),
                            rows_per_task)
     late = F.col("instant_ms") < F.col("_max_before")
     return (r.groupBy(KEY)
@@ -182,7 +182,7 @@ def order_violations(records: DataFrame, partition_col: str = "source_part",
                      rows_per_task: int | None = None) -> DataFrame:
     """Records whose event time is below an earlier record's within the same source partition."""
     r = running_max_before(records.select(partition_col, "seq", "arrived_at", "instant_ms"),
-                           [partition_col], arrival_order(), F.col("instant_ms"), RECORD_ID,
+                           [partition_col], arrival_order(), "instant_ms", RECORD_ID,
                            arrival_bucket(), rows_per_task)
     return (r.where(F.col("instant_ms") < F.col("_max_before"))
             .select("seq", partition_col, "instant_ms", F.col("_max_before").alias("max_before"),
@@ -197,7 +197,7 @@ def millis_to_timestamp(c) -> Column:
 def event_time(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Millisecond event time with an ascending, zero-delay watermark over the whole arrival order."""
     r = running_max_before(records.select("seq", "arrived_at", "instant_ms"), [], arrival_order(),
-                           F.col("instant_ms"), RECORD_ID, arrival_bucket(), rows_per_task)
+                           "instant_ms", RECORD_ID, arrival_bucket(), rows_per_task)
     wm = F.greatest(F.col("instant_ms"), F.coalesce(F.col("_max_before"), F.col("instant_ms")))
     return r.select("seq", millis_to_timestamp("instant_ms").alias("event_time"),
                     millis_to_timestamp(wm).alias("watermark"),

@@ -150,26 +150,34 @@ def pair_with_previous(df: DataFrame, key_cols: list[str], order_cols: list[Colu
 
 
 def running_max_before(df: DataFrame, key_cols: list[str], order_cols: list[Column],
-                       value: Column, record_id: str, bucket_value: Column,
+                       value: str | Column, record_id: str, bucket_value: Column,
                        rows_per_task: int | None = None) -> DataFrame:
     """Each distinct record with ``_max_before``: the largest ``value`` of earlier records of its group.
 
-    Null for a group's first record. Copies (same ``record_id``) come out once.
+    Null for a group's first record. Copies (same ``record_id``) come out once. A
+    column name for ``value`` is read in place (carrier rows fill that column), so
+    the shuffle moves no extra copy of it.
     """
     d, keys = _group_cols(df, key_cols)
     d, has_hot = split_hot_groups(d, keys, bucket_value, rows_per_task)
-    rows = d.withColumn("_kf_v", value).withColumn(_CARRIER, F.lit(False))
+    if isinstance(value, str):
+        vcol, extra = value, []
+        rows = d
+    else:
+        vcol, extra = "_kf_v", ["_kf_v"]
+        rows = d.withColumn(vcol, value)
+    rows = rows.withColumn(_CARRIER, F.lit(False))
     if has_hot:
-        bmax = rows.where(F.col(_HOT)).groupBy(*keys, _BUCKET).agg(F.max("_kf_v").alias("_bm"))
+        bmax = rows.where(F.col(_HOT)).groupBy(*keys, _BUCKET).agg(F.max(vcol).alias("_bm"))
         earlier = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        carriers = (bmax.withColumn("_kf_v", F.max("_bm").over(earlier)).drop("_bm")
-                    .where(F.col("_kf_v").isNotNull()).withColumn(_CARRIER, F.lit(True)))
+        carriers = (bmax.withColumn(vcol, F.max("_bm").over(earlier)).drop("_bm")
+                    .where(F.col(vcol).isNotNull()).withColumn(_CARRIER, F.lit(True)))
         rows = rows.unionByName(carriers, allowMissingColumns=True)
     w = Window.partitionBy(*keys, _BUCKET).orderBy(F.col(_CARRIER).desc(), *order_cols)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    out = (rows.withColumn("_max_before", F.max("_kf_v").over(before))
+    out = (rows.withColumn("_max_before", F.max(vcol).over(before))
            .withColumn("_kf_prev_id", F.lag(record_id).over(w)))
     is_copy = F.col("_kf_prev_id").isNotNull() & (F.col("_kf_prev_id") == F.col(record_id))
     out = out.where(~F.col(_CARRIER) & ~is_copy)
-    drop = ["_kf_v", "_kf_prev_id", _CARRIER, _BUCKET, _HOT] + ([_ALL] if not key_cols else [])
+    drop = extra + ["_kf_prev_id", _CARRIER, _BUCKET, _HOT] + ([_ALL] if not key_cols else [])
     return out.drop(*drop)
