@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from keyflux.functions.text import DECIMAL, DECIMAL_DIFF, int_diff, parse_decimal_text
 from keyflux.operators.ordered import order_value, pair_with_previous, running_max_before
+from keyflux.functions.timeutil import utc_date
 
 KEY = "rec_key"
 RECORD_ID = "seq"
@@ -141,7 +142,7 @@ def key_change_totals(records: DataFrame, rows_per_task: int | None = None) -> D
 def diff_daily_totals(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Per key and UTC arrival day: number and sums of the keyed differences."""
     d = keyed_diff(records, rows_per_task=rows_per_task)
-    return (d.groupBy("rec_key", F.to_date("arrived_at").alias("arrival_day"))
+    return (d.groupBy("rec_key", utc_date("arrived_at").alias("arrival_day"))
             .agg(F.count(F.lit(1)).alias("diffs"),
                  F.sum(F.col("int_diff").cast(T.LongType())).alias("int_total"),
                  F.sum("dec_diff").cast(DECIMAL_DIFF).alias("dec_total")))

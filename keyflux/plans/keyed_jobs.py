@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyflux.operators import keyed
 from keyflux.operators.state import HELD_COLUMNS, keyed_diff_from_snapshot, snapshot_upsert
 from keyflux.plans.common import DEC_SQL, RECORDS_SQL, WRAP_DIFF_SQL, records, utc, write_and_read
 from keyflux.session import new_run_dir
+from keyflux.functions.timeutil import utc_date, utc_instant
 
 
 def keyed_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,7 +83,7 @@ def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
     which keys untouched that day carry forward.
     """
     log = records(spark, base_dir)
-    day = F.to_date("arrived_at")
+    day = utc_date("arrived_at")
     # One pass over the log: its days, and the most rows any key has on one day,
     # which bounds every step's largest key (so steps skip the hot-key count).
     per_day = (log.groupBy(day.alias("d"), "rec_key").count()
@@ -92,8 +94,8 @@ def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
     empty = spark.createDataFrame([], log.select(*HELD_COLUMNS).schema)
     snapshot = empty
     for i, d in enumerate(days):
-        lo = F.lit(str(d)).cast(T.TimestampType())
-        hi = F.lit(str(d)).cast(T.TimestampType()) + F.expr("INTERVAL 1 DAY")
+        lo = utc_instant(d)
+        hi = utc_instant(d + dt.timedelta(days=1))
         todays = log.where((F.col("arrived_at") >= lo) & (F.col("arrived_at") < hi))
         diffs = keyed_diff_from_snapshot(todays, snapshot, max_key_rows=most)
         diffs.write.mode("append").parquet(f"{run}/diffs")

@@ -29,6 +29,7 @@ from keyflux.sources.record_schemas import stream_state_schema
 from keyflux.sources.tables import BLOB_STORE, RECORD_LOG, VERSIONED_ROWS, read_records, read_table
 from keyflux.streaming import jobs, keyed
 from keyflux.streaming.state_format import StateFormat, text_to_int
+from keyflux.functions.timeutil import utc_date, utc_instant
 
 # The restart point used by the recovery drills: rows that arrived before it are the
 # first run's input, the rest the second run's.
@@ -38,7 +39,7 @@ RESTART_CUT = "2026-03-16 00:00:00"
 
 def arrival_chunks(log: DataFrame, cuts: list[str]) -> list[DataFrame]:
     """Split a record table at arrival times: rows before each cut, between cuts, after the last."""
-    bounds = [None, *[F.lit(c).cast(T.TimestampType()) for c in cuts], None]
+    bounds = [None, *[utc_instant(c) for c in cuts], None]
     out = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         cond = F.lit(True)
@@ -52,7 +53,7 @@ def arrival_chunks(log: DataFrame, cuts: list[str]) -> list[DataFrame]:
 
 def even_cuts(log: DataFrame, n: int) -> list[str]:
     """n-1 arrival-day boundaries that split the log's days into n runs of days."""
-    days = [r["d"] for r in log.select(F.to_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
+    days = [r["d"] for r in log.select(utc_date("arrived_at").alias("d")).distinct().orderBy("d").collect()]
     if len(days) < 2 or n < 2:
         return []
     step = max(1, len(days) // n)

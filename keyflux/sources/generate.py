@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflux.sources.tables import RECORD_LOG
+from keyflux.functions.timeutil import utc_instant
 
 # Broadcast the indexed key table only below this many keys (checked by count).
 MAX_BROADCAST_KEYS = 1_000_000
@@ -87,6 +88,6 @@ def generate_table(spark: SparkSession, keys: DataFrame, n_keys: int, rows: int,
     """A table of ``rows`` demo records, one every ``step_ms`` from ``start``."""
     ticks = spark.range(rows).select(
         F.col("id").alias("value"),
-        (F.lit(start).cast(T.TimestampType()) + F.make_dt_interval(secs=F.col("id") * step_ms / 1000))
+        (utc_instant(start) + F.make_dt_interval(secs=F.col("id") * step_ms / 1000))
         .alias("timestamp"))
     return demo_records(ticks, keys, n_keys, seed)

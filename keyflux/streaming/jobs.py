@@ -24,6 +24,7 @@ from keyflux.functions.text import decimal_text_is_valid
 from keyflux.session import conf_int, ensure_stateful_settings, ship_package
 from keyflux.streaming.keyed import STATE_NAME, _micros
 from keyflux.streaming.state_format import StateFormat
+from keyflux.functions.timeutil import utc_date
 
 
 class StreamFailed(RuntimeError):
@@ -256,6 +257,6 @@ def ingest_stream(records: DataFrame, replay_horizon: str = "1 day") -> tuple[Da
          .dropDuplicates(["seq", "arrived_at"]))
     ok = decimal_text_is_valid("decimal_text")
     good = (d.where(ok).select("arrived_at", "source_part", *from_storage_columns())
-            .withColumn("arrival_date", F.to_date("arrived_at")))
+            .withColumn("arrival_date", utc_date("arrived_at")))
     bad = d.where(~ok).select("seq", "decimal_text", "arrived_at", "rec_key")
     return good, bad
