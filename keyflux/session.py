@@ -19,7 +19,6 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 # Settings a stateful streaming query needs before its first start.
 STATEFUL_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
-    "spark.sql.session.timeZone": "UTC",
 }
 
 

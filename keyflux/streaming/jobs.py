@@ -22,7 +22,7 @@ from keyflux.functions import avro
 from keyflux.functions.storage import from_storage_columns
 from keyflux.functions.text import decimal_text_is_valid
 from keyflux.session import conf_int, ensure_stateful_settings, ship_package
-from keyflux.streaming.keyed import STATE_NAME, _micros
+from keyflux.streaming.keyed import STATE_NAME
 from keyflux.streaming.state_format import StateFormat
 from keyflux.functions.timeutil import utc_date
 
@@ -216,8 +216,8 @@ class RunningMaxProcessor(StatefulProcessor):
         cur = self.state.get()
         mx, pos = (cur[0], (cur[1], cur[2])) if cur is not None else (None, None)
         changed = False
-        for r in sorted(rows, key=lambda x: (_micros(x["arrived_at"]), x["seq"])):
-            here = (_micros(r["arrived_at"]), r["seq"])
+        for r in sorted(rows, key=lambda x: (x["arrived_at_us"], x["seq"])):
+            here = (r["arrived_at_us"], r["seq"])
             if pos is not None and here <= pos:
                 continue
             v = r["instant_ms"]
@@ -237,7 +237,8 @@ class RunningMaxProcessor(StatefulProcessor):
 def order_violations_stream(records: DataFrame, partition_col: str = "source_part") -> DataFrame:
     """Out-of-order records per source partition, found with a checkpointed running maximum."""
     ship_package(records.sparkSession)
-    return (records.select(partition_col, "seq", "arrived_at", "instant_ms").groupBy(partition_col)
+    return (records.select(partition_col, "seq", F.unix_micros("arrived_at").alias("arrived_at_us"), "instant_ms")
+            .groupBy(partition_col)
             .transformWithState(RunningMaxProcessor(), VIOLATION_OUTPUT, "Append", "None"))
 
 

@@ -13,7 +13,6 @@ batch job, so both agree to the bit.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
 from typing import Iterator
 
 from pyspark.sql import DataFrame, Row
@@ -33,23 +32,11 @@ STATE_SCHEMA = T.StructType([T.StructField("entry", T.BinaryType())])
 RECORD_FIELDS = ["seq", "rec_key", "arrived_at", "source_part", "int_value", "decimal_text", "instant_ms",
                  "nested", "option_text", "list_items", "map_entries"]
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
-
 def default_state_format() -> StateFormat:
     """The current state record: the whole last record, the int field as an int."""
     return StateFormat(stream_state_schema(), converters={"int_value": text_to_int})
 
 
-def _micros(ts) -> int:
-    if ts is None:
-        return 0
-    if ts.tzinfo is None:
-        ts = ts.replace(tzinfo=timezone.utc)
-    d = ts - _EPOCH
-    return (d.days * 86_400 + d.seconds) * 1_000_000 + d.microseconds
-
-
 def _plain(v):
     """Rows to dicts, recursively, for encoding."""
     if isinstance(v, Row):
@@ -61,7 +48,7 @@ def _plain(v):
 
 def _held_from_row(r: Row) -> dict:
     return {
-        "rec_key": r["rec_key"], "seq": r["seq"], "arrived_at_us": _micros(r["arrived_at"]),
+        "rec_key": r["rec_key"], "seq": r["seq"], "arrived_at_us": r["arrived_at_us"],
         "source_part": r["source_part"], "int_value": r["int_value"], "decimal_text": r["decimal_text"],
         "instant_ms": r["instant_ms"], "nested": _plain(r["nested"]), "option_text": r["option_text"],
         "list_items": _plain(r["list_items"]), "map_entries": _plain(r["map_entries"]),
@@ -118,7 +105,7 @@ class LastRecordProcessor(StatefulProcessor):
         else:
             pos, prev = None, None
         last_row = None
-        keyed_rows = sorted(((_micros(r["arrived_at"]), r["seq"], r) for r in rows), key=lambda x: (x[0], x[1]))
+        keyed_rows = sorted(((r["arrived_at_us"], r["seq"], r) for r in rows), key=lambda x: (x[0], x[1]))
         for at_us, seq, r in keyed_rows:
             if pos is not None and (at_us, seq) <= pos:
                 continue
@@ -145,6 +132,11 @@ class LastRecordProcessor(StatefulProcessor):
         pass
 
 
+def _arrival_micros():
+    """Arrival time as epoch microseconds, computed in Catalyst so no time zone is involved."""
+    return F.unix_micros("arrived_at").alias("arrived_at_us")
+
+
 def with_event_time(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Declare event time from epoch milliseconds with an ascending watermark."""
     return records.withColumn("event_time", F.timestamp_millis("instant_ms")).withWatermark("event_time", delay)
@@ -161,9 +153,9 @@ def keyed_pairs_stream(records: DataFrame, state_format: StateFormat | None = No
     ship_package(records.sparkSession)
     out = LATEST_OUTPUT if emit == "latest" else PAIR_OUTPUT
     proc = LastRecordProcessor(state_format, emit)
-    grouped = records.select(*RECORD_FIELDS).groupBy("rec_key")
+    grouped = records.select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
     if initial_state is not None:
-        init = initial_state.select(*RECORD_FIELDS).groupBy("rec_key")
+        init = initial_state.select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
         return grouped.transformWithState(proc, out, output_mode, "None", initialState=init)
     return grouped.transformWithState(proc, out, output_mode, "None")
 
