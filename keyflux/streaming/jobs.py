@@ -82,12 +82,20 @@ def run_once(spark: SparkSession, start: Callable[[], StreamingQuery], partition
     else the cluster's total cores) and restores the session's own setting after.
     """
     n = partitions or conf_int(spark, STATE_PARTITIONS_CONF, spark.sparkContext.defaultParallelism)
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    # A drained run needs no empty batch after its data: state eviction, if any, happens
+    # with the next run's first batch instead.
+    settings = {"spark.sql.shuffle.partitions": str(n), "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    old = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         await_done(start())
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def batch_folder_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
