@@ -63,8 +63,3 @@ def int_diff(new, old) -> Column:
     n = F.coalesce(_col(new).cast(T.LongType()), F.lit(0).cast(T.LongType()))
     o = F.coalesce(_col(old).cast(T.LongType()), F.lit(0).cast(T.LongType()))
     return wrap_int32(n - o)
-
-
-def decimal_diff(new_text, old_text) -> Column:
-    """Difference of two decimal texts as decimal(38,18); null when either is null or invalid."""
-    return (parse_decimal_text(new_text) - parse_decimal_text(old_text)).cast(DECIMAL_DIFF)

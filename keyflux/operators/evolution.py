@@ -20,7 +20,6 @@ streaming DataFrames and stays in whole-stage codegen.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -328,7 +327,3 @@ def convert_union_to_int(c: Column, int_member: str, text_member: str) -> tuple[
     value = F.when(c.isNull(), F.lit(None)).when(c[int_member].isNotNull(), c[int_member]).otherwise(from_text)
     ok = c.isNotNull() & value.isNotNull()
     return value.cast(T.IntegerType()), ok
-
-
-def all_of(conds: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conds) if conds else F.lit(True)

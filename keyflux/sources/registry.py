@@ -12,7 +12,6 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from keyflux.functions import avro
 
@@ -55,8 +54,3 @@ def load_format(registry: DataFrame) -> RecordFormat:
     if target is None:
         raise ValueError("schema registry names no target version")
     return RecordFormat(versions, target, fps)
-
-
-def fingerprint_table(registry: DataFrame) -> DataFrame:
-    """(fingerprint, version_id) pairs, for tagging blobs without decoding them."""
-    return registry.select(F.col("fingerprint").alias("_fp"), F.col("version_id").alias("_fp_version"))
