@@ -94,3 +94,37 @@ def test_state_retyped_field_converts_on_read():
 def test_strict_int_text():
     assert [text_to_int(x) for x in ["00042", " 17 ", "4.5", "2147483648", "-2147483648", "+5", ""]] == \
         [42, None, None, None, -2147483648, 5, None]
+
+
+# Random small logs (made up for the test): keys, int values with nulls and 32-bit
+# extremes, arrival seconds with ties broken by seq, and replayed rows.
+logs = st.lists(
+    st.tuples(st.sampled_from(["a", "b", None, "A"]),
+              st.one_of(st.none(), st.sampled_from([0, 1, -1, 2 ** 31 - 1, -(2 ** 31)]), st.integers(-1000, 1000)),
+              st.integers(0, 50)),
+    min_size=1, max_size=25)
+
+
+@settings(max_examples=12, deadline=None)
+@given(logs, st.booleans(), st.sampled_from([1, 3, 1000]))
+def test_keyed_differences_sum_to_last_minus_first(spark, log, replay, rows_per_task):
+    import datetime as dt
+
+    from keyflux.operators import keyed
+    from keyflux.sources.tables import RECORD_LOG
+
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(i, t0 + dt.timedelta(seconds=s), 0, k, v, "1", 0, None, None, None, None)
+            for i, (k, v, s) in enumerate(log)]
+    if replay:
+        rows = rows + rows[: len(rows) // 2]
+    df = spark.createDataFrame(rows, RECORD_LOG)
+    diffs = keyed.keyed_diff(df, rows_per_task=rows_per_task).select("rec_key", "int_diff").collect()
+    ordered = sorted({r[0]: r for r in rows}.values(), key=lambda r: (r[1], r[0]))
+    per_key: dict = {}
+    for r in ordered:
+        per_key.setdefault(r[3], []).append(r[4] or 0)
+    for key, values in per_key.items():
+        got = [d["int_diff"] for d in diffs if d["rec_key"] == key]
+        assert len(got) == len(values) - 1
+        assert (sum(got) - (values[-1] - values[0])) % 2 ** 32 == 0
