@@ -185,7 +185,10 @@ def rewrite_blobs(decoded: DataFrame, fmt: RecordFormat, body: str = "body") ->
     fields = {f["name"]: F.col(f["name"]) for f in target["fields"]}
     payload = F.concat(bytes_lit(fmt.fingerprints[fmt.target_id]), encode_record(fields, target))
     ok = F.col("status") == "ok"
-    return decoded.withColumn("rewritten", ok).withColumn(body, F.when(ok, frame(payload)).otherwise(F.col(body)))
+    # The new body is built once as a column, then framed (the frame reads it twice).
+    staged = decoded.withColumn("rewritten", ok).withColumn("_new_body", F.when(ok, payload))
+    return (staged.withColumn(body, F.when(ok, frame(F.col("_new_body"))).otherwise(F.col(body)))
+            .drop("_new_body"))
 
 
 def encode_rows(rows: DataFrame, fmt: RecordFormat, version_col: str, framed: bool = False,
@@ -209,9 +212,11 @@ def encode_rows(rows: DataFrame, fmt: RecordFormat, version_col: str, framed: bo
         cond = F.col(version_col) == F.lit(vid)
         enc = F.when(cond, body) if enc is None else enc.when(cond, body)
         complete = F.when(cond, full) if complete is None else complete.when(cond, full)
-    blob = frame(enc) if framed else enc
-    return (rows.where(F.coalesce(complete, F.lit(False)))
-            .withColumn(out_col, blob))
+    out = rows.where(F.coalesce(complete, F.lit(False))).withColumn(out_col, enc)
+    if framed:
+        # Frame the finished column: the frame reads the blob twice (length and bytes).
+        out = out.withColumn(out_col, frame(F.col(out_col)))
+    return out
 
 
 def _nullable(s: Any) -> bool:
