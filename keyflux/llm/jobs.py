@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflux.llm import token_shards
+from keyflux.llm import line_frequency, token_shards
 from keyflux.session import new_run_dir
 
 
@@ -24,3 +24,8 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     shards = token_shards.write_shards(_table(spark, base_dir, "documents"), new_run_dir(spark, "tokens") + "/shards",
                                        tokenizer_file())
     return token_shards.read_documents(shards)
+
+
+def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality verdict on every document from its own counts and the lines it shares with its source."""
+    return line_frequency.judge(_table(spark, base_dir, "documents")).drop("key_text", "removed")
