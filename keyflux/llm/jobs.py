@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflux.llm import line_frequency, token_shards
+from keyflux.llm import line_frequency, token_shards, winnowing
 from keyflux.session import new_run_dir
 
 
@@ -29,3 +29,9 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality verdict on every document from its own counts and the lines it shares with its source."""
     return line_frequency.judge(_table(spark, base_dir, "documents")).drop("key_text", "removed")
+
+
+def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document is text of the benchmark items, and of which."""
+    return winnowing.find_contamination(
+        _table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark")).drop("key_text", "items")
