@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflux.llm import line_frequency, token_shards, winnowing
+from keyflux.llm import line_frequency, personal_data, token_shards, winnowing
 from keyflux.session import new_run_dir
 
 
@@ -35,3 +35,8 @@ def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is text of the benchmark items, and of which."""
     return winnowing.find_contamination(
         _table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark")).drop("key_text", "items")
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return personal_data.find_personal_data(_table(spark, base_dir, "documents"))
