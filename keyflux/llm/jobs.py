@@ -6,9 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflux.llm import line_frequency, personal_data, token_shards, winnowing
+from keyflux.llm import line_frequency, mixing, personal_data, secret_scan, token_shards, url_digests, winnowing
 from keyflux.session import new_run_dir
 
+# Which pages a crawl keeps: hosts with all their subdomains, by the start of the path.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
@@ -40,3 +43,18 @@ def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where every document holds personal data."""
     return personal_data.find_personal_data(_table(spark, base_dir, "documents"))
+
+
+def secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every document holds secrets, and which of them look live."""
+    return secret_scan.find_secrets(_table(spark, base_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the crawl keeps each page, by its URL."""
+    return url_digests.judge(_table(spark, base_dir, "pages"), URL_RULES)
+
+
+def even_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents mixed so that every source gives about the same amount of text."""
+    return mixing.mix(_table(spark, base_dir, "documents"), copy_col="copy")
