@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflux.llm import line_frequency, mixing, personal_data, secret_scan, token_shards, url_digests, winnowing
+from keyflux.llm import line_frequency, mixing, personal_data, secret_scan, sentence_spans, token_shards, url_digests, winnowing
 from keyflux.session import new_run_dir
 
 # Which pages a crawl keeps: hosts with all their subdomains, by the start of the path.
@@ -58,3 +58,8 @@ def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def even_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents mixed so that every source gives about the same amount of text."""
     return mixing.mix(_table(spark, base_dir, "documents"), copy_col="copy")
+
+
+def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The documents without passages that an earlier document or an earlier place already has."""
+    return sentence_spans.remove_repeats(_table(spark, base_dir, "documents"))
