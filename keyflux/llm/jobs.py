@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyflux.llm import line_frequency, mixing, personal_data, secret_scan, sentence_spans, token_shards, url_digests, winnowing
+from keyflux.llm import line_frequency, mixing, order_minhash, personal_data, secret_scan, sentence_spans, token_shards, url_digests, winnowing
 from keyflux.session import new_run_dir
 
 # Which pages a crawl keeps: hosts with all their subdomains, by the start of the path.
@@ -63,3 +63,8 @@ def even_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The documents without passages that an earlier document or an earlier place already has."""
     return sentence_spans.remove_repeats(_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents are near copies of each other."""
+    return order_minhash.near_duplicates(_table(spark, base_dir, "documents")).drop("key_text")

@@ -99,7 +99,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     found = repeated_sentences(docs, id_col, text_col, min_words).alias("f")
     rows = with_key(docs, id_col, text_col).alias("d")
-    rows = rows.join(found, F.col("d.key_id").eqNullSafe(F.col("f.key_id")) & (F.col("d.key_text").eqNullSafe(F.col("f.key_text"))), "left")
+    rows = rows.join(found, F.col("d.key_id").eqNullSafe(F.col("f.key_id")) & (F.col("d.key_text") == F.col("f.key_text")), "left")
     rows = rows.select(F.struct(F.col(f"d.`{id_col}`").alias("id"), F.coalesce("f.n_sentences", F.lit(0)).alias("n")).alias("doc"),
                        F.col(f"d.`{text_col}`").cast("string").alias("text"), "f.spans")
     kind = rows.schema["doc"].dataType.simpleString()
