@@ -6,17 +6,15 @@ texts agree in a sketch entry if they share shingles in the same order, which fo
 similarity more closely than a plain MinHash does.
 
 Exact copies are one text from the start. Texts that agree in an entry form a bucket, in which
-each is compared with one text only: the most central one, whose entries many others share, as
-those of an original among its edited copies are. A bucket of any size thus costs as many
-comparisons as it has members. Texts that no comparison confirms are compared again among
-themselves. A pair counts if its shingles' Jaccard similarity, and the share of words that
-align in order, reach the threshold.
+each is compared with a few only: the most central ones, whose entries many others share, as
+those of an original among its edited copies are. A bucket's comparisons thus grow with its
+members, not with their square. A pair counts if its shingles' Jaccard similarity, and the
+share of words that align in order, reach the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +29,7 @@ from keyflux.llm.keys import KEY, with_key
 from keyflux.plans.common import write_and_read
 from keyflux.session import ship_package
 
-SHINGLE, SAMPLED, ENTRIES, ROUNDS = 5, 3, 16, 2
+SHINGLE, SAMPLED, ENTRIES, SLOTS = 5, 3, 16, 8
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -148,13 +146,19 @@ def _verify(threshold: float) -> Callable:
 
 
 def _pairs(entries: DataFrame) -> DataFrame:
-    """Each text with the most central text of every bucket that it shares: (a, b), a being the central one."""
+    """Texts to compare, as (a, b): each text of a bucket with the bucket's most central texts, one of each slot.
+
+    Similar texts meet in about half of their entries, so a pair that meets only once is left out.
+    """
     bucket = ["entry", "value"]
     sizes = entries.groupBy(*bucket).agg(F.count("*").alias("size")).filter("size > 1")
     shared = write_and_read(entries.join(sizes, bucket), "shared_entries")
     central = shared.groupBy("text").agg(F.sum("size").alias("central"))
-    leaders = shared.join(central, "text").groupBy(*bucket).agg(F.max(F.struct("central", "text"))["text"].alias("a"))
-    return shared.join(leaders, bucket).filter("a != text").select("a", F.col("text").alias("b")).distinct()
+    leaders = (shared.join(central, "text").groupBy(*bucket, F.pmod(F.xxhash64("text"), F.lit(SLOTS)))
+               .agg(F.max(F.struct("central", "text"))["text"].alias("leader")).select(*bucket, "leader"))
+    return (shared.join(leaders, bucket).filter("leader != text")
+            .groupBy(F.least("leader", "text").alias("a"), F.greatest("leader", "text").alias("b"))
+            .agg(F.count("*").alias("met")).filter("met > 1").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -173,20 +177,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                            .withColumn("text", F.monotonically_increasing_id()), "distinct_texts")
     entries = texts.select("text", F.posexplode("sketch").alias("entry", "value"))
 
-    links = []
-    for _ in range(ROUNDS):
-        pairs = write_and_read(_pairs(entries), "candidate_pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct().join(texts.select("text", "digest"), "text")
-        words = write_and_read(keyed.select("digest", F.col("text").alias("words")).join(needed, "digest")
-                               .groupBy("text").agg(F.first("words").alias("words")), "candidate_texts")
-        both = (pairs.join(words.select(F.col("text").alias("a"), F.col("words").alias("text_a")), "a")
-                .join(words.select(F.col("text").alias("b"), F.col("words").alias("text_b")), "b"))
-        checked = both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(threshold), "a long, b long, near boolean")
-        links.append(write_and_read(checked, "checked_pairs").filter("near").select("a", "b"))
-        linked = links[-1].select(F.explode(F.array("a", "b")).alias("text")).distinct()
-        entries = entries.join(linked, "text", "left_anti")
-
-    roots = connected(reduce(DataFrame.unionByName, links))
+    pairs = write_and_read(_pairs(texts.select("text", F.posexplode("sketch").alias("entry", "value"))), "candidate_pairs")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct().join(texts.select("text", "digest"), "text")
+    words = write_and_read(keyed.select("digest", F.col("text").alias("words")).join(needed, "digest")
+                           .groupBy("text").agg(F.first("words").alias("words")), "candidate_texts")
+    both = (pairs.join(words.select(F.col("text").alias("a"), F.col("words").alias("text_a")), "a")
+            .join(words.select(F.col("text").alias("b"), F.col("words").alias("text_b")), "b"))
+    checked = both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(threshold), "a long, b long, near boolean")
+    roots = connected(checked.filter("near"))
     roots = texts.select("digest", "text").join(roots.withColumnRenamed("node", "text"), "text", "left").select(
         "digest", F.coalesce("root", "text").alias("root"))
     members = write_and_read(rows.select(*KEY, "digest").join(roots, "digest").select(*KEY, "root"), "class_members")
