@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from keyflux.llm import line_frequency, mixing, order_minhash, personal_data, secret_scan, sentence_spans, token_shards, url_digests, winnowing
+from keyflux.llm import line_frequency, mixing, order_minhash, personal_data, secret_scan, sentence_spans, suffix_tree, token_shards, url_digests, winnowing
 from keyflux.session import new_run_dir
 
 # Which pages a crawl keeps: hosts with all their subdomains, by the start of the path.
@@ -68,3 +69,9 @@ def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are near copies of each other."""
     return order_minhash.near_duplicates(_table(spark, base_dir, "documents")).drop("key_text")
+
+
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a suffix tree learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return suffix_tree.score_texts(_table(spark, base_dir, "documents"), held_out)
