@@ -9,6 +9,7 @@ into per-document facts, ``token_occurrences`` looks one token up without unpack
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
@@ -26,7 +27,10 @@ from keyflux.llm.arrow_words import spread, text_slices, word_codes, worker_cach
 from keyflux.llm.wavelet import WaveletMatrix
 from keyflux.session import ship_package
 
-CACHED_WORDS = 700_000
+# Byte-level tokenizers write the bytes without a printable Latin-1 character as the characters from 256 on.
+_HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTES = {b: 256 + i for i, b in enumerate(_HIDDEN)}
+CACHED_WORDS = 600_000
 SHARD_TOKENS = 1 << 22
 
 
@@ -43,35 +47,58 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length()
         self.lowers = self.ids_of(["THE A"]) == self.ids_of(["the a"])
-        self.clear()
+        # Whether letters and stops are split apart before the model sees them as bytes, which saves the general path.
+        tests = ["letters", "d\u00e9j\u00e0", "\u00e0\u00ed.", "stops..."]
+        self.by_letters = self.lowers and [self.pieces(w) for w in tests] == self.ids_of(tests)
+        self.index: dict[str, int] = {}
+        self.starts, self.lengths, self.ids, self.uses = (np.zeros(0, np.int32) for _ in range(4))
 
     def ids_of(self, words: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
-    def clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.starts, self.lengths, self.ids = (np.zeros(0, np.int32) for _ in range(3))
+    def keep(self, words: np.ndarray) -> None:
+        """Forget all but the words at these places."""
+        known = list(self.index)
+        self.index = {known[i]: k for k, i in enumerate(words.tolist())}
+        self.ids = self.ids[spread(self.starts[words], self.lengths[words])]
+        self.lengths, self.uses = self.lengths[words], np.zeros(len(words), np.int32)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def pieces(self, word: str) -> list[int] | None:
+        """Ids of a word of letters with or without stops behind it, the model alone; None for any other word."""
+        letters = word.rstrip(".,;:!?")
+        if not letters.isalpha() or word != word.lower() or not unicodedata.is_normalized("NFC", word):
+            return None
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(_BYTES)
+        ids = [t.id for t in self.tokenizer.model.tokenize(letters)]
+        if stops := word[len(word.rstrip(".,;:!?")):]:
+            ids += [t.id for t in self.tokenizer.model.tokenize(stops)]
+        return ids
 
     def learn(self, words: set[str]) -> None:
-        new = list(words)
-        simple = [w for w in new if w.isascii() and w.isalpha() and w.islower()] if self.lowers else []
-        rest = list(words.difference(simple))
-        found = [[t.id for t in self.tokenizer.model.tokenize(w)] for w in simple] + self.ids_of(rest)
+        known = {w: ids for w in words if (ids := self.pieces(w))} if self.by_letters else {}
+        rest = list(words.difference(known))
+        found = [*known.values(), *self.ids_of(rest)]
         lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.index.update(zip(simple + rest, range(len(self.index), len(self.index) + len(found))))
+        self.index.update(zip(chain(known, rest), range(len(self.index), len(self.index) + len(found))))
         self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
         self.lengths = np.concatenate((self.lengths, lengths))
+        self.uses = np.concatenate((self.uses, np.zeros(len(found), np.int32)))
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens per text, and all their ids."""
         lower = self.lowers and not pc.any(pc.match_substring(texts, "<|")).as_py()
         counts, codes, words = word_codes(texts, lower)
-        if len(self.index) > CACHED_WORDS:
-            self.clear()
+        if len(self.index) > CACHED_WORDS:  # most words came once only
+            again = np.flatnonzero(self.uses > 1)
+            self.keep(again if len(again) < CACHED_WORDS // 2 else again[:0])
         if missing := set(words).difference(self.index):
             self.learn(missing)
-        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))[codes]
+        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
+        self.uses[at] += 1
+        at = at[codes]
         ends = np.concatenate(([0], np.cumsum(self.lengths[at])))
         stops = np.cumsum(counts)
         return ends[stops] - ends[stops - counts], self.ids[spread(self.starts[at], self.lengths[at])]
