@@ -32,13 +32,13 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality verdict on every document from its own counts and the lines it shares with its source."""
-    return line_frequency.judge(_table(spark, base_dir, "documents")).drop("key_text", "removed")
+    return line_frequency.judge(_table(spark, base_dir, "documents")).drop("_key_text", "removed")
 
 
 def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is text of the benchmark items, and of which."""
     return winnowing.find_contamination(
-        _table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark")).drop("key_text", "items")
+        _table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark")).drop("_key_text", "items")
 
 
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are near copies of each other."""
-    return order_minhash.near_duplicates(_table(spark, base_dir, "documents")).drop("key_text")
+    return order_minhash.near_duplicates(_table(spark, base_dir, "documents")).drop("_key_text")
 
 
 def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed_words", F.lit(0))
     return (measured.join(removed, "row", "left")
-            .select(F.col("key_id").alias(id_col), "key_text", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+            .select(F.col("_key_id").alias(id_col), "_key_text", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", failed.alias("base_failed"),
                     (~failed & (left >= min_left * F.col("n_words"))).alias("kept"),
                     left.alias("left_words"), "removed"))
@@ -119,11 +119,11 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_
 def clean(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source", **limits) -> DataFrame:
     """The documents that ``judge`` keeps, with their frequent lines removed; same columns."""
     verdicts = judge(docs, id_col, text_col, host_col, **limits)
-    kept = (verdicts.filter("kept").select(F.col(id_col).alias("key_id"), "key_text", "removed")
-            .groupBy("key_id", "key_text").agg(F.first("removed").alias("removed")).alias("k"))
+    kept = (verdicts.filter("kept").select(F.col(id_col).alias("_key_id"), "_key_text", "removed")
+            .groupBy("_key_id", "_key_text").agg(F.first("removed").alias("removed")).alias("k"))
     rows = with_key(docs, id_col, text_col).alias("d")
     text = F.array_join(F.filter(F.split(F.col(f"d.`{text_col}`").cast("string"), "\n", -1),
                                  lambda x: ~F.array_contains("k.removed", _line_hash(x))), "\n")
     text = F.when(F.col("k.removed").isNull(), F.col(f"d.`{text_col}`")).otherwise(text).alias(text_col)
-    return (rows.join(kept, F.col("d.key_id").eqNullSafe(F.col("k.key_id")) & (F.col("d.key_text") == F.col("k.key_text")))
+    return (rows.join(kept, F.col("d._key_id").eqNullSafe(F.col("k._key_id")) & (F.col("d._key_text") == F.col("k._key_text")))
             .select(*(text if c == text_col else F.col(f"d.`{c}`") for c in docs.columns)))

@@ -171,8 +171,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ship_package(docs.sparkSession)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keyed = with_key(docs, id_col, text_col).select(*KEY, F.md5(text).alias("digest"), text.alias("text"))
-    id_type = keyed.schema["key_id"].dataType.simpleString()
-    rows = write_and_read(keyed.mapInArrow(_sketch, f"key_id {id_type}, key_text long, digest string, sketch array<long>"), "sketches")
+    id_type = keyed.schema["_key_id"].dataType.simpleString()
+    rows = write_and_read(keyed.mapInArrow(_sketch, f"_key_id {id_type}, _key_text long, digest string, sketch array<long>"), "sketches")
     texts = write_and_read(rows.groupBy("digest").agg(F.first("sketch").alias("sketch"))
                            .withColumn("text", F.monotonically_increasing_id()), "distinct_texts")
     entries = texts.select("text", F.posexplode("sketch").alias("entry", "value"))
@@ -190,17 +190,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = write_and_read(rows.select(*KEY, "digest").join(roots, "digest").select(*KEY, "root"), "class_members")
     classes = members.groupBy("root").agg(F.min(F.struct(*KEY)).alias("low"), F.count("*").alias("class_size"))
     return members.join(classes, "root").select(
-        F.col("key_id").alias(id_col), F.col("low.key_id").alias("class_id"), "class_size",
-        F.struct(*KEY).eqNullSafe(F.col("low")).alias("first"), "key_text")
+        F.col("_key_id").alias(id_col), F.col("low._key_id").alias("class_id"), "class_size",
+        F.struct(*KEY).eqNullSafe(F.col("low")).alias("first"), "_key_text")
 
 
 def deduplicate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """One document of every class; same columns."""
-    kept = near_duplicates(docs, id_col, text_col, threshold).filter("first").groupBy(F.col(id_col).alias("key_id"), "key_text").agg(
+    kept = near_duplicates(docs, id_col, text_col, threshold).filter("first").groupBy(F.col(id_col).alias("_key_id"), "_key_text").agg(
         F.count("*").alias("rows"))
     kept = write_and_read(kept, "kept_documents")
     rows, k = with_key(docs, id_col, text_col).alias("d"), kept.alias("k")
-    rows = rows.join(k, F.col("d.key_id").eqNullSafe(F.col("k.key_id")) & (F.col("d.key_text") == F.col("k.key_text")), "left_semi")
+    rows = rows.join(k, F.col("d._key_id").eqNullSafe(F.col("k._key_id")) & (F.col("d._key_text") == F.col("k._key_text")), "left_semi")
     if not kept.filter("rows > 1").isEmpty():  # rows given more than once
         rows = rows.dropDuplicates(list(KEY))
     return rows.drop(*KEY)

@@ -63,18 +63,18 @@ def repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """Per document: its key, number of sentences, and the (first, last) sentences of its non-first repeated runs."""
     ship_package(docs.sparkSession)
     rows = with_key(docs, id_col, text_col).select(*KEY, F.col(text_col).cast("string").alias("text"))
-    id_type = rows.schema["key_id"].dataType.simpleString()
+    id_type = rows.schema["_key_id"].dataType.simpleString()
     rows = write_and_read(rows.mapInArrow(
-        _runs(min_words), f"key_id {id_type}, key_text long, n_sentences long, runs array<struct<run:long,first:int,last:int>>"),
+        _runs(min_words), f"_key_id {id_type}, _key_text long, n_sentences long, runs array<struct<run:long,first:int,last:int>>"),
         "sentence_runs")
     runs = rows.select(*KEY, F.explode("runs").alias("r")).select("r.run", F.struct(*KEY, "r.first", "r.last").alias("place"))
     # Two different places at least: the lowest and the highest, both kept by partial aggregates.
     repeated = (runs.groupBy("run").agg(F.min("place").alias("origin"), F.max("place").alias("newest"))
                 .filter(~F.col("origin").eqNullSafe(F.col("newest"))).select("run", "origin"))
     covered = (runs.join(write_and_read(repeated, "repeated_runs"), "run").filter(~F.col("place").eqNullSafe(F.col("origin")))
-               .groupBy("place.key_id", "place.key_text").agg(F.collect_set(F.struct("place.first", "place.last")).alias("spans")))
+               .groupBy("place._key_id", "place._key_text").agg(F.collect_set(F.struct("place.first", "place.last")).alias("spans")))
     r, c = rows.drop("runs").dropDuplicates(list(KEY)).alias("r"), covered.alias("c")
-    return r.join(c, F.col("r.key_id").eqNullSafe(F.col("c.key_id")) & (F.col("r.key_text") == F.col("c.key_text")), "left").select(
+    return r.join(c, F.col("r._key_id").eqNullSafe(F.col("c._key_id")) & (F.col("r._key_text") == F.col("c._key_text")), "left").select(
         "r.*", "c.spans")
 
 
@@ -99,7 +99,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     found = repeated_sentences(docs, id_col, text_col, min_words).alias("f")
     rows = with_key(docs, id_col, text_col).alias("d")
-    rows = rows.join(found, F.col("d.key_id").eqNullSafe(F.col("f.key_id")) & (F.col("d.key_text") == F.col("f.key_text")), "left")
+    rows = rows.join(found, F.col("d._key_id").eqNullSafe(F.col("f._key_id")) & (F.col("d._key_text") == F.col("f._key_text")), "left")
     rows = rows.select(F.struct(F.col(f"d.`{id_col}`").alias("id"), F.coalesce("f.n_sentences", F.lit(0)).alias("n")).alias("doc"),
                        F.col(f"d.`{text_col}`").cast("string").alias("text"), "f.spans")
     kind = rows.schema["doc"].dataType.simpleString()

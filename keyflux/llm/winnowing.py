@@ -89,8 +89,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                            .select(*KEY).distinct(), "contamination_candidates")
 
     texts = with_key(docs, id_col, text_col).select(*KEY, F.col(text_col).alias("text")).alias("d")
-    texts = (texts.join(found.alias("f"), F.col("d.key_id").eqNullSafe(F.col("f.key_id"))
-                        & (F.col("d.key_text") == F.col("f.key_text")), "left_semi")
+    texts = (texts.join(found.alias("f"), F.col("d._key_id").eqNullSafe(F.col("f._key_id"))
+                        & (F.col("d._key_text") == F.col("f._key_text")), "left_semi")
              .select(*KEY, word_hashes(F.col("text")).alias("words")))
     hits = None
     for length in lengths:
@@ -101,7 +101,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         own = (with_spans(texts, length, "spans").select(*KEY, F.posexplode_outer("spans").alias("at", "span"))
                .join(spans, "span").select(*KEY, F.struct("at", (F.col("at") + length).alias("end")).alias("hit"), "items"))
         hits = own if hits is None else hits.unionByName(own)
-    out = [F.col("r.key_id").alias(id_col), F.col("r.n_words").alias("n_words")]
+    out = [F.col("r._key_id").alias(id_col), F.col("r.n_words").alias("n_words")]
     if hits is None:
         hits = rows.select(*KEY, F.expr("struct(0 as at, 0 as end) as hit"), F.expr("array('') as items")).filter("false")
     hits = (hits.groupBy(*KEY).agg(F.sort_array(F.collect_set("hit")).alias("hits"),
@@ -111,20 +111,20 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                     greatest(s.end, h.end) as end, s.n + greatest(h.end - greatest(s.end, h.at), 0) as n)).n""")))
     n_hit = F.coalesce("h.n_hit", F.lit(0))
     items_of = F.coalesce("h.items", F.array().cast("array<string>"))
-    return (rows.alias("r").join(hits.alias("h"), F.col("r.key_id").eqNullSafe(F.col("h.key_id"))
-                                 & (F.col("r.key_text") == F.col("h.key_text")), "left")
+    return (rows.alias("r").join(hits.alias("h"), F.col("r._key_id").eqNullSafe(F.col("h._key_id"))
+                                 & (F.col("r._key_text") == F.col("h._key_text")), "left")
             .select(*out, n_hit.alias("n_hit"), F.size(items_of).cast("long").alias("n_items"),
                     F.sha2(F.array_join(items_of, ","), 256).alias("items_sha256"),
                     ((n_hit > 0) & (n_hit >= min_share * F.col("r.n_words"))).alias("contaminated"),
-                    F.col("r.key_text").alias("key_text"), items_of.alias("items")))
+                    F.col("r._key_text").alias("_key_text"), items_of.alias("items")))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   **options) -> DataFrame:
     """The documents that are not contaminated; same columns."""
     bad = (find_contamination(docs, benchmark, id_col, text_col, **options).filter("contaminated")
-           .select(F.col(id_col).alias("key_id"), "key_text"))
+           .select(F.col(id_col).alias("_key_id"), "_key_text"))
     bad = write_and_read(bad, "contaminated").alias("b")
     rows = with_key(docs, id_col, text_col).alias("d")
-    return (rows.join(bad, F.col("d.key_id").eqNullSafe(F.col("b.key_id")) & (F.col("d.key_text") == F.col("b.key_text")),
+    return (rows.join(bad, F.col("d._key_id").eqNullSafe(F.col("b._key_id")) & (F.col("d._key_text") == F.col("b._key_text")),
                       "left_anti").drop(*KEY))
