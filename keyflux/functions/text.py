@@ -14,10 +14,10 @@ DECIMAL_DIFF = T.DecimalType(38, 18)
 
 # Decimal text: optional sign, digits with an optional point, optional exponent,
 # nothing else (no white space, no thousands separator, no NaN).
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Integer text: optional sign then digits only; leading zeros allowed.
-INT_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+INT_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 INT32_MIN = -(2 ** 31)
 INT32_MAX = 2 ** 31 - 1

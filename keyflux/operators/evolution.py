@@ -167,7 +167,8 @@ def evolve_column(c: Column, w: Any, r: Any, path: str = "value") -> tuple[Colum
         j = r_nn.index(r[i])
         members = [(v if k == j else F.lit(None).cast(avro.spark_type(b))).alias(f"member{k}")
                    for k, b in enumerate(r_nn)]
-        return F.when(c.isNotNull(), F.struct(*members)), e
+        # A union without a null branch holds a null value as a struct of null members.
+        return F.when(c.isNotNull(), F.struct(*members)) if "null" in r else F.struct(*members), e
 
     if wt == "record" and rt == "record":
         fields, err = [], None

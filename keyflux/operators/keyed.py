@@ -116,15 +116,16 @@ def latest_by_key(records: DataFrame, columns: list[str] | None = None,
                   count_records: bool = True) -> DataFrame:
     """The last record per key in arrival order, stored columns unchanged, with its record count.
 
-    One partial (map-side) aggregate: a hot key contributes one partial row per task.
+    Whole records meet in one partial aggregate, so a hot key sends one row per task; the
+    count of distinct records reads the two narrow columns alone.
     """
     cols = columns or [c for c in records.columns if c != KEY]
-    aggs = [F.max_by(F.struct(*cols), F.struct(*arrival_order())).alias("_last")]
-    if count_records:
-        aggs.append(F.count_distinct("seq").alias("records"))
-    out = records.groupBy(KEY).agg(*aggs)
-    sel = [KEY] + [F.col(f"_last.{c}").alias(c) for c in cols]
-    return out.select(*sel, *(["records"] if count_records else []))
+    out = records.groupBy(KEY).agg(F.max_by(F.struct(*cols), F.struct(*arrival_order())).alias("_last")).alias("l")
+    sel = [F.col(f"l.{KEY}").alias(KEY)] + [F.col(f"l._last.{c}").alias(c) for c in cols]
+    if not count_records:
+        return out.select(*sel)
+    counts = records.groupBy(KEY).agg(F.count_distinct("seq").alias("records")).alias("n")
+    return out.join(counts, F.col(f"l.{KEY}").eqNullSafe(F.col(f"n.{KEY}"))).select(*sel, "n.records")
 
 
 def key_change_totals(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:

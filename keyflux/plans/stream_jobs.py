@@ -252,11 +252,8 @@ def record_log_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, quarantine = f"{run_dir}/table", f"{run_dir}/quarantine"
 
     def run(stream: DataFrame, i: int) -> None:
-        good, bad = jobs.ingest_stream(stream)
-        jobs.run_once(spark, lambda: jobs.start_stream(good.select(*INGEST_COLUMNS), table, f"{run_dir}/ck-table",
-                                                       "ingest", partition_by=["arrival_date"]))
-        jobs.run_once(spark, lambda: jobs.start_stream(bad, quarantine, f"{run_dir}/ck-quarantine",
-                                                       "ingest_quarantine"))
+        jobs.run_once(spark, lambda: jobs.start_batches(stream, jobs.ingest_writer(table, quarantine),
+                                                        f"{run_dir}/checkpoint", "ingest"))
 
     log = records(spark, base_dir)
     replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")

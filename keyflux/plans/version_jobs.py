@@ -110,7 +110,7 @@ EVOLVE_DROP_SQL = "SELECT row_id, label FROM versioned_rows WHERE version_id = 2
 EVOLVE_BY_NAME_SQL = "SELECT row_id, label FROM versioned_rows WHERE version_id = 4"
 
 EVOLVE_UNION_SQL = """
-SELECT row_id, CASE WHEN label IS NULL THEN NULL ELSE {'member0': label, 'member1': NULL::INTEGER} END AS label_u
+SELECT row_id, {'member0': label, 'member1': NULL::INTEGER} AS label_u
 FROM versioned_rows WHERE version_id = 1
 """
 

@@ -8,7 +8,6 @@ a fresh folder of its own under the system temp directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -25,14 +24,17 @@ STATEFUL_SETTINGS = {
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
 
-    Reads ``spark.checkpoint.dir`` from the session. Only where it is unset (a local
-    session, a test) a new folder is made and registered as the checkpoint dir.
+    Reads ``spark.checkpoint.dir`` from the session. Where a local session leaves it unset, a
+    new folder is made and registered as the checkpoint dir; on a cluster that is an error,
+    since executors would each write to their own disks.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="keyflux-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -40,12 +42,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path under the shared root for one run of a job."""
+    """A fresh, unique folder path under the shared root for one run of a job; Spark's writers create it."""
     root = shared_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def ensure_stateful_settings(spark: SparkSession) -> None:

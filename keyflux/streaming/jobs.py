@@ -254,18 +254,28 @@ def order_violations_stream(records: DataFrame, partition_col: str = "source_par
 # Continuous ingest
 
 
-def ingest_stream(records: DataFrame, replay_horizon: str = "1 day") -> tuple[DataFrame, DataFrame]:
-    """(domain rows, quarantined rows) of a record stream, replays dropped across batches.
+def ingest_writer(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that adds a record batch to the domain table and the quarantine.
 
-    Replays repeat their original's ``arrived_at``, so deduplicating on (seq,
-    arrived_at) under a watermark on ``arrived_at`` keeps the dedup state bounded
-    to ``replay_horizon``; in arrival-ordered input a replay older than the horizon is
-    behind the watermark and dropped as well.
+    Both get one folder per batch, partitioned by ``arrival_date`` and overwritten if the batch runs again.
+    Copies of a record share their arrival time, so a batch looks only at the dates it brings to leave out
+    records that earlier batches stored. However late a record comes, it is stored once.
     """
-    d = (records.withWatermark("arrived_at", replay_horizon)
-         .dropDuplicates(["seq", "arrived_at"]))
-    ok = decimal_text_is_valid("decimal_text")
-    good = (d.where(ok).select("arrived_at", "source_part", *from_storage_columns())
-            .withColumn("arrival_date", utc_date("arrived_at")))
-    bad = d.where(~ok).select("seq", "decimal_text", "arrived_at", "rec_key")
-    return good, bad
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("arrival_date", utc_date("arrived_at")).persist()
+        try:
+            dates = [r[0] for r in batch.select("arrival_date").distinct().collect()]
+            ok = decimal_text_is_valid("decimal_text")
+            good = batch.where(ok).select("arrived_at", "source_part", *from_storage_columns(), "arrival_date")
+            bad = batch.where(~ok).select("seq", "decimal_text", "arrived_at", "rec_key", "arrival_date")
+            for rows, path in ((good, table), (bad, quarantine)):
+                new = rows.dropDuplicates(["seq"])
+                if batch_id > 0:
+                    stored = read_batch_folders(batch.sparkSession, path, rows.schema).where(
+                        (F.col("batch_id") < batch_id) & F.col("arrival_date").isin(dates))
+                    new = new.join(stored.select("arrival_date", "seq"), ["arrival_date", "seq"], "left_anti")
+                new.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{path}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return write

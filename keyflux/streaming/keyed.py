@@ -132,6 +132,11 @@ class LastRecordProcessor(StatefulProcessor):
         pass
 
 
+def _with_record_fields(state: DataFrame) -> DataFrame:
+    """Held records with null for the stream's fields that saved state does not keep."""
+    return state.withColumns({f.name: F.lit(None).cast(f.dataType) for f in LATEST_OUTPUT if f.name not in state.columns})
+
+
 def _arrival_micros():
     """Arrival time as epoch microseconds, computed in Catalyst so no time zone is involved."""
     return F.unix_micros("arrived_at").alias("arrived_at_us")
@@ -155,7 +160,7 @@ def keyed_pairs_stream(records: DataFrame, state_format: StateFormat | None = No
     proc = LastRecordProcessor(state_format, emit)
     grouped = records.select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
     if initial_state is not None:
-        init = initial_state.select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
+        init = _with_record_fields(initial_state).select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
         return grouped.transformWithState(proc, out, output_mode, "None", initialState=init)
     return grouped.transformWithState(proc, out, output_mode, "None")
 
