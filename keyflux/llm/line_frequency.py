@@ -5,8 +5,8 @@ document itself. ``judge`` counts, per host, the distinct documents behind each
 line, takes lines above the limit out, and rejects documents that keep too little, beside
 simple rules on length and repetition. ``clean`` applies the verdict and the removal.
 
-Copies don't make a line frequent: documents whose lines share the lowest hash, as exact and
-most near copies do, count as one. A limit is a share of the host's documents, with a floor,
+Copies don't make a line frequent: documents whose other lines share the lowest hash, as exact
+and most near copies do, count as one. A limit is a share of the host's documents, with a floor,
 so it means the same at any corpus size.
 """
 
@@ -83,9 +83,12 @@ def measure(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataF
 def frequent_lines(measured: DataFrame, max_share: float, min_docs: int) -> DataFrame:
     """(host, hash) of lines in more than ``max_share`` of the host's distinct documents and more than ``min_docs``."""
     hashes = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
-    docs = measured.select("host", hashes.alias("hashes")).withColumn("document", F.array_min("hashes"))
+    docs = measured.select("host", hashes.alias("hashes")).withColumn("low", F.array_min("hashes"))
+    docs = docs.withColumn("next", F.array_min(F.filter("hashes", lambda h: h != F.col("low"))))
     sizes = docs.groupBy("host").agg(F.count("*").alias("docs"))
-    counts = (docs.select("host", "document", F.explode("hashes").alias("hash")).distinct()
+    # A line's documents are told apart by the lowest hash among their other lines.
+    document = F.when(F.col("hash") == F.col("low"), F.col("next")).otherwise(F.col("low")).alias("document")
+    counts = (docs.select("host", "low", "next", F.explode("hashes").alias("hash")).select("host", document, "hash").distinct()
               .groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > min_docs))
     return (counts.alias("c").join(sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host")))
             .filter(F.col("n") > max_share * F.col("docs")).select("c.host", "c.hash"))
