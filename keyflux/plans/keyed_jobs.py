@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keyflux.operators import keyed
 from keyflux.operators.state import HELD_COLUMNS, keyed_diff_from_snapshot, snapshot_upsert
+from keyflux.sources.tables import read_table
 from keyflux.plans.common import DEC_SQL, RECORDS_SQL, WRAP_DIFF_SQL, records, utc, write_and_read
 from keyflux.session import new_run_dir
 from keyflux.functions.timeutil import utc_date, utc_instant
@@ -19,6 +20,11 @@ def keyed_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.keyed_diff(records(spark, base_dir))
 
 
+def keyed_diff_hot_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed difference on a log in which one key holds a third of the rows."""
+    return keyed.keyed_diff(read_table(spark, base_dir, "record_log_hot"))
+
+
 def keyed_diff_event_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-key consecutive difference with records ordered by event time."""
     return keyed.keyed_diff(records(spark, base_dir), order=keyed.event_order(),
@@ -127,6 +133,8 @@ FROM p WHERE p_seq IS NOT NULL
 
 KEYED_DIFF_SQL = _PAIRS_SQL.format(order="arrived_at, seq") + _DIFF_SELECT_SQL
 
+KEYED_DIFF_HOT_KEY_SQL = KEYED_DIFF_SQL.replace("record_log", "record_log_hot")
+
 KEYED_DIFF_EVENT_ORDER_SQL = _PAIRS_SQL.format(order="instant_ms, seq") + _DIFF_SELECT_SQL
 
 WITH_PREVIOUS_SQL = _PAIRS_SQL.format(order="arrived_at, seq") + """

@@ -82,6 +82,7 @@ SCHEMA_REGISTRY = T.StructType([
 
 SCHEMAS = {
     "record_log": RECORD_LOG,
+    "record_log_hot": RECORD_LOG,
     "key_state": KEY_STATE,
     "blob_store": BLOB_STORE,
     "versioned_rows": VERSIONED_ROWS,
