@@ -8,12 +8,14 @@ ordered ones go through :mod:`keyflux.operators.ordered` so a hot key is split.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from keyflux.functions.text import DECIMAL, DECIMAL_DIFF, int_diff, parse_decimal_text
-from keyflux.operators.ordered import order_value, pair_with_previous, running_max_before
+from keyflux.operators.ordered import pair_with_previous, running_max_before
 from keyflux.functions.timeutil import utc_date
 
 KEY = "rec_key"
@@ -29,20 +31,30 @@ def arrival_order() -> list[Column]:
     return [F.col("arrived_at"), F.col("seq")]
 
 
-def arrival_bucket() -> Column:
-    return order_value(F.col("arrived_at"), T.TimestampType())
-
-
 def event_order() -> list[Column]:
     return [F.col("instant_ms"), F.col("seq")]
 
 
 def with_previous_record(records: DataFrame, carry: list[str], order: list[Column] | None = None,
-                         bucket: Column | None = None, key: str = KEY,
-                         rows_per_task: int | None = None) -> DataFrame:
+                         key: str = KEY, rows_per_task: int | None = None) -> DataFrame:
     """Each distinct record with ``_prev``, the struct of ``carry`` fields of its key's previous record."""
-    return pair_with_previous(records, [key], order or arrival_order(), carry, RECORD_ID,
-                              bucket if bucket is not None else arrival_bucket(), rows_per_task)
+    return pair_with_previous(records, [key], order or arrival_order(), carry, RECORD_ID, rows_per_task)
+
+
+def keyed_changes(df: DataFrame, key: str, order: list[str], keep: list[str],
+                  changes: Mapping[str, tuple[str, Callable[[Column, Column], Column]]],
+                  rows_per_task: int | None = None) -> DataFrame:
+    """The keyed difference on a table of any shape: one row for each record after its key's first.
+
+    ``order`` names the columns that order a key's records, nulls first; rows equal in all of them
+    are copies and count once. ``changes`` maps an output column to a field and a function of the
+    record's value and the previous record's; the columns in ``keep`` come out as stored.
+    """
+    fields = list(dict.fromkeys(field for field, _ in changes.values()))
+    rows = df.select(*dict.fromkeys([key, *order, *keep, *fields]), F.struct(*order).alias("_record"))
+    pairs = pair_with_previous(rows, [key], [F.col(c) for c in order], fields, "_record", rows_per_task)
+    return pairs.where(F.col("_prev").isNotNull()).select(
+        *keep, *[change(F.col(field), F.col(f"_prev.{field}")).alias(name) for name, (field, change) in changes.items()])
 
 
 def diff_from_pairs(pairs: DataFrame, keep_prev_seq: bool = False, overflow: str = "wrap",
@@ -71,16 +83,15 @@ def diff_from_pairs(pairs: DataFrame, keep_prev_seq: bool = False, overflow: str
     return out.select(*cols)
 
 
-def keyed_diff(records: DataFrame, order: list[Column] | None = None, bucket: Column | None = None,
-               keep_prev_seq: bool = False, rows_per_task: int | None = None, overflow: str = "wrap",
-               decimal_type: T.DecimalType = DECIMAL) -> DataFrame:
+def keyed_diff(records: DataFrame, order: list[Column] | None = None, keep_prev_seq: bool = False,
+               rows_per_task: int | None = None, overflow: str = "wrap", decimal_type: T.DecimalType = DECIMAL) -> DataFrame:
     """Each record after its key's first, with int and decimal fields replaced by their change.
 
     int_diff wraps to 32 bits (or widens to a long with ``overflow="widen"``) and reads
     a null int as 0; dec_diff is null when either decimal text is null or invalid. The
     other fields are the record's own.
     """
-    pairs = with_previous_record(records, ["seq", "int_value", "decimal_text"], order, bucket,
+    pairs = with_previous_record(records, ["seq", "int_value", "decimal_text"], order,
                                  rows_per_task=rows_per_task)
     return diff_from_pairs(pairs, keep_prev_seq, overflow, decimal_type)
 
@@ -171,8 +182,7 @@ def diff_quantiles_approx(records: DataFrame, accuracy: int = 10_000,
 def late_rows_per_key(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Per key: records, how many arrived after a record with a later event time, and the worst lag."""
     r = running_max_before(records.select("rec_key", "seq", "arrived_at", "instant_ms"), [KEY],
-                           arrival_order(), "instant_ms", RECORD_ID, arrival_bucket(),
-                           rows_per_task)
+                           arrival_order(), "instant_ms", RECORD_ID, rows_per_task)
     late = F.col("instant_ms") < F.col("_max_before")
     return (r.groupBy(KEY)
             .agg(F.count(F.lit(1)).alias("records"),
@@ -184,8 +194,7 @@ def order_violations(records: DataFrame, partition_col: str = "source_part",
                      rows_per_task: int | None = None) -> DataFrame:
     """Records whose event time is below an earlier record's within the same source partition."""
     r = running_max_before(records.select(partition_col, "seq", "arrived_at", "instant_ms"),
-                           [partition_col], arrival_order(), "instant_ms", RECORD_ID,
-                           arrival_bucket(), rows_per_task)
+                           [partition_col], arrival_order(), "instant_ms", RECORD_ID, rows_per_task)
     return (r.where(F.col("instant_ms") < F.col("_max_before"))
             .select("seq", partition_col, "instant_ms", F.col("_max_before").alias("max_before"),
                     (F.col("_max_before") - F.col("instant_ms")).alias("lag_ms")))
@@ -199,7 +208,7 @@ def millis_to_timestamp(c) -> Column:
 def event_time(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Millisecond event time with an ascending, zero-delay watermark over the whole arrival order."""
     r = running_max_before(records.select("seq", "arrived_at", "instant_ms"), [], arrival_order(),
-                           "instant_ms", RECORD_ID, arrival_bucket(), rows_per_task)
+                           "instant_ms", RECORD_ID, rows_per_task)
     wm = F.greatest(F.col("instant_ms"), F.coalesce(F.col("_max_before"), F.col("instant_ms")))
     return r.select("seq", millis_to_timestamp("instant_ms").alias("event_time"),
                     millis_to_timestamp(wm).alias("watermark"),

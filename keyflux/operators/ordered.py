@@ -3,16 +3,16 @@
 A window ``PARTITION BY key ORDER BY ...`` sends every row of a key to one task. When
 one key holds a large share of the input (a third of all rows is a realistic worst
 case), that task holds a third of the data. The operators here split such *hot*
-groups into consecutive ranges of their ordering value ("buckets") and carry what a
-bucket needs from the buckets before it:
+groups into consecutive ranges of about equal row counts and carry what a range needs
+from the ranges before it:
 
-- for a predecessor (``lag``), the last record of the previous non-empty bucket;
-- for a running maximum, the maximum of all earlier buckets.
+- for a predecessor (``lag``), the last record of the previous range;
+- for a running maximum, the maximum of all earlier ranges.
 
-Each carried value is one row per (group, bucket), built with a partial (map-side)
-aggregate, and is placed in front of its bucket with a union, so the big side is
-shuffled once, on (group, bucket), and never joined. Only the list of hot groups is
-joined to the rows, and it is broadcast only when its row count has been checked.
+Each carried value is one row per (group, range), built with a partial (map-side)
+aggregate, and is placed in front of its range with a union, so the big side is
+shuffled once, on (group, range). Only the list of hot groups is joined to the rows;
+it has one entry per ``rowsPerTask`` rows of the input.
 """
 
 from __future__ import annotations
@@ -21,90 +21,63 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from keyflux.session import conf_int
 
 ROWS_PER_TASK_CONF = "keyflux.ordered.rowsPerTask"
-MAX_BROADCAST_GROUPS_CONF = "keyflux.ordered.maxBroadcastGroups"
 DEFAULT_ROWS_PER_TASK = 2_000_000
-DEFAULT_MAX_BROADCAST_GROUPS = 100_000
+SAMPLES_PER_RANGE = 100
 
 _ALL = "_kf_all"
-_BV = "_kf_bv"
+_AT = "_kf_at"
+_BOUNDS = "_kf_bounds"
 _BUCKET = "_kf_bucket"
 _HOT = "_kf_hot"
 _CARRIER = "_kf_carrier"
 _SELF = "_kf_self"
 
 
-def order_value(c: Column, dtype: T.DataType) -> Column:
-    """A numeric value that rises with ``c``: microseconds for timestamps, the value for numbers."""
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(c.cast(T.TimestampType()))
-    return c.cast(T.LongType())
+def range_bounds(df: DataFrame, group_cols: list[str], order_cols: list[Column], rows_per_task: int) -> DataFrame:
+    """Per group of more than about ``rows_per_task`` rows: the sorted positions at which to cut it.
 
-
-def _settings(df: DataFrame, rows_per_task: int | None, max_groups: int | None) -> tuple[int, int]:
-    spark = df.sparkSession
-    rpt = rows_per_task or conf_int(spark, ROWS_PER_TASK_CONF, DEFAULT_ROWS_PER_TASK)
-    mg = max_groups or conf_int(spark, MAX_BROADCAST_GROUPS_CONF, DEFAULT_MAX_BROADCAST_GROUPS)
-    return rpt, mg
+    A position is the struct of all ``order_cols``, so rows that tie in the first column are cut
+    by the next. The cuts come from a sample of about 100 positions per range, taken by hash:
+    a recomputed task finds the same cuts.
+    """
+    step = max(1, rows_per_task // SAMPLES_PER_RANGE)
+    sample = df.select(*group_cols, F.struct(*order_cols).alias(_AT)).where(F.pmod(F.xxhash64(_AT), F.lit(step)) == 0)
+    place = F.row_number().over(Window.partitionBy(*group_cols).orderBy(_AT))
+    return (sample.withColumn("_place", place).where(F.col("_place") % (rows_per_task // step) == 0)
+            .groupBy(*group_cols).agg(F.sort_array(F.collect_list(_AT)).alias(_BOUNDS)))
 
 
-def split_hot_groups(df: DataFrame, group_cols: list[str], bucket_value: Column,
-                     rows_per_task: int | None = None,
-                     max_broadcast_groups: int | None = None,
-                     max_group_rows: int | None = None) -> tuple[DataFrame, bool]:
-    """Add ``_kf_bucket`` (0 for ordinary groups) and ``_kf_hot``.
+def split_hot_groups(df: DataFrame, group_cols: list[str], order_cols: list[Column],
+                     rows_per_task: int | None = None, max_group_rows: int | None = None) -> tuple[DataFrame, bool]:
+    """Add ``_kf_bucket``, a row's range within its group (0 in ordinary groups), and ``_kf_hot``.
 
-    A group with more than ``rows_per_task`` rows is hot: its rows are cut into
-    ``ceil(rows / rows_per_task)`` equal-width ranges of ``bucket_value``. Rows whose
-    ``bucket_value`` is null go to bucket 0 (callers use this for rows ordered before
-    all others). ``max_group_rows``, a bound on any group's rows known to the caller,
-    skips the counting pass when no group can be hot. Returns the frame and whether
-    any group is hot.
+    ``max_group_rows``, a bound on any group's rows known to the caller, skips the look for
+    hot groups when there can be none. Returns the frame and whether any group is hot.
     """
-    rpt, max_groups = _settings(df, rows_per_task, max_broadcast_groups)
-    if max_group_rows is not None and max_group_rows <= rpt:
-        return df.withColumn(_BUCKET, F.lit(0).cast(T.LongType())).withColumn(_HOT, F.lit(False)), False
-    d = df.withColumn(_BV, bucket_value)
-    stats = (d.groupBy(*group_cols)
-             .agg(F.count(_BV).alias("_n"), F.min(_BV).alias("_lo"), F.max(_BV).alias("_hi"))
-             .where(F.col("_n") > rpt)
-             .withColumn("_nb", F.ceil(F.col("_n") / F.lit(rpt)).cast(T.LongType())))
-    # The list of hot groups is bounded by rows / rows_per_task; read at most
-    # max_groups + 1 of them to the driver, so the size check is also the only pass.
-    hot_rows = stats.limit(max_groups + 1).collect()
-    if not hot_rows:
-        out = d.withColumn(_BUCKET, F.lit(0).cast(T.LongType())).withColumn(_HOT, F.lit(False))
-        return out.drop(_BV), False
-
-    if len(hot_rows) <= max_groups:
-        hot_schema = T.StructType(
-            [T.StructField(f"_h{i}", d.schema[g].dataType) for i, g in enumerate(group_cols)]
-            + [T.StructField(n, T.LongType()) for n in ("_lo", "_hi", "_nb")])
-        hot = d.sparkSession.createDataFrame(
-            [tuple(r[g] for g in group_cols) + (r["_lo"], r["_hi"], r["_nb"]) for r in hot_rows], hot_schema)
-        cond = reduce(lambda a, b: a & b,
-                      [d[g].eqNullSafe(F.col(f"_h{i}")) for i, g in enumerate(group_cols)])
-        j = d.join(F.broadcast(hot), cond, "left")
-        span = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast(T.DoubleType())
-        raw = F.floor((F.col(_BV) - F.col("_lo")).cast(T.DoubleType()) / span * F.col("_nb"))
-        bucket = F.when(F.col("_nb").isNull() | F.col(_BV).isNull(), F.lit(0)).otherwise(
-            F.least(F.col("_nb") - 1, F.greatest(F.lit(0), raw)))
-        out = (j.withColumn(_BUCKET, bucket.cast(T.LongType()))
-               .withColumn(_HOT, F.col("_nb").isNotNull())
-               .drop(*[f"_h{i}" for i in range(len(group_cols))], "_lo", "_hi", "_nb", _BV))
-        return out, True
-
-    # Too many hot groups to broadcast their list: cut every group into ranges of one
-    # common width, narrow enough for the hottest group.
-    width = stats.agg(F.min((F.col("_hi") - F.col("_lo") + 1) / F.col("_nb")).alias("w")).first()["w"]
-    width = max(int(width), 1)
-    bucket = F.coalesce(F.floor(F.col(_BV) / F.lit(width)), F.lit(0)).cast(T.LongType())
-    out = d.withColumn(_BUCKET, bucket).withColumn(_HOT, F.lit(True)).drop(_BV)
-    return out, True
+    rpt = rows_per_task or conf_int(df.sparkSession, ROWS_PER_TASK_CONF, DEFAULT_ROWS_PER_TASK)
+    cuts = None
+    if max_group_rows is None or max_group_rows > rpt:
+        found = range_bounds(df, group_cols, order_cols, rpt)
+        cuts = found.toArrow()
+    if not cuts:
+        return df.withColumn(_BUCKET, F.lit(0)).withColumn(_HOT, F.lit(False)), False
+    names = [f"_h{i}" for i in range(len(group_cols))]
+    # A local table of known size: Spark broadcasts it if it is small and shuffles it otherwise.
+    hot = df.sparkSession.createDataFrame(cuts, found.schema).toDF(*names, _BOUNDS)
+    same_group = reduce(lambda a, b: a & b, [df[g].eqNullSafe(hot[n]) for g, n in zip(group_cols, names)])
+    # Binary search for the number of cuts at or before the row.
+    longest = max(len(c) for c in cuts.column(_BOUNDS))
+    halves = F.array(*[F.lit(1 << k) for k in reversed(range(longest.bit_length()))])
+    bucket = F.aggregate(halves, F.lit(0), lambda n, half: F.when(
+        F.get(_BOUNDS, n + half - 1) <= F.struct(*order_cols), n + half).otherwise(n))
+    out = (df.join(hot, same_group, "left")
+           .withColumn(_HOT, F.col(_BOUNDS).isNotNull())
+           .withColumn(_BUCKET, F.when(F.col(_HOT), bucket).otherwise(0)))
+    return out.drop(*names, _BOUNDS), True
 
 
 def _group_cols(df: DataFrame, key_cols: list[str]) -> tuple[DataFrame, list[str]]:
@@ -114,21 +87,20 @@ def _group_cols(df: DataFrame, key_cols: list[str]) -> tuple[DataFrame, list[str
 
 
 def pair_with_previous(df: DataFrame, key_cols: list[str], order_cols: list[Column],
-                       carry_cols: list[str], record_id: str, bucket_value: Column,
+                       carry_cols: list[str], record_id: str,
                        rows_per_task: int | None = None, max_group_rows: int | None = None) -> DataFrame:
     """Each distinct record with ``_prev``: a struct of ``carry_cols`` of its group's previous record.
 
     ``order_cols`` must order a group's records uniquely up to exact copies; rows that
     share ``record_id`` are copies of one record and come out once. ``_prev`` is null
-    for a group's first record. ``bucket_value`` must rise with ``order_cols``; a null
-    value marks rows that sort before all others.
+    for a group's first record.
 
     Each carried column is read with its own ``lag``, so the shuffle moves every
     column once.
     """
     carry = list(dict.fromkeys([record_id, *carry_cols]))
     d, keys = _group_cols(df, key_cols)
-    d, has_hot = split_hot_groups(d, keys, bucket_value, rows_per_task, max_group_rows=max_group_rows)
+    d, has_hot = split_hot_groups(d, keys, order_cols, rows_per_task, max_group_rows=max_group_rows)
     rows = d.withColumn(_CARRIER, F.lit(False))
     if has_hot:
         last = (rows.where(F.col(_HOT))
@@ -150,7 +122,7 @@ def pair_with_previous(df: DataFrame, key_cols: list[str], order_cols: list[Colu
 
 
 def running_max_before(df: DataFrame, key_cols: list[str], order_cols: list[Column],
-                       value: str | Column, record_id: str, bucket_value: Column,
+                       value: str | Column, record_id: str,
                        rows_per_task: int | None = None) -> DataFrame:
     """Each distinct record with ``_max_before``: the largest ``value`` of earlier records of its group.
 
@@ -159,7 +131,7 @@ def running_max_before(df: DataFrame, key_cols: list[str], order_cols: list[Colu
     the shuffle moves no extra copy of it.
     """
     d, keys = _group_cols(df, key_cols)
-    d, has_hot = split_hot_groups(d, keys, bucket_value, rows_per_task)
+    d, has_hot = split_hot_groups(d, keys, order_cols, rows_per_task)
     if isinstance(value, str):
         vcol, extra = value, []
         rows = d

@@ -91,14 +91,11 @@ def blob_latest_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blob_level_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per owner and state name, the change in decoded level between consecutive entries."""
-    from keyflux.operators.ordered import order_value, pair_with_previous
-    from pyspark.sql import types as T
-
     d = _decoded_blobs(spark, base_dir).where(F.col("status") == "ok")
     level = F.coalesce(F.col("level_int"), parse_int_text("level_text"))
     d = d.select("blob_id", "owner_key", "state_name", "stored_at", level.alias("level"))
     pairs = pair_with_previous(d, ["owner_key", "state_name"], [F.col("stored_at"), F.col("blob_id")],
-                               ["level"], "blob_id", order_value(F.col("stored_at"), T.TimestampType()))
+                               ["level"], "blob_id")
     diff = F.when(F.col("level").isNotNull() & F.col("_prev.level").isNotNull(),
                   int_diff(F.col("level"), F.col("_prev.level")))
     return pairs.where(F.col("_prev").isNotNull()).select("blob_id", "owner_key", "state_name",

@@ -12,6 +12,7 @@ from keyflux.operators.state import HELD_COLUMNS, keyed_diff_from_snapshot, snap
 from keyflux.sources.tables import read_table
 from keyflux.plans.common import DEC_SQL, RECORDS_SQL, WRAP_DIFF_SQL, records, utc, write_and_read
 from keyflux.session import new_run_dir
+from keyflux.functions.text import int_diff
 from keyflux.functions.timeutil import utc_date, utc_instant
 
 
@@ -27,8 +28,33 @@ def keyed_diff_hot_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def keyed_diff_event_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-key consecutive difference with records ordered by event time."""
-    return keyed.keyed_diff(records(spark, base_dir), order=keyed.event_order(),
-                            bucket=F.col("instant_ms"))
+    return keyed.keyed_diff(records(spark, base_dir), order=keyed.event_order())
+
+
+EVENT_ORDER = ["ts", "event_id", "event_type", "value", "props"]
+
+
+def user_event_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each event's counter and value differ from those of the user's previous event."""
+    # Anything but a 32-bit integer under "k" reads as null, and the difference takes null for 0.
+    k = F.from_json("props", "k int", {"allowSingleQuotes": "false"})["k"]
+    return keyed.keyed_changes(
+        read_table(spark, base_dir, "events").withColumn("k", k), "user_id", EVENT_ORDER, ["event_id", "user_id", "ts"],
+        {"k_diff": ("k", int_diff), "value_diff": ("value", lambda now, before: now - before)})
+
+
+USER_EVENT_DIFF_SQL = f"""
+WITH rows AS (SELECT DISTINCT event_id, user_id, ts, event_type, value, props FROM events),
+counted AS (
+    SELECT *, CASE WHEN TRY(json_type(props, '$.k')) IN ('UBIGINT', 'BIGINT')
+                   THEN TRY_CAST(TRY(json_extract_string(props, '$.k')) AS INTEGER) END AS k FROM rows),
+pairs AS (
+    SELECT *, lag(k) OVER w AS prev_k, lag(value) OVER w AS prev_value, row_number() OVER w AS place FROM counted
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id, event_type NULLS FIRST, value NULLS FIRST,
+                 props NULLS FIRST))
+SELECT event_id, user_id, ts, {WRAP_DIFF_SQL.format(a="k", b="prev_k")} AS k_diff, value - prev_value AS value_diff
+FROM pairs WHERE place > 1
+"""
 
 
 def with_previous(spark: SparkSession, base_dir: str) -> DataFrame:

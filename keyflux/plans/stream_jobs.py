@@ -79,7 +79,7 @@ def _run_keyed_diff(spark: SparkSession, chunks: list[DataFrame], formats: list[
 
     def run(stream: DataFrame, i: int) -> None:
         out = keyed.keyed_diff_stream(keyed.with_event_time(stream), formats[i])
-        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "keyed_diff"))
+        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "keyed_diff", partition_by=["behind"]))
 
     replay_in_steps(spark, chunks, RECORD_LOG, run, f"{run_dir}/source")
     return sink, ck
@@ -88,7 +88,7 @@ def _run_keyed_diff(spark: SparkSession, chunks: list[DataFrame], formats: list[
 def _diff_sink(spark: SparkSession, sink: str) -> DataFrame:
     schema = keyed.diff_from_stream_pairs(
         spark.createDataFrame([], keyed.PAIR_OUTPUT)).schema
-    return spark.read.schema(schema).parquet(sink).select(*DIFF_COLUMNS)
+    return spark.read.schema(schema).parquet(sink).where(~F.col("behind")).select(*DIFF_COLUMNS)
 
 
 def keyed_diff_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -181,7 +181,7 @@ def state_migrate_resume(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def run(stream: DataFrame, i: int) -> None:
         out = keyed.keyed_diff_stream(keyed.with_event_time(stream), fmt, initial_state=seed)
-        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "keyed_diff"))
+        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "keyed_diff", partition_by=["behind"]))
 
     replay_in_steps(spark, [after], RECORD_LOG, run, f"{new}/source")
     return _diff_sink(spark, sink)
@@ -195,13 +195,14 @@ def with_previous_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def run(stream: DataFrame, i: int) -> None:
         out = keyed.with_previous_stream(stream)
-        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "with_previous"))
+        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "with_previous", partition_by=["behind"]))
 
     log = records(spark, base_dir)
     replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")
     cols = ["seq", "rec_key", "instant_ms", "int_value", "decimal_text", "prev_seq", "prev_instant_ms",
             "prev_int_value", "prev_decimal_text"]
-    return spark.read.parquet(sink).select(*cols)
+    schema = T.StructType([keyed.PAIR_OUTPUT[c] for c in (*cols, "behind")])
+    return spark.read.schema(schema).parquet(sink).where(~F.col("behind")).select(*cols)
 
 
 LATEST_COLUMNS = [f.name for f in keyed.LATEST_OUTPUT.fields]
@@ -231,14 +232,14 @@ def order_violations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_stateful_settings(spark)
     run_dir = new_run_dir(spark, "order_violations_stream")
     sink, ck = f"{run_dir}/violations", f"{run_dir}/checkpoint"
+    write = jobs.order_violations_writer(sink, f"{run_dir}/maxima")
 
     def run(stream: DataFrame, i: int) -> None:
-        out = jobs.order_violations_stream(stream)
-        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "order_violations"))
+        jobs.run_once(spark, lambda: jobs.start_batches(stream, write, ck, "order_violations"))
 
     log = records(spark, base_dir)
     replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")
-    return spark.read.schema(jobs.VIOLATION_OUTPUT).parquet(sink)
+    return jobs.read_batch_folders(spark, sink, jobs.VIOLATION_OUTPUT).drop("batch_id")
 
 
 INGEST_COLUMNS = ["seq", "arrived_at", "arrival_date", "source_part", "rec_key", "int_value", "dec",

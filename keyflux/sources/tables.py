@@ -80,6 +80,12 @@ SCHEMA_REGISTRY = T.StructType([
     T.StructField("is_target", T.BooleanType()),
 ])
 
+EVENTS = T.StructType([
+    T.StructField("event_id", T.LongType()), T.StructField("ts", T.TimestampNTZType()),
+    T.StructField("user_id", T.LongType()), T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()), T.StructField("props", T.StringType()),
+])
+
 SCHEMAS = {
     "record_log": RECORD_LOG,
     "record_log_hot": RECORD_LOG,
@@ -87,6 +93,7 @@ SCHEMAS = {
     "blob_store": BLOB_STORE,
     "versioned_rows": VERSIONED_ROWS,
     "schema_registry": SCHEMA_REGISTRY,
+    "events": EVENTS,
 }
 
 

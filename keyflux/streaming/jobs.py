@@ -12,15 +12,16 @@ from __future__ import annotations
 from typing import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from keyflux.functions import avro
 from keyflux.functions.storage import from_storage_columns
 from keyflux.functions.text import decimal_text_is_valid
+from keyflux.operators.keyed import order_violations
 from keyflux.session import conf_int, ensure_stateful_settings, ship_package
 from keyflux.streaming.keyed import STATE_NAME
 from keyflux.streaming.state_format import StateFormat
@@ -210,44 +211,24 @@ VIOLATION_OUTPUT = T.StructType([
     T.StructField("lag_ms", T.LongType()),
 ])
 
-MAX_STATE = T.StructType([T.StructField("max_instant", T.LongType()), T.StructField("at_us", T.LongType()),
-                          T.StructField("seq", T.LongType())])
-
-
-class RunningMaxProcessor(StatefulProcessor):
-    """Per source partition: the largest event time so far; emits records below it."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("max_event_time", MAX_STATE)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        cur = self.state.get()
-        mx, pos = (cur[0], (cur[1], cur[2])) if cur is not None else (None, None)
-        changed = False
-        for r in sorted(rows, key=lambda x: (x["arrived_at_us"], x["seq"])):
-            here = (r["arrived_at_us"], r["seq"])
-            if pos is not None and here <= pos:
-                continue
-            v = r["instant_ms"]
-            if mx is not None and v < mx:
-                yield Row(seq=r["seq"], source_part=r["source_part"], instant_ms=v, max_before=mx,
-                          lag_ms=mx - v)
-            mx = v if mx is None else max(mx, v)
-            pos = here
-            changed = True
-        if changed:
-            self.state.update((mx, pos[0], pos[1]))
-
-    def close(self) -> None:
-        pass
-
-
-def order_violations_stream(records: DataFrame, partition_col: str = "source_part") -> DataFrame:
-    """Out-of-order records per source partition, found with a checkpointed running maximum."""
-    ship_package(records.sparkSession)
-    return (records.select(partition_col, "seq", F.unix_micros("arrived_at").alias("arrived_at_us"), "instant_ms")
-            .groupBy(partition_col)
-            .transformWithState(RunningMaxProcessor(), VIOLATION_OUTPUT, "Append", "None"))
+
+def order_violations_writer(violations: str, maxima: str, partition_col: str = "source_part") -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that writes each batch's out-of-order records per source partition.
+
+    Every batch also writes the largest event time of each partition so far, one row per partition,
+    and the next batch puts those rows before its own. A record counts as read after all earlier
+    batches, whatever its arrival time; a copy in a later batch is judged anew.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(partition_col, "seq", "arrived_at", "instant_ms")
+        if batch_id > 0:
+            before = batch.sparkSession.read.schema(rows.select(partition_col, "instant_ms").schema)
+            rows = rows.unionByName(before.parquet(f"{maxima}/batch_id={batch_id - 1}"), allowMissingColumns=True)
+        order_violations(rows, partition_col).write.mode("overwrite").parquet(f"{violations}/batch_id={batch_id}")
+        (rows.groupBy(partition_col).agg(F.max("instant_ms").alias("instant_ms"))
+         .write.mode("overwrite").parquet(f"{maxima}/batch_id={batch_id}"))
+
+    return write
 
 
 # ---------------------------------------------------------------------------

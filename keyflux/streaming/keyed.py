@@ -2,9 +2,11 @@
 
 All three keep the same state per key: the key's last record, as a versioned entry
 (:mod:`keyflux.streaming.state_format`) in a value state named ``calc_state``. Within
-a micro-batch a key's rows are sorted by arrival ``(arrived_at, seq)``; a row at or
-before the held record's position is a replay and emits nothing, so the result does
-not depend on how arrival-ordered input is cut into batches. Late event times are
+a micro-batch a key's rows are sorted by arrival ``(arrived_at, seq)``; the result
+does not depend on how arrival-ordered input is cut into batches. A row that comes behind
+the held record's position, in a later batch than its successors, is late or a replay of an
+older record: it has no predecessor to be compared with, and comes out marked ``behind``, so
+that a job can store it apart and recompute those keys. Late event times are
 processed like any other row (the processor runs with ``timeMode="None"``).
 
 Subtraction happens in Catalyst after the processor, with the same expressions as the
@@ -63,6 +65,7 @@ PAIR_OUTPUT = T.StructType([
     T.StructField("list_items", LIST_ITEMS), T.StructField("map_entries", MAP_ENTRIES),
     T.StructField("prev_seq", T.LongType()), T.StructField("prev_instant_ms", T.LongType()),
     T.StructField("prev_int_value", T.IntegerType()), T.StructField("prev_decimal_text", T.StringType()),
+    T.StructField("behind", T.BooleanType()),
 ])
 
 LATEST_OUTPUT = T.StructType([
@@ -76,17 +79,15 @@ LATEST_OUTPUT = T.StructType([
 
 
 class LastRecordProcessor(StatefulProcessor):
-    """Keeps each key's last record; emits record/predecessor pairs or the updated record.
+    """Keeps each key's last record; emits each new record that has a predecessor, beside it.
 
-    ``emit="pairs"``: one row per new record that has a predecessor (the held record
-    or an earlier row of the batch). ``emit="latest"``: one row per key touched by the
-    batch, its new last record.
+    The predecessor is the held record or an earlier row of the batch. Records behind the held
+    one are emitted alone, with ``behind`` set. Copies of a record that meet in a batch, or of
+    the held record, count once.
     """
 
-    def __init__(self, state_format: StateFormat | None = None, emit: str = "pairs",
-                 state_name: str = STATE_NAME):
+    def __init__(self, state_format: StateFormat | None = None, state_name: str = STATE_NAME):
         self.state_format = state_format or default_state_format()
-        self.emit = emit
         self.state_name = state_name
 
     def init(self, handle: StatefulProcessorHandle) -> None:
@@ -94,35 +95,35 @@ class LastRecordProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         fmt = self.state_format
-        pairs = self.emit == "pairs"
         stored = self.state.get()
         held = fmt.decode(stored[0]) if stored is not None else None
         # The predecessor as (seq, instant_ms, int_value, decimal_text); the whole held
         # record is only rebuilt for the key's last row of the batch.
+        held_pos, prev = None, None
         if held is not None:
-            pos = (held["arrived_at_us"], held["seq"])
+            held_pos = (held["arrived_at_us"], held["seq"])
             prev = (held["seq"], held["instant_ms"], text_to_int(held.get("int_value")), held.get("decimal_text"))
-        else:
-            pos, prev = None, None
-        last_row = None
+        last_pos, last_row = None, None
         keyed_rows = sorted(((r["arrived_at_us"], r["seq"], r) for r in rows), key=lambda x: (x[0], x[1]))
         for at_us, seq, r in keyed_rows:
-            if pos is not None and (at_us, seq) <= pos:
+            pos = (at_us, seq)
+            if pos == last_pos or pos == held_pos:
                 continue
-            if pairs and prev is not None:
+            last_pos = pos
+            behind = held_pos is not None and pos < held_pos
+            if behind or prev is not None:
+                before = (None,) * 4 if behind else prev
                 yield Row(seq=seq, rec_key=r["rec_key"], arrived_at=r["arrived_at"],
                           instant_ms=r["instant_ms"], int_value=r["int_value"],
                           decimal_text=r["decimal_text"], nested=r["nested"], option_text=r["option_text"],
                           list_items=r["list_items"], map_entries=r["map_entries"],
-                          prev_seq=prev[0], prev_instant_ms=prev[1], prev_int_value=prev[2],
-                          prev_decimal_text=prev[3])
-            prev = (seq, r["instant_ms"], r["int_value"], r["decimal_text"])
-            pos = (at_us, seq)
-            last_row = r
+                          prev_seq=before[0], prev_instant_ms=before[1], prev_int_value=before[2],
+                          prev_decimal_text=before[3], behind=behind)
+            if not behind:
+                prev = (seq, r["instant_ms"], r["int_value"], r["decimal_text"])
+                last_row = r
         if last_row is not None:
             self.state.update((fmt.encode(_held_from_row(last_row)),))
-            if self.emit == "latest":
-                yield Row(**{c: last_row[c] for c in LATEST_OUTPUT.fieldNames()})
 
     def handleInitialState(self, key, initialState, timerValues) -> None:
         """Seed a key's entry from a migrated state table (one row per key)."""
@@ -148,7 +149,7 @@ def with_event_time(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
 
 
 def keyed_pairs_stream(records: DataFrame, state_format: StateFormat | None = None,
-                       emit: str = "pairs", initial_state: DataFrame | None = None,
+                       initial_state: DataFrame | None = None,
                        output_mode: str = "Append") -> DataFrame:
     """Apply :class:`LastRecordProcessor` to a streaming record frame keyed by ``rec_key``.
 
@@ -156,36 +157,39 @@ def keyed_pairs_stream(records: DataFrame, state_format: StateFormat | None = No
     checkpoint, for a migration Spark cannot make in place.
     """
     ship_package(records.sparkSession)
-    out = LATEST_OUTPUT if emit == "latest" else PAIR_OUTPUT
-    proc = LastRecordProcessor(state_format, emit)
+    proc = LastRecordProcessor(state_format)
     grouped = records.select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
     if initial_state is not None:
         init = _with_record_fields(initial_state).select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
-        return grouped.transformWithState(proc, out, output_mode, "None", initialState=init)
-    return grouped.transformWithState(proc, out, output_mode, "None")
+        return grouped.transformWithState(proc, PAIR_OUTPUT, output_mode, "None", initialState=init)
+    return grouped.transformWithState(proc, PAIR_OUTPUT, output_mode, "None")
 
 
 def diff_from_stream_pairs(pairs: DataFrame) -> DataFrame:
-    """Difference rows from record/predecessor pairs, with the batch job's arithmetic."""
+    """Difference rows from record/predecessor pairs, with the batch job's arithmetic; null for rows ``behind``."""
     return pairs.select(
         "seq", "rec_key", "arrived_at", "instant_ms",
-        int_diff(F.col("int_value"), F.col("prev_int_value")).alias("int_diff"),
+        F.when(~F.col("behind"), int_diff(F.col("int_value"), F.col("prev_int_value"))).alias("int_diff"),
         (parse_decimal_text("decimal_text") - parse_decimal_text("prev_decimal_text")).cast(DECIMAL_DIFF)
         .alias("dec_diff"),
-        "nested", "option_text", "list_items", "map_entries")
+        "nested", "option_text", "list_items", "map_entries", "behind")
 
 
 def keyed_diff_stream(records: DataFrame, state_format: StateFormat | None = None,
                       initial_state: DataFrame | None = None) -> DataFrame:
-    """The streaming keyed difference: each record's change since its key's previous record."""
-    return diff_from_stream_pairs(keyed_pairs_stream(records, state_format, "pairs", initial_state))
+    """The streaming keyed difference: each record's change since its key's previous record.
+
+    Rows with ``behind`` set came too late to be compared. Partition the sink by that column
+    to keep them apart from the differences.
+    """
+    return diff_from_stream_pairs(keyed_pairs_stream(records, state_format, initial_state))
 
 
 def with_previous_stream(records: DataFrame, state_format: StateFormat | None = None) -> DataFrame:
-    """Each arriving record that has a predecessor, beside that predecessor."""
-    return keyed_pairs_stream(records, state_format, "pairs").select(
+    """Each arriving record that has a predecessor, beside that predecessor; ``behind`` as in the difference."""
+    return keyed_pairs_stream(records, state_format).select(
         "seq", "rec_key", "instant_ms", "int_value", "decimal_text", "prev_seq", "prev_instant_ms",
-        "prev_int_value", "prev_decimal_text")
+        "prev_int_value", "prev_decimal_text", "behind")
 
 
 def latest_by_key_stream(records: DataFrame) -> DataFrame:

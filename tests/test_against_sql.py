@@ -12,6 +12,7 @@ BATCH = [
     ("keyed_jobs", "keyed_diff", "KEYED_DIFF_SQL"),
     ("keyed_jobs", "keyed_diff_event_order", "KEYED_DIFF_EVENT_ORDER_SQL"),
     ("keyed_jobs", "keyed_diff_hot_key", "KEYED_DIFF_HOT_KEY_SQL"),
+    ("keyed_jobs", "user_event_diff", "USER_EVENT_DIFF_SQL"),
     ("keyed_jobs", "with_previous", "WITH_PREVIOUS_SQL"),
     ("keyed_jobs", "changed_fields", "CHANGED_FIELDS_SQL"),
     ("keyed_jobs", "latest_by_key", "LATEST_BY_KEY_SQL"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keyed_rows import T0, WORKED, WORKED_DIFFS, frame_of, record
 from keyflux.operators import keyed
+from keyflux.operators.ordered import split_hot_groups
 from keyflux.operators.state import keyed_diff_from_snapshot, snapshot_upsert, HELD_COLUMNS
 from keyflux.plans.common import records
 from keyflux.session import new_run_dir
@@ -118,6 +119,43 @@ def test_stream_equals_batch_for_any_arrival_split(spark, cuts):
         {r["rec_key"]: r["seq"] for r in keyed.latest_by_key(df).collect()}
 
 
+def test_stream_keeps_records_that_come_late_apart(spark):
+    rows = [record(i, "a", i, i * i, f"{i}") for i in range(1, 9)]
+    run = new_run_dir(spark, "test-stream-late")
+    # Records 3 and 4 come after 5 and 6; record 6 comes twice.
+    chunks = [frame_of(spark, [rows[i - 1] for i in batch]) for batch in ([1, 2, 5, 6], [3, 4, 6, 7, 8])]
+
+    def go(stream, i):
+        jobs.await_done(jobs.start_stream(skeyed.keyed_diff_stream(stream), f"{run}/sink", f"{run}/ck", "late",
+                                          partition_by=["behind"]))
+
+    replay_in_steps(spark, chunks, RECORD_LOG, go, f"{run}/source")
+    got = {(r["seq"], r["int_diff"], r["behind"]) for r in spark.read.parquet(f"{run}/sink").collect()}
+    assert got == {(2, 3, "false"), (5, 21, "false"), (6, 11, "false"), (7, 13, "false"), (8, 15, "false"),
+                   (3, None, "true"), (4, None, "true")}
+
+
+def test_order_violations_carry_the_maximum_from_batch_to_batch(spark):
+    instants = {1: 10, 2: 30, 3: 20, 4: 25, 5: 31, 6: 5}
+    rows = [record(seq, "a", seq, 0, "0", instant_s=s) for seq, s in instants.items()] + [record(7, "a", 0, 0, "0", part=1)]
+    run = new_run_dir(spark, "test-violations")
+    found = f"{run}/found"
+    write = jobs.order_violations_writer(found, f"{run}/maxima")
+    for batch_id, batch in ((0, rows[:3]), (1, rows[3:5]), (1, rows[3:5]), (2, rows[5:])):  # batch 1 runs again after a failure
+        write(frame_of(spark, batch), batch_id)
+    got = {(r["seq"], r["lag_ms"]) for r in jobs.read_batch_folders(spark, found, jobs.VIOLATION_OUTPUT).collect()}
+    assert got == {(3, 10_000), (4, 5_000), (6, 26_000)}
+
+
+@pytest.mark.parametrize("seconds", [lambda i: i, lambda i: 7, lambda i: 0 if i else 10 ** 6])
+def test_hot_key_is_cut_into_ranges_of_like_size(spark, seconds):
+    rows = frame_of(spark, [record(i, "hot" if i % 4 else f"k{i}", seconds(i), i, "0") for i in range(8000)])
+    split, hot = split_hot_groups(rows, ["rec_key"], keyed.arrival_order(), rows_per_task=500)
+    sizes = [r["count"] for r in split.where("rec_key = 'hot'").groupBy("_kf_bucket").count().collect()]
+    assert hot and sum(sizes) == 6000 and max(sizes) <= 1000
+    assert split.where("rec_key != 'hot'").agg(F.max("_kf_bucket")).first()[0] == 0
+
+
 def test_plan_has_one_exchange_without_hot_keys(spark, sf0001):
     plan = keyed.keyed_diff(records(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
