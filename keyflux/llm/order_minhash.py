@@ -5,11 +5,14 @@ shingles in text order; the n-th occurrence of a shingle is hashed apart from th
 texts agree in a sketch entry if they share shingles in the same order, which follows edit
 similarity more closely than a plain MinHash does.
 
-Exact copies are one text from the start. Texts that agree in an entry form a bucket, in which
-each is compared with a few only: the most central ones, whose entries many others share, as
-those of an original among its edited copies are. A bucket's comparisons thus grow with its
-members, not with their square. A pair counts if its shingles' Jaccard similarity, and the
-share of words that align in order, reach the threshold.
+Exact copies are one text from the start. Texts that agree in an entry form a bucket. Small
+buckets are compared in full. In larger ones each text first meets the most central texts, whose
+entries many others share, as those of an original among its edited copies are; this joins most
+of a group of near copies. Texts of large buckets that are still in different classes are then
+compared by the shingles that few of them hold, which tell documents of one template apart.
+Without such a shingle in common, two texts can only be similar if one is almost all template;
+those pairs are compared too. A pair counts if its shingles' Jaccard similarity, and the share
+of words that align in order, reach the threshold.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keyflux.llm.arrow_words import text_slices, word_codes
@@ -30,6 +33,8 @@ from keyflux.plans.common import write_and_read
 from keyflux.session import ship_package
 
 SHINGLE, SAMPLED, ENTRIES, SLOTS = 5, 3, 16, 8
+FEW = 16  # texts that are compared in full when they share an entry or a shingle
+BUCKET = ["entry", "value"]
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -137,28 +142,84 @@ def _verify(threshold: float) -> Callable:
             n, hashes = shingles(counts, words)
             return [(w, np.unique(s)) for w, s in zip(np.split(words, np.cumsum(counts)[:-1]), np.split(hashes, np.cumsum(n)[:-1]))]
 
-        for batch in text_slices(batches, "text_a", 2 << 20):
-            for piece in text_slices([batch], "text_b", 2 << 20):
+        for batch in text_slices(batches, "words_a", 2 << 20):
+            for piece in text_slices([batch], "words_b", 2 << 20):
                 near = [similar(a, b, threshold) for a, b in zip(parts(piece.column(2)), parts(piece.column(3)))]
                 yield pa.RecordBatch.from_arrays([*piece.columns[:2], pa.array(near)], ["a", "b", "near"])
 
     return verify
 
 
-def _pairs(entries: DataFrame) -> DataFrame:
-    """Texts to compare, as (a, b): each text of a bucket with the bucket's most central texts, one of each slot.
+def _shingle_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in text_slices(batches, "words"):
+        counts, hashes = shingles(*text_words(piece.column(2)))
+        sets = [np.unique(x) for x in np.split(hashes, np.cumsum(counts)[:-1])]
+        offsets = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([*piece.columns[:2], pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))],
+                                         ["text", "class", "shingles"])
 
-    Similar texts meet in about half of their entries, so a pair that meets only once is left out.
-    """
-    bucket = ["entry", "value"]
-    sizes = entries.groupBy(*bucket).agg(F.count("*").alias("size")).filter("size > 1")
-    shared = write_and_read(entries.join(sizes, bucket), "shared_entries")
+
+def _both(rows: DataFrame, facts: DataFrame) -> DataFrame:
+    """Add the facts on texts to pairs (a, b), with the endings _a and _b."""
+    for side in ("a", "b"):
+        rows = rows.join(facts.select(F.col("text").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in facts.columns if c != "text")), side)
+    return rows
+
+
+def _meeting(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The distinct pairs that agree in more than one entry; similar texts agree in about half of them."""
+    same = F.filter(F.zip_with("sketch_a", "sketch_b", lambda x, y: x == y), lambda x: x)
+    return _both(pairs.distinct(), texts.select("text", "sketch")).filter(F.size(same) > 1).select("a", "b")
+
+
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs (a, b) of small buckets, and of each text in a larger one with its most central texts, one of each slot."""
+    small, large = shared.filter(F.col("size") <= FEW), shared.filter(F.col("size") > FEW)
+    full = small.select(*BUCKET, F.col("text").alias("a")).join(small.select(*BUCKET, F.col("text").alias("b")), BUCKET).filter("a < b")
     central = shared.groupBy("text").agg(F.sum("size").alias("central"))
-    leaders = (shared.join(central, "text").groupBy(*bucket, F.pmod(F.xxhash64("text"), F.lit(SLOTS)))
-               .agg(F.max(F.struct("central", "text"))["text"].alias("leader")).select(*bucket, "leader"))
-    return (shared.join(leaders, bucket).filter("leader != text")
-            .groupBy(F.least("leader", "text").alias("a"), F.greatest("leader", "text").alias("b"))
-            .agg(F.count("*").alias("met")).filter("met > 1").select("a", "b"))
+    leaders = (large.join(central, "text").groupBy(*BUCKET, F.pmod(F.xxhash64("text"), F.lit(SLOTS)))
+               .agg(F.max(F.struct("central", "text"))["text"].alias("leader")).select(*BUCKET, "leader"))
+    led = large.join(leaders, BUCKET).filter("leader != text").select(F.least("leader", "text").alias("a"), F.greatest("leader", "text").alias("b"))
+    return full.select("a", "b").unionByName(led)
+
+
+def _unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """Entries of the large buckets that hold several classes, with the text's class and the bucket's most frequent one."""
+    large = (shared.filter(F.col("size") > FEW).join(roots.withColumnRenamed("node", "text"), "text", "left")
+             .select(*BUCKET, "text", F.coalesce("root", "text").alias("class")))
+    main = (large.groupBy(*BUCKET, "class").agg(F.count("*").alias("n")).groupBy(*BUCKET)
+            .agg(F.max(F.struct("n", "class"))["class"].alias("main"), F.count("*").alias("classes")).filter("classes > 1"))
+    return large.join(main.drop("classes"), BUCKET)
+
+
+def _later_pairs(unsettled: DataFrame, sets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of different classes in large buckets that can reach the threshold."""
+    held = sets.select("text", "class", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter(F.col("holders") <= FEW)
+    rare = write_and_read(held.join(holders, "shingle"), "rare_shingles")
+    facts = (sets.select("text", F.size("shingles").alias("n")).join(rare.groupBy("text").agg(F.count("*").alias("rare")), "text", "left")
+             .select("text", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("common")))
+    facts = write_and_read(facts, "shingle_counts")
+
+    def reach(same: Column) -> Column:  # the most that two texts can have in common must do
+        return same >= threshold * (F.col("n_a") + F.col("n_b") - same)
+
+    rare = rare.filter("holders > 1")
+    a, b = (rare.select("shingle", F.col("text").alias(x), F.col("class").alias(f"class_{x}")) for x in ("a", "b"))
+    by_rare = a.join(b, "shingle").filter("a < b and class_a != class_b").groupBy("a", "b").agg(F.count("*").alias("same"))
+    by_rare = _both(by_rare, facts).filter(reach(F.least("common_a", "common_b") + F.col("same"))).select("a", "b")
+
+    # Without a rare shingle in common, one of two similar texts has at least this share of common ones.
+    members = unsettled.join(facts, "text").filter(F.col("common") >= threshold * F.col("n"))
+    plain = members.filter(F.col("common") * (1 + threshold) >= 2 * threshold * F.col("n") - 1e-6)
+
+    def across(x: DataFrame, y: DataFrame) -> DataFrame:
+        x, y = (d.select(*BUCKET, *(F.col(c).alias(f"{c}_{side}") for c in ("text", "class", "n", "common"))) for d, side in ((x, "a"), (y, "b")))
+        pairs = x.join(y, BUCKET).filter("class_a != class_b").filter(reach(F.least("common_a", "common_b")))
+        return pairs.select(F.least("text_a", "text_b").alias("a"), F.greatest("text_a", "text_b").alias("b"))
+
+    by_common = across(plain.filter("class != main"), members).unionByName(across(plain.filter("class = main"), members.filter("class != main")))
+    return by_rare.unionByName(_meeting(by_common, texts)).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -176,15 +237,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = write_and_read(rows.groupBy("digest").agg(F.first("sketch").alias("sketch"))
                            .withColumn("text", F.monotonically_increasing_id()), "distinct_texts")
     entries = texts.select("text", F.posexplode("sketch").alias("entry", "value"))
-
-    pairs = write_and_read(_pairs(texts.select("text", F.posexplode("sketch").alias("entry", "value"))), "candidate_pairs")
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct().join(texts.select("text", "digest"), "text")
-    words = write_and_read(keyed.select("digest", F.col("text").alias("words")).join(needed, "digest")
-                           .groupBy("text").agg(F.first("words").alias("words")), "candidate_texts")
-    both = (pairs.join(words.select(F.col("text").alias("a"), F.col("words").alias("text_a")), "a")
-            .join(words.select(F.col("text").alias("b"), F.col("words").alias("text_b")), "b"))
-    checked = both.select("a", "b", "text_a", "text_b").mapInArrow(_verify(threshold), "a long, b long, near boolean")
-    roots = connected(checked.filter("near"))
+    sizes = entries.groupBy(*BUCKET).agg(F.count("*").alias("size")).filter("size > 1")
+    shared = write_and_read(entries.join(sizes, BUCKET), "shared_entries")
+
+    def with_words(some: DataFrame) -> DataFrame:
+        some = some.join(texts.select("text", "digest"), "text")
+        return write_and_read(keyed.select("digest", F.col("text").alias("words")).join(some, "digest")
+                              .groupBy(*(c for c in some.columns if c != "digest")).agg(F.first("words").alias("words")), "candidate_texts")
+
+    def near(pairs: DataFrame, words: DataFrame) -> DataFrame:
+        return (_both(pairs, words.select("text", "words")).select("a", "b", "words_a", "words_b")
+                .mapInArrow(_verify(threshold), "a long, b long, near boolean").filter("near").select("a", "b"))
+
+    pairs = write_and_read(_meeting(_first_pairs(shared), texts), "candidate_pairs")
+    links = near(pairs, with_words(pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()))
+    roots = write_and_read(connected(links), "first_classes")
+    unsettled = write_and_read(_unsettled(shared, roots), "unsettled_entries")
+    if not unsettled.isEmpty():
+        words = with_words(unsettled.select("text", "class").distinct())
+        sets = write_and_read(words.mapInArrow(_shingle_sets, "text long, class long, shingles array<long>"), "shingle_sets")
+        pairs = write_and_read(_later_pairs(unsettled, sets, texts, threshold), "candidate_pairs")
+        roots = connected(near(pairs, words).unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
     roots = texts.select("digest", "text").join(roots.withColumnRenamed("node", "text"), "text", "left").select(
         "digest", F.coalesce("root", "text").alias("root"))
     members = write_and_read(rows.select(*KEY, "digest").join(roots, "digest").select(*KEY, "root"), "class_members")
