@@ -1,9 +1,10 @@
 """Remove passages that repeat across documents, by runs of consecutive sentences.
 
-From every sentence on, the shortest run of at least two sentences and ``min_words`` words is
-hashed. Runs that occur in more than one place keep their first occurrence, by document id and
-place; sentences that any other occurrence covers are removed. Single repeated sentences, such
-as licence lines, are too short to form a run and stay.
+The shortest runs of at least two sentences and ``min_words`` words are hashed, both from every
+sentence on and up to every sentence, so that together they cover a repeated passage to its
+last sentence. A sentence of ``LONG`` words is a run of its own; shorter single sentences, such
+as licence lines, stay. Runs that occur in more than one place keep their first occurrence, by
+document id and place; sentences that any other occurrence covers are removed.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from keyflux.plans.common import write_and_read
 from keyflux.session import ship_package
 
 SENTENCE = re.compile(r"[^.!?\n]*[0-9A-Za-z\x80-\U0010FFFF][^.!?\n]*[.!?\n]*")
+LONG = 50
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -40,7 +42,14 @@ def _runs(min_words: int) -> Callable:
             first = np.arange(len(plain))
             last = np.maximum(np.searchsorted(words, words[:-1] + min_words), first + 2) - 1  # the run's last sentence
             fits = last < np.searchsorted(owner, owner, side="right")
-            first, last = first[fits], last[fits]
+            end = np.arange(len(plain))
+            start = np.minimum(np.searchsorted(words, words[1:] - min_words, side="right"), end) - 1  # of the run up to ``end``
+            new = start >= np.searchsorted(owner, owner)
+            new[new] = last[start[new]] != end[new]
+            alone = np.flatnonzero(np.diff(words) >= LONG)
+            first, last = np.concatenate((first[fits], start[new], alone)), np.concatenate((last[fits], end[new], alone))
+            order = np.lexsort((last, first))
+            first, last = first[order], last[order]
             run = hashes[first].copy()
             step = 1
             while len(at := np.flatnonzero(first + step <= last)):  # as many steps as the longest run has sentences
