@@ -1,8 +1,8 @@
 """Secrets in texts, told apart by who else holds them.
 
 Patterns find credentials and candidates for more. Over the whole corpus every found value is
-counted by distinct owners and repositories: a value that many owners hold is a documentation
-example, one that a single owner holds and that looks random may be live. Values are compared
+counted by distinct owners and repositories: a value that many owners or many repositories hold
+is a documentation example, another that a single owner holds and that looks random may be live. Values are compared
 by SHA-256 and never leave the step that finds them.
 """
 
@@ -77,11 +77,12 @@ def ownership(found: DataFrame) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "doc_id",
-                 owner_col: str = "source", example_owners: int = 3) -> DataFrame:
+                 owner_col: str = "source", example_owners: int = 3, example_repos: int = 20) -> DataFrame:
     """One row per document: counts per kind, a digest of the base spans, all spans, and what ownership says.
 
     Spans are ``kind:start:end`` in code points, end exclusive. ``n_live``: spans whose value looks random and
-    belongs to one owner; ``n_example``: spans whose value has ``example_owners`` owners or more. Candidates of
+    belongs to one owner, unless it is an example; ``n_example``: spans whose value has ``example_owners`` owners or
+    ``example_repos`` repositories or more; ``n_repos``: the most repositories that one of the spans' values has. Candidates of
     the proposing patterns join the spans only when live. Null texts count as empty; null owners are one owner.
     """
     ship_package(docs.sparkSession)
@@ -92,19 +93,20 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                            "spans array<struct<kind:int,start:long,end:long,random:boolean,value:string>>")
     rows = write_and_read(rows.withColumn("row", F.monotonically_increasing_id()), "secrets")
     found = rows.select("row", "repo", "owner", F.explode("spans").alias("span")).select("row", "repo", "owner", "span.*")
-    live = F.col("random") & (F.col("owners") == 1)
+    example = (F.col("owners") >= example_owners) | (F.col("repos") >= example_repos)
+    live = F.col("random") & (F.col("owners") == 1) & ~example
     found = (found.join(ownership(found), "value", "left").withColumn("live", live)
              .filter(live | (F.col("kind") < BASE)).groupBy("row").agg(
                  F.sort_array(F.collect_list(F.struct("start", "kind", "end"))).alias("all"),
                  *(F.count_if(F.col("kind") == i).alias(f"n_{k}") for i, k in enumerate(KINDS[:BASE])),
-                 F.count_if("live").alias("n_live"), F.count_if(F.col("owners") >= example_owners).alias("n_example")))
+                 F.count_if("live").alias("n_live"), F.count_if(example).alias("n_example"), F.max("repos").alias("n_repos")))
 
     def joined(spans: Column) -> Column:
         text = F.transform(spans, lambda s: F.concat_ws(
             ":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"]))
         return F.coalesce(F.array_join(text, ","), F.lit(""))
 
-    counts = [*(f"n_{k}" for k in KINDS[:BASE]), "n_live", "n_example"]
+    counts = [*(f"n_{k}" for k in KINDS[:BASE]), "n_live", "n_example", "n_repos"]
     return rows.select("row", "id").join(found, "row", "left").select(
         F.col("id").alias(id_col), *(F.coalesce(c, F.lit(0)).alias(c) for c in counts[:BASE]),
         F.sha2(joined(F.filter("all", lambda s: s["kind"] < BASE)), 256).alias("base_sha256"), joined(F.col("all")).alias("spans"),
