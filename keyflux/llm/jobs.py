@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyflux.llm import line_frequency, mixing, order_minhash, personal_data, secret_scan, sentence_spans, suffix_tree, token_shards, url_digests, winnowing
+from keyflux.llm import block_neighbours, line_frequency, mixing, order_minhash, personal_data, secret_scan, sentence_spans, suffix_tree, term_tree, token_shards, url_digests, winnowing
 from keyflux.session import new_run_dir
 
 # Which pages a crawl keeps: hosts with all their subdomains, by the start of the path.
@@ -75,3 +75,13 @@ def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log probability of every document under a suffix tree learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return suffix_tree.score_texts(_table(spark, base_dir, "documents"), held_out)
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by their terms."""
+    return term_tree.search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    return block_neighbours.search(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
