@@ -248,13 +248,14 @@ def repair(messages: DataFrame, conversations: DataFrame | None = None) -> tuple
     order = ["conv_id", F.asc_nulls_first("turn"), "role", "head", "same"]
     id_type = messages.schema["conv_id"].dataType.simpleString()
 
-    flags = rows.select("conv_id", "turn", F.left("role", F.lit(1)).alias("initial"), "role", "head", "same", "last").repartition("conv_id")
-    nth = F.row_number().over(Window.partitionBy("conv_id", "same").orderBy("turn"))
-    fault = F.when(F.col("last") == "", 1).when(nth > 1, 2).when(~F.col("last").isin(".", "!", "?"), 3).otherwise(0)
-    flags = flags.withColumns({"fault": fault, "nth": nth})
+    flags = rows.select("conv_id", "turn", F.left("role", F.lit(1)).alias("initial"), "role", "head", "same", "last")
     if conversations is not None:
-        flags = flags.unionByName(conversations.select("conv_id").distinct(), allowMissingColumns=True).repartition("conv_id")
-    flags = flags.sortWithinPartitions(*order, "nth").select("conv_id", "turn", "initial", "fault")
+        flags = flags.unionByName(conversations.select("conv_id"), allowMissingColumns=True)
+    nth = F.row_number().over(Window.partitionBy("conv_id", "same").orderBy("turn"))
+    fault = (F.when(F.col("last").isNull(), F.lit(None)).when(F.col("last") == "", 1).when(nth > 1, 2)
+             .when(~F.col("last").isin(".", "!", "?"), 3).otherwise(0))
+    # One exchange: it also serves the window.
+    flags = flags.repartition("conv_id").withColumns({"fault": fault, "nth": nth}).sortWithinPartitions(*order, "nth").select("conv_id", "turn", "initial", "fault")
     report = write_and_read(flags.mapInArrow(_reports, f"conv_id {id_type}, {REPORT}"), "conversation_reports")
 
     edits = report.select("conv_id", "audit", *(F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in ("role", "text", "turn", "head", "same")))
