@@ -32,3 +32,9 @@ def utc_instant(text: str | dt.date | dt.datetime) -> Column:
         when = dt.datetime.fromisoformat(str(text)).replace(tzinfo=dt.timezone.utc)
     micros = int((when - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))
     return F.timestamp_micros(F.lit(micros))
+
+
+def ntz_micros(c) -> Column:
+    """Microseconds since 1970 of a timestamp without time zone, taken as UTC."""
+    since = (F.col(c) if isinstance(c, str) else c) - F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return (since.cast("interval second").cast(T.DecimalType(24, 6)) * 1_000_000).cast(T.LongType())

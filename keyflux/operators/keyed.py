@@ -20,6 +20,7 @@ from keyflux.functions.timeutil import utc_date
 
 KEY = "rec_key"
 RECORD_ID = "seq"
+CONTENT = ["int_value", "decimal_text", "nested", "option_text", "list_items", "map_entries"]
 STORED_FIELDS = ["int_value", "decimal_text", "instant_ms", "nested", "option_text",
                  "list_items", "map_entries"]
 
@@ -100,6 +101,10 @@ def with_previous(records: DataFrame, rows_per_task: int | None = None) -> DataF
     """Each distinct record beside its key's previous record, stored values unchanged."""
     pairs = with_previous_record(records, ["seq", "instant_ms", "int_value", "decimal_text"],
                                  rows_per_task=rows_per_task)
+    return previous_columns(pairs)
+
+
+def previous_columns(pairs: DataFrame) -> DataFrame:
     return pairs.select(
         "seq", "rec_key", "instant_ms", "int_value", "decimal_text",
         F.col("_prev.seq").alias("prev_seq"), F.col("_prev.instant_ms").alias("prev_instant_ms"),
@@ -118,9 +123,27 @@ def _same(field: str) -> Column:
 def changed_fields(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """For each record with a predecessor, the sorted names of stored fields that changed."""
     pairs = with_previous_record(records, ["seq", *STORED_FIELDS], rows_per_task=rows_per_task)
-    names = sorted(STORED_FIELDS)
-    changed = F.filter(F.array(*[F.when(~_same(n), F.lit(n)) for n in names]), lambda x: x.isNotNull())
-    return pairs.where(F.col("_prev").isNotNull()).select("seq", "rec_key", changed.alias("changed"))
+    return pairs.where(F.col("_prev").isNotNull()).select("seq", "rec_key", _changed(STORED_FIELDS).alias("changed"))
+
+
+def _changed(fields: list[str]) -> Column:
+    """The sorted names of the fields that differ from the previous record's."""
+    return F.filter(F.array(*[F.when(~_same(n), F.lit(n)) for n in sorted(fields)]), lambda x: x.isNotNull())
+
+
+def change_feed_rows(pairs: DataFrame) -> DataFrame:
+    """Inserts (a key's first record) and updates (other content than before), with the content before and after."""
+    first = F.col("_prev").isNull()
+    rows = pairs.select("seq", "rec_key", "arrived_at", F.when(first, "insert").otherwise("update").alias("op"),
+                        F.when(first, F.array().cast("array<string>")).otherwise(_changed(CONTENT)).alias("changed"),
+                        F.when(~first, F.struct(*(F.col(f"_prev.{c}").alias(c) for c in CONTENT))).alias("before"),
+                        F.struct(*CONTENT).alias("after"))
+    return rows.where((F.col("op") == "insert") | (F.size("changed") > 0))
+
+
+def change_feed(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """The inserts and updates of every key; a record with the content of its predecessor gives none."""
+    return change_feed_rows(with_previous_record(records, CONTENT, rows_per_task=rows_per_task))
 
 
 def latest_by_key(records: DataFrame, columns: list[str] | None = None,

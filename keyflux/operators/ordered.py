@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyflux.session import conf_int
+from keyflux.session import conf_int, deal_unions_anew
 
 ROWS_PER_TASK_CONF = "keyflux.ordered.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
@@ -65,6 +65,7 @@ def split_hot_groups(df: DataFrame, group_cols: list[str], order_cols: list[Colu
         cuts = found.toArrow()
     if not cuts:
         return df.withColumn(_BUCKET, F.lit(0)).withColumn(_HOT, F.lit(False)), False
+    deal_unions_anew(df.sparkSession)  # the callers add rows to the ranges
     names = [f"_h{i}" for i in range(len(group_cols))]
     # A local table of known size: Spark broadcasts it if it is small and shuffles it otherwise.
     hot = df.sparkSession.createDataFrame(cuts, found.schema).toDF(*names, _BOUNDS)

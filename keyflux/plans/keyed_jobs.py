@@ -37,7 +37,9 @@ EVENT_ORDER = ["ts", "event_id", "event_type", "value", "props"]
 def user_event_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each event's counter and value differ from those of the user's previous event."""
     # Anything but a 32-bit integer under "k" reads as null, and the difference takes null for 0.
-    k = F.from_json("props", "k int", {"allowSingleQuotes": "false"})["k"]
+    # In brackets, so that text after the object spoils it.
+    objects = F.from_json(F.concat(F.lit("["), "props", F.lit("]")), "array<struct<k: int>>", {"allowSingleQuotes": "false"})
+    k = F.when(F.size(objects) == 1, F.get(objects, 0)["k"])
     return keyed.keyed_changes(
         read_table(spark, base_dir, "events").withColumn("k", k), "user_id", EVENT_ORDER, ["event_id", "user_id", "ts"],
         {"k_diff": ("k", int_diff), "value_diff": ("value", lambda now, before: now - before)})
@@ -249,3 +251,21 @@ SELECT seq, rec_key, list_filter([
     CASE WHEN option_text IS DISTINCT FROM p_option_text THEN 'option_text' END], lambda x: x IS NOT NULL) AS changed
 FROM p WHERE p_seq IS NOT NULL
 """
+
+_CONTENT_SQL = "{" + ", ".join(f"'{c}': {c}" for c in keyed.CONTENT) + "}"
+
+CHANGE_FEED_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+c AS (SELECT seq, rec_key, arrived_at, {_CONTENT_SQL} AS after FROM r),
+p AS (SELECT *, lag(after) OVER w AS before, row_number() OVER w AS place
+      FROM c WINDOW w AS (PARTITION BY rec_key ORDER BY arrived_at, seq)),
+d AS (SELECT *, CASE WHEN place = 1 THEN [] ELSE list_filter([
+    CASE WHEN after.decimal_text IS DISTINCT FROM before.decimal_text THEN 'decimal_text' END,
+    CASE WHEN after.int_value IS DISTINCT FROM before.int_value THEN 'int_value' END,
+    CASE WHEN after.list_items IS DISTINCT FROM before.list_items THEN 'list_items' END,
+    CASE WHEN list_sort(after.map_entries) IS DISTINCT FROM list_sort(before.map_entries) THEN 'map_entries' END,
+    CASE WHEN after.nested IS DISTINCT FROM before.nested THEN 'nested' END,
+    CASE WHEN after.option_text IS DISTINCT FROM before.option_text THEN 'option_text' END], lambda x: x IS NOT NULL) END AS changed FROM p)
+SELECT seq, rec_key, {utc("arrived_at")} AS arrived_at, CASE WHEN place = 1 THEN 'insert' ELSE 'update' END AS op, changed, before, after
+FROM d WHERE place = 1 OR len(changed) > 0
+"""

@@ -18,18 +18,17 @@ from pyspark.sql import types as T
 from keyflux.functions.text import parse_int_text
 from keyflux.operators.blobs import decode_blobs
 from keyflux.operators.evolution import unify_versions
-from keyflux.operators.keyed import DIFF_COLUMNS
+from keyflux.operators.keyed import change_feed, keyed_diff, with_previous
 from keyflux.plans.blob_jobs import DECODED_COLUMNS
 from keyflux.plans.common import record_format, records
-from keyflux.plans.keyed_jobs import KEYED_DIFF_SQL, LATEST_BY_KEY_SQL, ORDER_VIOLATIONS_SQL, WITH_PREVIOUS_SQL
+from keyflux.plans.keyed_jobs import CHANGE_FEED_SQL, EVENT_ORDER, KEYED_DIFF_SQL, LATEST_BY_KEY_SQL, ORDER_VIOLATIONS_SQL, WITH_PREVIOUS_SQL
 from keyflux.plans.record_jobs import RECORD_LOG_INGEST_SQL
 from keyflux.plans.version_jobs import UNIFY_VERSIONS_SQL
 from keyflux.session import ensure_stateful_settings, new_run_dir
-from keyflux.sources.record_schemas import stream_state_schema
-from keyflux.sources.tables import BLOB_STORE, RECORD_LOG, VERSIONED_ROWS, read_records, read_table
+from keyflux.sources.tables import BLOB_STORE, EVENTS, RECORD_LOG, VERSIONED_ROWS, read_records, read_table
 from keyflux.streaming import jobs, keyed
-from keyflux.streaming.state_format import StateFormat, text_to_int
-from keyflux.functions.timeutil import utc_date, utc_instant
+from keyflux.streaming.last_records import LastRecords, StoredForm
+from keyflux.functions.timeutil import ntz_micros, utc_date, utc_instant
 
 # The restart point used by the recovery drills: rows that arrived before it are the
 # first run's input, the rest the second run's.
@@ -73,93 +72,85 @@ def replay_in_steps(spark: SparkSession, chunks: list[DataFrame], schema: T.Stru
         run(stream, i)
 
 
-def _run_keyed_diff(spark: SparkSession, chunks: list[DataFrame], formats: list[StateFormat],
-                    run_dir: str) -> tuple[str, str]:
-    sink, ck = f"{run_dir}/sink", f"{run_dir}/checkpoint"
+def _run_keyed(spark: SparkSession, chunks: list[DataFrame], name: str, writer: Callable[..., Callable[[DataFrame, int], None]],
+               states: list[LastRecords], run_dir: str, schema: T.StructType = RECORD_LOG) -> str:
+    """Run a keyed job over chunks on one checkpoint, each start with its own form of the state; returns the sink."""
+    sink = f"{run_dir}/sink"
 
     def run(stream: DataFrame, i: int) -> None:
-        out = keyed.keyed_diff_stream(keyed.with_event_time(stream), formats[i])
-        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "keyed_diff", partition_by=["behind"]))
+        jobs.run_once(spark, lambda: jobs.start_batches(stream, writer(states[i], sink), states[i].checkpoint, name))
+
+    replay_in_steps(spark, chunks, schema, run, f"{run_dir}/source")
+    return sink
+
+
+def _run_keyed_diff(spark: SparkSession, chunks: list[DataFrame], run_dir: str, *forms: list[StoredForm] | None) -> tuple[str, LastRecords]:
+    """The difference job, restarted with each list of state forms in turn; returns its sink and final state."""
+    forms = forms or (None,) * len(chunks)
+    states = [keyed.record_state(f"{run_dir}/checkpoint", f) for f in forms]
+    sink = _run_keyed(spark, chunks, "keyed_diff", keyed.keyed_diff_writer, states, run_dir)
+    return sink, states[-1]
 
-    replay_in_steps(spark, chunks, RECORD_LOG, run, f"{run_dir}/source")
-    return sink, ck
+
+def _sink(spark: SparkSession, sink: str, like: DataFrame) -> DataFrame:
+    """What a keyed job wrote; ``like`` has the same columns."""
+    return jobs.read_batch_folders(spark, sink, like.schema).select(*like.columns)
 
 
 def _diff_sink(spark: SparkSession, sink: str) -> DataFrame:
-    schema = keyed.diff_from_stream_pairs(
-        spark.createDataFrame([], keyed.PAIR_OUTPUT)).schema
-    return spark.read.schema(schema).parquet(sink).where(~F.col("behind")).select(*DIFF_COLUMNS)
+    return _sink(spark, sink, keyed_diff(spark.createDataFrame([], RECORD_LOG)))
 
 
 def keyed_diff_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main job as a stream: the log replayed in three arrival-ordered chunks."""
-    ensure_stateful_settings(spark)
     log = records(spark, base_dir)
-    chunks = arrival_chunks(log, even_cuts(log, 3))
-    fmt = keyed.default_state_format()
-    sink, _ = _run_keyed_diff(spark, chunks, [fmt] * len(chunks), new_run_dir(spark, "keyed_diff_stream"))
+    sink, _ = _run_keyed_diff(spark, arrival_chunks(log, even_cuts(log, 3)), new_run_dir(spark, "keyed_diff_stream"))
     return _diff_sink(spark, sink)
 
 
 def keyed_diff_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stop the streaming difference midway and restart on the same checkpoint."""
-    ensure_stateful_settings(spark)
-    chunks = arrival_chunks(records(spark, base_dir), [RESTART_CUT])
-    fmt = keyed.default_state_format()
-    sink, _ = _run_keyed_diff(spark, chunks, [fmt, fmt], new_run_dir(spark, "keyed_diff_resume"))
+    sink, _ = _run_keyed_diff(spark, arrival_chunks(records(spark, base_dir), [RESTART_CUT]), new_run_dir(spark, "keyed_diff_resume"))
     return _diff_sink(spark, sink)
 
 
 def checkpoint_state_read(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the streaming difference over the whole log, then read its state from the checkpoint."""
-    ensure_stateful_settings(spark)
     chunks = arrival_chunks(records(spark, base_dir), [RESTART_CUT])
-    fmt = keyed.default_state_format()
-    _, ck = _run_keyed_diff(spark, chunks, [fmt, fmt], new_run_dir(spark, "checkpoint_state_read"))
-    return jobs.read_held_records(spark, ck, fmt)
-
+    _, state = _run_keyed_diff(spark, chunks, new_run_dir(spark, "checkpoint_state_read"))
+    return state.read(spark).select(*LATEST_COLUMNS)
 
-# State record versions for the upgrade drills.
-def _int_as_text() -> StateFormat:
-    return StateFormat(stream_state_schema(int_type="string"))
 
-
-def _int_upgraded() -> StateFormat:
-    return StateFormat(stream_state_schema(), [stream_state_schema(int_type="string")],
-                       converters={"int_value": text_to_int})
+def _int_as_text() -> StoredForm:
+    """An older form of the state, which held the int field as text."""
+    return StoredForm(1, keyed.RECORD_FIELDS, store={"int_value": F.col("int_value").cast("string")},
+                      load={"int_value": parse_int_text("int_value")})
 
 
 def state_upgrade_retype(spark: SparkSession, base_dir: str) -> DataFrame:
     """Restart with the state's int field changed from text to int; old entries convert on read."""
-    ensure_stateful_settings(spark)
     chunks = arrival_chunks(records(spark, base_dir), [RESTART_CUT])
-    sink, _ = _run_keyed_diff(spark, chunks, [_int_as_text(), _int_upgraded()],
-                              new_run_dir(spark, "state_upgrade_retype"))
+    sink, _ = _run_keyed_diff(spark, chunks, new_run_dir(spark, "state_upgrade_retype"), [_int_as_text()],
+                              [_int_as_text(), StoredForm(2, keyed.RECORD_FIELDS)])
     return _diff_sink(spark, sink)
 
 
 def state_upgrade_add_field(spark: SparkSession, base_dir: str) -> DataFrame:
     """Restart with a state record that adds source_part (default -1); read the final state."""
-    ensure_stateful_settings(spark)
     chunks = arrival_chunks(records(spark, base_dir), [RESTART_CUT])
-    before = StateFormat(stream_state_schema(with_source_part=False))
-    after = StateFormat(stream_state_schema(source_part_default=-1),
-                        [stream_state_schema(with_source_part=False)])
-    _, ck = _run_keyed_diff(spark, chunks, [before, after], new_run_dir(spark, "state_upgrade_add_field"))
-    return jobs.read_held_records(spark, ck, after).select(
-        "rec_key", "seq", "source_part", "int_value", "decimal_text", "instant_ms")
+    before = StoredForm(1, [f for f in keyed.RECORD_FIELDS if f != "source_part"], load={"source_part": F.lit(-1)})
+    _, state = _run_keyed_diff(spark, chunks, new_run_dir(spark, "state_upgrade_add_field"), [before],
+                               [before, StoredForm(2, keyed.RECORD_FIELDS)])
+    return state.read(spark).select("rec_key", "seq", "source_part", "int_value", "decimal_text", "instant_ms")
 
 
 def state_upgrade_drop_field(spark: SparkSession, base_dir: str) -> DataFrame:
     """Restart with a state record without option_text; read the final state."""
-    ensure_stateful_settings(spark)
     chunks = arrival_chunks(records(spark, base_dir), [RESTART_CUT])
-    before = keyed.default_state_format()
-    after = StateFormat(stream_state_schema(with_option_text=False), [stream_state_schema()])
-    _, ck = _run_keyed_diff(spark, chunks, [before, after], new_run_dir(spark, "state_upgrade_drop_field"))
-    return jobs.read_held_records(spark, ck, after).select(
-        "rec_key", "seq", "arrived_at", "int_value", "decimal_text", "instant_ms", "nested", "list_items",
-        "map_entries")
+    before, after = StoredForm(1, keyed.RECORD_FIELDS), StoredForm(2, [f for f in keyed.RECORD_FIELDS if f != "option_text"])
+    _, state = _run_keyed_diff(spark, chunks, new_run_dir(spark, "state_upgrade_drop_field"), [before], [before, after])
+    return state.read(spark).select("rec_key", "seq", "arrived_at", "int_value", "decimal_text", "instant_ms", "nested", "list_items",
+                                    "map_entries")
 
 
 def state_migrate_resume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -168,44 +159,55 @@ def state_migrate_resume(spark: SparkSession, base_dir: str) -> DataFrame:
     The old checkpoint is only read, so it remains for rollback. The new query has its
     own source folder holding only rows after the cut, and its own sink.
     """
-    ensure_stateful_settings(spark)
     before, after = arrival_chunks(records(spark, base_dir), [RESTART_CUT])
-    old = new_run_dir(spark, "state_migrate_resume-old")
-    _, old_ck = _run_keyed_diff(spark, [before], [_int_as_text()], old)
-    migrated = jobs.migrated_state(spark, old_ck, _int_as_text(), {"int_value": parse_int_text("int_value")})
+    _, old = _run_keyed_diff(spark, [before], new_run_dir(spark, "state_migrate_resume-old"), [_int_as_text()])
     new = new_run_dir(spark, "state_migrate_resume-new")
-    migrated.write.mode("overwrite").parquet(f"{new}/migrated_state")
-    seed = spark.read.parquet(f"{new}/migrated_state")
-    fmt = keyed.default_state_format()
-    sink, ck = f"{new}/sink", f"{new}/checkpoint"
-
-    def run(stream: DataFrame, i: int) -> None:
-        out = keyed.keyed_diff_stream(keyed.with_event_time(stream), fmt, initial_state=seed)
-        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "keyed_diff", partition_by=["behind"]))
-
-    replay_in_steps(spark, [after], RECORD_LOG, run, f"{new}/source")
+    keyed.record_state(f"{new}/checkpoint").seed(old.read(spark))
+    sink, _ = _run_keyed_diff(spark, [after], new)
     return _diff_sink(spark, sink)
 
 
 def with_previous_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each arriving record beside its key's previous record, from a stream."""
-    ensure_stateful_settings(spark)
-    run_dir = new_run_dir(spark, "with_previous_stream")
-    sink, ck = f"{run_dir}/sink", f"{run_dir}/checkpoint"
+    run_dir, log = new_run_dir(spark, "with_previous_stream"), records(spark, base_dir)
+    chunks = arrival_chunks(log, even_cuts(log, 2))
+    sink = _run_keyed(spark, chunks, "with_previous", keyed.with_previous_writer,
+                      [keyed.record_state(f"{run_dir}/checkpoint")] * len(chunks), run_dir)
+    return _sink(spark, sink, with_previous(spark.createDataFrame([], RECORD_LOG)))
 
-    def run(stream: DataFrame, i: int) -> None:
-        out = keyed.with_previous_stream(stream)
-        jobs.run_once(spark, lambda: jobs.start_stream(out, sink, ck, "with_previous", partition_by=["behind"]))
 
-    log = records(spark, base_dir)
-    replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")
-    cols = ["seq", "rec_key", "instant_ms", "int_value", "decimal_text", "prev_seq", "prev_instant_ms",
-            "prev_int_value", "prev_decimal_text"]
-    schema = T.StructType([keyed.PAIR_OUTPUT[c] for c in (*cols, "behind")])
-    return spark.read.schema(schema).parquet(sink).where(~F.col("behind")).select(*cols)
+def change_feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inserts and updates of every key with the record before and after, published by a stream that restarts midway."""
+    run_dir = new_run_dir(spark, "change_feed_stream")
+    chunks = arrival_chunks(records(spark, base_dir), [RESTART_CUT])
+    sink = _run_keyed(spark, chunks, "change_feed", keyed.change_feed_writer, [keyed.record_state(f"{run_dir}/checkpoint")] * 2, run_dir)
+    return _sink(spark, sink, change_feed(spark.createDataFrame([], RECORD_LOG)))
+
 
+def user_step_rows(pairs: DataFrame) -> DataFrame:
+    """Each event with the type of the user's previous event and the time since."""
+    return pairs.select("event_id", "user_id", "ts", "event_type", F.col("_prev").isNotNull().alias("has_previous"),
+                        F.col("_prev.event_type").alias("previous_type"),
+                        (ntz_micros("ts") - ntz_micros("_prev.ts")).alias("gap_us"))
 
-LATEST_COLUMNS = [f.name for f in keyed.LATEST_OUTPUT.fields]
+
+def user_steps_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which step follows which, and after how long: events read as a stream, each beside the user's previous one."""
+    run_dir, events = new_run_dir(spark, "user_steps_stream"), read_table(spark, base_dir, "events")
+    state = LastRecords(f"{run_dir}/checkpoint", "user_id", EVENT_ORDER, [StoredForm(1, [])])
+    first, last = events.agg(F.min("ts"), F.max("ts")).first()
+    middle = first + (last - first) / 2 if first else None
+    early = F.col("ts").isNull() | (F.col("ts") < F.lit(middle).cast("timestamp_ntz")) if middle else F.lit(True)
+
+    def writer(state: LastRecords, sink: str) -> Callable[[DataFrame, int], None]:
+        return keyed.pairs_writer(state, ["ts", "event_type"], user_step_rows, sink)
+
+    sink = _run_keyed(spark, [events.where(early), events.where(~early)], "user_steps", writer, [state] * 2, run_dir, EVENTS)
+    previous = events.limit(0).withColumn("_prev", F.struct("ts", "event_type"))
+    return _sink(spark, sink, user_step_rows(previous))
+
+
+LATEST_COLUMNS = ["rec_key", "seq", "arrived_at", *keyed.RECORD_FIELDS]
 
 
 def latest_by_key_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -221,7 +223,7 @@ def latest_by_key_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
     log = records(spark, base_dir)
     replay_in_steps(spark, arrival_chunks(log, even_cuts(log, 2)), RECORD_LOG, run, f"{run_dir}/source")
-    u = jobs.read_batch_folders(spark, updates, keyed.LATEST_OUTPUT)
+    u = jobs.read_batch_folders(spark, updates, T.StructType([RECORD_LOG[c] for c in LATEST_COLUMNS]))
     cols = [c for c in LATEST_COLUMNS if c != "rec_key"]
     last = u.groupBy("rec_key").agg(F.max_by(F.struct(*cols), F.struct("batch_id", "arrived_at", "seq")).alias("_l"))
     return last.select("rec_key", *[F.col(f"_l.{c}").alias(c) for c in cols])
@@ -232,7 +234,7 @@ def order_violations_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     ensure_stateful_settings(spark)
     run_dir = new_run_dir(spark, "order_violations_stream")
     sink, ck = f"{run_dir}/violations", f"{run_dir}/checkpoint"
-    write = jobs.order_violations_writer(sink, f"{run_dir}/maxima")
+    write = jobs.order_violations_writer(sink, f"{run_dir}/memory")
 
     def run(stream: DataFrame, i: int) -> None:
         jobs.run_once(spark, lambda: jobs.start_batches(stream, write, ck, "order_violations"))
@@ -253,7 +255,7 @@ def record_log_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     table, quarantine = f"{run_dir}/table", f"{run_dir}/quarantine"
 
     def run(stream: DataFrame, i: int) -> None:
-        jobs.run_once(spark, lambda: jobs.start_batches(stream, jobs.ingest_writer(table, quarantine),
+        jobs.run_once(spark, lambda: jobs.start_batches(stream, jobs.ingest_writer(table, quarantine, f"{run_dir}/seen"),
                                                         f"{run_dir}/checkpoint", "ingest"))
 
     log = records(spark, base_dir)
@@ -328,6 +330,17 @@ _CUT_SQL = f"TIMESTAMPTZ '{RESTART_CUT}+00'"
 
 KEYED_DIFF_STREAM_SQL = KEYED_DIFF_SQL
 
+CHANGE_FEED_STREAM_SQL = CHANGE_FEED_SQL
+
+USER_STEPS_STREAM_SQL = """
+WITH rows AS (SELECT DISTINCT event_id, user_id, ts, event_type, value, props FROM events),
+pairs AS (
+    SELECT *, row_number() OVER w > 1 AS has_previous, lag(event_type) OVER w AS previous_type, lag(ts) OVER w AS previous_ts FROM rows
+    WINDOW w AS (PARTITION BY user_id ORDER BY ts NULLS FIRST, event_id, event_type NULLS FIRST, value NULLS FIRST,
+                 props NULLS FIRST))
+SELECT event_id, user_id, ts, event_type, has_previous, previous_type, epoch_us(ts) - epoch_us(previous_ts) AS gap_us FROM pairs
+"""
+
 LATEST_RECORD_PER_KEY_SQL = f"""
 SELECT rec_key, seq, arrived_at, source_part, int_value, decimal_text, instant_ms, nested, option_text,
        list_items, map_entries FROM ({LATEST_BY_KEY_SQL})

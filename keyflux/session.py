@@ -20,6 +20,10 @@ STATEFUL_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
 }
 
+# A union of two inputs with equal partitioning claims to have it too, but adaptive execution may merge the
+# partitions of each input differently. Keyed work on such a union would then miss rows of its keys.
+UNION_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and checkpoints.
@@ -55,6 +59,12 @@ def ensure_stateful_settings(spark: SparkSession) -> None:
             spark.conf.set(k, v)
         elif cur is None:
             spark.conf.set(k, v)
+    deal_unions_anew(spark)
+
+
+def deal_unions_anew(spark: SparkSession) -> None:
+    """Have keyed work on unions shuffle them, also where their inputs are already dealt by key."""
+    spark.conf.set(UNION_PARTITIONING, "false")
 
 
 def conf_int(spark: SparkSession, key: str, default: int) -> int:

@@ -1,4 +1,4 @@
-"""Running streaming jobs durably, reading their state, and the non-keyed stream jobs.
+"""Running streaming jobs durably, and the stream jobs that keep no record per key.
 
 Every job writes under a checkpoint with a stable query name, so a restart on the
 same checkpoint continues where the last run stopped. Sinks are Spark's parquet file
@@ -9,22 +9,17 @@ duplicates, its output.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from typing import Callable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming import StreamingQuery
 
-from keyflux.functions import avro
 from keyflux.functions.storage import from_storage_columns
 from keyflux.functions.text import decimal_text_is_valid
 from keyflux.operators.keyed import order_violations
 from keyflux.session import conf_int, ensure_stateful_settings, ship_package
-from keyflux.streaming.keyed import STATE_NAME
-from keyflux.streaming.state_format import StateFormat
 from keyflux.functions.timeutil import utc_date
 
 
@@ -128,77 +123,30 @@ def read_batch_folders(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 # ---------------------------------------------------------------------------
-# Reading saved state
+# Records seen before
 
 
-def read_state_entries(spark: SparkSession, checkpoint: str, state_name: str = STATE_NAME) -> DataFrame:
-    """Raw saved entries of a value state: (key struct, entry binary)."""
-    return (spark.read.format("statestore").option("stateVarName", state_name).load(checkpoint)
-            .select(F.col("key"), F.col("value.entry").alias("entry")))
+class SeenRecords:
+    """The ids of the records that a stream has brought, by the UTC date of their arrival.
 
+    Copies of a record share their arrival time, so a batch looks only at the dates that it brings. Each batch
+    adds its own part and replaces it if it runs again.
+    """
 
-def decode_state(entries: DataFrame, state_format: StateFormat, entry_col: str = "entry") -> DataFrame:
-    """Decode versioned state entries into the target version's storage columns.
+    def __init__(self, path: str):
+        self.path = path
 
-    Runs in Arrow batches on the executors; entries of older versions are upgraded
-    on read. Adds ``_state_ok`` (false for an entry that cannot be read).
-    """
-    ship_package(entries.sparkSession)
-    target = state_format.target
-    fields = [(f["name"], avro.spark_type(f["type"])) for f in target["fields"]]
-    arrow = {n: to_arrow_type(dt) for n, dt in fields}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            cols: dict[str, list] = {n: [] for n, _ in fields}
-            ok = []
-            for blob in b.column(entry_col).to_pylist():
-                try:
-                    v = state_format.decode(blob)
-                except (avro.DecodeError, avro.SchemaError, ValueError):
-                    v = None
-                ok.append(v is not None)
-                for n, _ in fields:
-                    cols[n].append(None if v is None else v.get(n))
-            arrays = [b.column(i) for i in range(b.num_columns)] + \
-                     [pa.array(cols[n], type=arrow[n]) for n, _ in fields] + [pa.array(ok, type=pa.bool_())]
-            names = list(b.schema.names) + [n for n, _ in fields] + ["_state_ok"]
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    schema = T.StructType(list(entries.schema.fields) + [T.StructField(n, dt) for n, dt in fields]
-                          + [T.StructField("_state_ok", T.BooleanType())])
-    return entries.mapInArrow(run, schema)
-
-
-def read_held_records(spark: SparkSession, checkpoint: str, state_format: StateFormat) -> DataFrame:
-    """The keyed difference job's saved state as a table of held records, in the target version."""
-    d = decode_state(read_state_entries(spark, checkpoint), state_format)
-    names = state_format.field_names()
-    cols = []
-    for n in ["rec_key", "seq", "arrived_at_us", "source_part", "int_value", "decimal_text", "instant_ms",
-              "nested", "option_text", "list_items", "map_entries"]:
-        if n not in names:
-            continue
-        if n == "arrived_at_us":
-            cols.append(F.timestamp_micros(F.col(n)).alias("arrived_at"))
-        elif n == "rec_key":
-            cols.append(F.col("key.rec_key").alias("rec_key"))
-        else:
-            cols.append(F.col(n))
-    return d.select(*cols)
-
-
-def migrated_state(spark: SparkSession, checkpoint: str, old_format: StateFormat,
-                   conversions: dict[str, Column] | None = None) -> DataFrame:
-    """Saved held records of a drained query, converted for a new query's ``initial_state``.
-
-    Reads the old checkpoint's state with the format that wrote it (the checkpoint is
-    left untouched, for rollback) and applies ``conversions`` (column name to new
-    value) for changes the running job cannot make in place, such as text to int.
-    Write the result as a table and seed a query on a fresh checkpoint with it.
-    """
-    held = read_held_records(spark, checkpoint, old_format)
-    return held.withColumns(conversions or {})
+    def new(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of a batch, with their ``arrival_date``, whose record no earlier batch brought."""
+        rows = batch.withColumn("arrival_date", utc_date("arrived_at"))
+        ids = rows.select("arrival_date", "seq").distinct()
+        ids.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{self.path}/batch_id={batch_id}")
+        if batch_id == 0:
+            return rows
+        seen = read_batch_folders(batch.sparkSession, self.path, ids.schema)
+        dates = [r[0] for r in seen.where(F.col("batch_id") == batch_id).select("arrival_date").distinct().collect()]
+        seen = seen.where((F.col("batch_id") < batch_id) & F.col("arrival_date").isin(dates)).select("arrival_date", "seq")
+        return rows.join(seen, ["arrival_date", "seq"], "left_anti")
 
 
 # ---------------------------------------------------------------------------
@@ -212,21 +160,23 @@ VIOLATION_OUTPUT = T.StructType([
 ])
 
 
-def order_violations_writer(violations: str, maxima: str, partition_col: str = "source_part") -> Callable[[DataFrame, int], None]:
+def order_violations_writer(violations: str, memory: str, partition_col: str = "source_part") -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that writes each batch's out-of-order records per source partition.
 
-    Every batch also writes the largest event time of each partition so far, one row per partition,
-    and the next batch puts those rows before its own. A record counts as read after all earlier
-    batches, whatever its arrival time; a copy in a later batch is judged anew.
+    Every batch also saves, under ``memory``, the largest event time of each partition so far, one row per partition,
+    and the next batch puts those rows before its own. A record counts as read after all earlier batches, whatever its
+    arrival time; a copy of an earlier record counts for nothing, also in a later batch.
     """
+    seen = SeenRecords(f"{memory}/seen")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(partition_col, "seq", "arrived_at", "instant_ms")
+        rows = seen.new(batch.select(partition_col, "seq", "arrived_at", "instant_ms"), batch_id).drop("arrival_date")
         if batch_id > 0:
             before = batch.sparkSession.read.schema(rows.select(partition_col, "instant_ms").schema)
-            rows = rows.unionByName(before.parquet(f"{maxima}/batch_id={batch_id - 1}"), allowMissingColumns=True)
+            rows = rows.unionByName(before.parquet(f"{memory}/maxima/batch_id={batch_id - 1}"), allowMissingColumns=True)
         order_violations(rows, partition_col).write.mode("overwrite").parquet(f"{violations}/batch_id={batch_id}")
         (rows.groupBy(partition_col).agg(F.max("instant_ms").alias("instant_ms"))
-         .write.mode("overwrite").parquet(f"{maxima}/batch_id={batch_id}"))
+         .write.mode("overwrite").parquet(f"{memory}/maxima/batch_id={batch_id}"))
 
     return write
 
@@ -235,28 +185,23 @@ def order_violations_writer(violations: str, maxima: str, partition_col: str = "
 # Continuous ingest
 
 
-def ingest_writer(table: str, quarantine: str) -> Callable[[DataFrame, int], None]:
+def ingest_writer(table: str, quarantine: str, memory: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that adds a record batch to the domain table and the quarantine.
 
-    Both get one folder per batch, partitioned by ``arrival_date`` and overwritten if the batch runs again.
-    Copies of a record share their arrival time, so a batch looks only at the dates it brings to leave out
-    records that earlier batches stored. However late a record comes, it is stored once.
+    Both get one folder per batch, partitioned by ``arrival_date`` and overwritten if the batch runs again. The ids of
+    stored records are kept under ``memory``: however late a record comes, and however often, it is stored once.
     """
+    seen = SeenRecords(memory)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("arrival_date", utc_date("arrived_at")).persist()
+        new = seen.new(batch, batch_id).dropDuplicates(["seq"]).persist()
         try:
-            dates = [r[0] for r in batch.select("arrival_date").distinct().collect()]
             ok = decimal_text_is_valid("decimal_text")
-            good = batch.where(ok).select("arrived_at", "source_part", *from_storage_columns(), "arrival_date")
-            bad = batch.where(~ok).select("seq", "decimal_text", "arrived_at", "rec_key", "arrival_date")
+            good = new.where(ok).select("arrived_at", "source_part", *from_storage_columns(), "arrival_date")
+            bad = new.where(~ok).select("seq", "decimal_text", "arrived_at", "rec_key", "arrival_date")
             for rows, path in ((good, table), (bad, quarantine)):
-                new = rows.dropDuplicates(["seq"])
-                if batch_id > 0:
-                    stored = read_batch_folders(batch.sparkSession, path, rows.schema).where(
-                        (F.col("batch_id") < batch_id) & F.col("arrival_date").isin(dates))
-                    new = new.join(stored.select("arrival_date", "seq"), ["arrival_date", "seq"], "left_anti")
-                new.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{path}/batch_id={batch_id}")
+                rows.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{path}/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            new.unpersist()
 
     return write

@@ -1,146 +1,27 @@
-"""Stateful keyed streaming jobs: difference, predecessor pairs and latest record per key.
-
-All three keep the same state per key: the key's last record, as a versioned entry
-(:mod:`keyflux.streaming.state_format`) in a value state named ``calc_state``. Within
-a micro-batch a key's rows are sorted by arrival ``(arrived_at, seq)``; the result
-does not depend on how arrival-ordered input is cut into batches. A row that comes behind
-the held record's position, in a later batch than its successors, is late or a replay of an
-older record: it has no predecessor to be compared with, and comes out marked ``behind``, so
-that a job can store it apart and recompute those keys. Late event times are
-processed like any other row (the processor runs with ``timeMode="None"``).
-
-Subtraction happens in Catalyst after the processor, with the same expressions as the
-batch job, so both agree to the bit.
+"""Keyed streams on a table of any shape: every record beside its key's previous one.
+
+A micro-batch is a table, so its records are paired like those of any other table, with hot keys split
+over tasks (:mod:`keyflux.operators.ordered`). Only the last record of every key that the batch brings
+comes from the batches before (:mod:`keyflux.streaming.last_records`). The result does not depend on how
+input in order is cut into batches.
+
+A record that comes behind its key's saved position has no predecessor to be compared with. It is stored
+apart, so that those keys can be computed again. Copies of a record that meet in
+a batch, or of the saved one, count once. Late event times are processed like any other.
 """
 
 from __future__ import annotations
 
-from typing import Iterator
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-
-from keyflux.session import ship_package
-from keyflux.functions.text import DECIMAL_DIFF, int_diff, parse_decimal_text
-from keyflux.sources.record_schemas import stream_state_schema
-from keyflux.sources.tables import LIST_ITEMS, MAP_ENTRIES, NESTED
-from keyflux.streaming.state_format import StateFormat, text_to_int
-
-STATE_NAME = "calc_state"
-STATE_SCHEMA = T.StructType([T.StructField("entry", T.BinaryType())])
-
-RECORD_FIELDS = ["seq", "rec_key", "arrived_at", "source_part", "int_value", "decimal_text", "instant_ms",
-                 "nested", "option_text", "list_items", "map_entries"]
-
-def default_state_format() -> StateFormat:
-    """The current state record: the whole last record, the int field as an int."""
-    return StateFormat(stream_state_schema(), converters={"int_value": text_to_int})
-
-
-def _plain(v):
-    """Rows to dicts, recursively, for encoding."""
-    if isinstance(v, Row):
-        return {k: _plain(x) for k, x in v.asDict().items()}
-    if isinstance(v, (list, tuple)):
-        return [_plain(x) for x in v]
-    return v
-
-
-def _held_from_row(r: Row) -> dict:
-    return {
-        "rec_key": r["rec_key"], "seq": r["seq"], "arrived_at_us": r["arrived_at_us"],
-        "source_part": r["source_part"], "int_value": r["int_value"], "decimal_text": r["decimal_text"],
-        "instant_ms": r["instant_ms"], "nested": _plain(r["nested"]), "option_text": r["option_text"],
-        "list_items": _plain(r["list_items"]), "map_entries": _plain(r["map_entries"]),
-    }
-
-
-PAIR_OUTPUT = T.StructType([
-    T.StructField("seq", T.LongType()), T.StructField("rec_key", T.StringType()),
-    T.StructField("arrived_at", T.TimestampType()), T.StructField("instant_ms", T.LongType()),
-    T.StructField("int_value", T.IntegerType()), T.StructField("decimal_text", T.StringType()),
-    T.StructField("nested", NESTED), T.StructField("option_text", T.StringType()),
-    T.StructField("list_items", LIST_ITEMS), T.StructField("map_entries", MAP_ENTRIES),
-    T.StructField("prev_seq", T.LongType()), T.StructField("prev_instant_ms", T.LongType()),
-    T.StructField("prev_int_value", T.IntegerType()), T.StructField("prev_decimal_text", T.StringType()),
-    T.StructField("behind", T.BooleanType()),
-])
-
-LATEST_OUTPUT = T.StructType([
-    T.StructField("rec_key", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("arrived_at", T.TimestampType()), T.StructField("source_part", T.IntegerType()),
-    T.StructField("int_value", T.IntegerType()), T.StructField("decimal_text", T.StringType()),
-    T.StructField("instant_ms", T.LongType()), T.StructField("nested", NESTED),
-    T.StructField("option_text", T.StringType()), T.StructField("list_items", LIST_ITEMS),
-    T.StructField("map_entries", MAP_ENTRIES),
-])
-
-
-class LastRecordProcessor(StatefulProcessor):
-    """Keeps each key's last record; emits each new record that has a predecessor, beside it.
-
-    The predecessor is the held record or an earlier row of the batch. Records behind the held
-    one are emitted alone, with ``behind`` set. Copies of a record that meet in a batch, or of
-    the held record, count once.
-    """
 
-    def __init__(self, state_format: StateFormat | None = None, state_name: str = STATE_NAME):
-        self.state_format = state_format or default_state_format()
-        self.state_name = state_name
+from keyflux.operators import keyed
+from keyflux.operators.ordered import pair_with_previous
+from keyflux.streaming.last_records import LastRecords, StoredForm
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState(self.state_name, STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        fmt = self.state_format
-        stored = self.state.get()
-        held = fmt.decode(stored[0]) if stored is not None else None
-        # The predecessor as (seq, instant_ms, int_value, decimal_text); the whole held
-        # record is only rebuilt for the key's last row of the batch.
-        held_pos, prev = None, None
-        if held is not None:
-            held_pos = (held["arrived_at_us"], held["seq"])
-            prev = (held["seq"], held["instant_ms"], text_to_int(held.get("int_value")), held.get("decimal_text"))
-        last_pos, last_row = None, None
-        keyed_rows = sorted(((r["arrived_at_us"], r["seq"], r) for r in rows), key=lambda x: (x[0], x[1]))
-        for at_us, seq, r in keyed_rows:
-            pos = (at_us, seq)
-            if pos == last_pos or pos == held_pos:
-                continue
-            last_pos = pos
-            behind = held_pos is not None and pos < held_pos
-            if behind or prev is not None:
-                before = (None,) * 4 if behind else prev
-                yield Row(seq=seq, rec_key=r["rec_key"], arrived_at=r["arrived_at"],
-                          instant_ms=r["instant_ms"], int_value=r["int_value"],
-                          decimal_text=r["decimal_text"], nested=r["nested"], option_text=r["option_text"],
-                          list_items=r["list_items"], map_entries=r["map_entries"],
-                          prev_seq=before[0], prev_instant_ms=before[1], prev_int_value=before[2],
-                          prev_decimal_text=before[3], behind=behind)
-            if not behind:
-                prev = (seq, r["instant_ms"], r["int_value"], r["decimal_text"])
-                last_row = r
-        if last_row is not None:
-            self.state.update((fmt.encode(_held_from_row(last_row)),))
-
-    def handleInitialState(self, key, initialState, timerValues) -> None:
-        """Seed a key's entry from a migrated state table (one row per key)."""
-        self.state.update((self.state_format.encode(_held_from_row(initialState)),))
-
-    def close(self) -> None:
-        pass
-
-
-def _with_record_fields(state: DataFrame) -> DataFrame:
-    """Held records with null for the stream's fields that saved state does not keep."""
-    return state.withColumns({f.name: F.lit(None).cast(f.dataType) for f in LATEST_OUTPUT if f.name not in state.columns})
-
-
-def _arrival_micros():
-    """Arrival time as epoch microseconds, computed in Catalyst so no time zone is involved."""
-    return F.unix_micros("arrived_at").alias("arrived_at_us")
+RECORD_FIELDS = ["source_part", "int_value", "decimal_text", "instant_ms", "nested", "option_text", "list_items", "map_entries"]
 
 
 def with_event_time(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
@@ -148,48 +29,66 @@ def with_event_time(records: DataFrame, delay: str = "0 seconds") -> DataFrame:
     return records.withColumn("event_time", F.timestamp_millis("instant_ms")).withWatermark("event_time", delay)
 
 
-def keyed_pairs_stream(records: DataFrame, state_format: StateFormat | None = None,
-                       initial_state: DataFrame | None = None,
-                       output_mode: str = "Append") -> DataFrame:
-    """Apply :class:`LastRecordProcessor` to a streaming record frame keyed by ``rec_key``.
+def record_state(checkpoint: str, forms: Sequence[StoredForm] | None = None) -> LastRecords:
+    """The last records of a stream of log records by ``rec_key``, in arrival order."""
+    return LastRecords(checkpoint, "rec_key", ("arrived_at", "seq"), forms or [StoredForm(1, RECORD_FIELDS)])
 
-    ``initial_state`` (a table of held records, one row per key) seeds a fresh
-    checkpoint, for a migration Spark cannot make in place.
-    """
-    ship_package(records.sparkSession)
-    proc = LastRecordProcessor(state_format)
-    grouped = records.select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
-    if initial_state is not None:
-        init = _with_record_fields(initial_state).select(*RECORD_FIELDS, _arrival_micros()).groupBy("rec_key")
-        return grouped.transformWithState(proc, PAIR_OUTPUT, output_mode, "None", initialState=init)
-    return grouped.transformWithState(proc, PAIR_OUTPUT, output_mode, "None")
-
-
-def diff_from_stream_pairs(pairs: DataFrame) -> DataFrame:
-    """Difference rows from record/predecessor pairs, with the batch job's arithmetic; null for rows ``behind``."""
-    return pairs.select(
-        "seq", "rec_key", "arrived_at", "instant_ms",
-        F.when(~F.col("behind"), int_diff(F.col("int_value"), F.col("prev_int_value"))).alias("int_diff"),
-        (parse_decimal_text("decimal_text") - parse_decimal_text("prev_decimal_text")).cast(DECIMAL_DIFF)
-        .alias("dec_diff"),
-        "nested", "option_text", "list_items", "map_entries", "behind")
-
-
-def keyed_diff_stream(records: DataFrame, state_format: StateFormat | None = None,
-                      initial_state: DataFrame | None = None) -> DataFrame:
-    """The streaming keyed difference: each record's change since its key's previous record.
-
-    Rows with ``behind`` set came too late to be compared. Partition the sink by that column
-    to keep them apart from the differences.
+
+def split_late(batch: DataFrame, held: DataFrame, state: LastRecords) -> tuple[DataFrame, DataFrame | None]:
+    """(records after their key's saved position, those before it or None); copies of saved records are left out."""
+    key, at = state.key, F.struct(*state.order)
+    first = batch.groupBy(key).agg(F.min(at).alias("_first")).alias("f")
+    passed = held.select(F.col(key).alias("_key"), at.alias("_held_at")).join(first, F.col("_key").eqNullSafe(F.col(f"f.{key}")))
+    passed = passed.filter("_first <= _held_at").select("_key", "_held_at")
+    if passed.isEmpty():
+        return batch, None
+    rows = batch.join(passed, batch[key].eqNullSafe(passed["_key"]), "left")
+    new, late = rows.filter(F.col("_held_at").isNull() | (at > F.col("_held_at"))), rows.filter(at < F.col("_held_at"))
+    return new.select(batch.columns), late.select(batch.columns)
+
+
+def pairs_writer(state: LastRecords, carry: Sequence[str], rows: Callable[[DataFrame], DataFrame], sink: str) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch function that writes ``rows(pairs)`` of each batch and saves the keys' last records.
+
+    ``pairs`` are the distinct records with ``_prev``, a struct of the ``carry`` fields of the key's record before, null for
+    its first. Read the sink with ``jobs.read_batch_folders``. Records that come behind go to ``<sink>-behind`` as they are.
     """
-    return diff_from_stream_pairs(keyed_pairs_stream(records, state_format, initial_state))
+    order = [F.col(c) for c in state.order]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        held = state.read(batch.sparkSession, batch_id, batch.select(state.key).distinct())
+        records, late = batch, None
+        if held is not None:
+            held = held.persist()
+            records, late = split_late(batch, held, state)
+            records = records.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
+        pairs = pair_with_previous(records.withColumn("_at", F.struct(*order)), [state.key], order, list(carry), "_at").drop("_at")
+        if held is not None:
+            pairs = pairs.filter("not _held").drop("_held")
+        rows(pairs).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        if late is not None:
+            late.write.mode("overwrite").parquet(f"{sink}-behind/batch_id={batch_id}")
+        state.write(records, batch_id)
+        if held is not None:
+            held.unpersist()
+
+    return write
+
+
+def keyed_diff_writer(state: LastRecords, sink: str) -> Callable[[DataFrame, int], None]:
+    """Writes the keyed difference of a stream of log records."""
+    return pairs_writer(state, ["seq", "int_value", "decimal_text"], keyed.diff_from_pairs, sink)
+
+
+def with_previous_writer(state: LastRecords, sink: str) -> Callable[[DataFrame, int], None]:
+    """Writes each log record that has a predecessor beside it."""
+    return pairs_writer(state, ["seq", "instant_ms", "int_value", "decimal_text"],
+                        lambda pairs: keyed.previous_columns(pairs.filter(F.col("_prev").isNotNull())), sink)
 
 
-def with_previous_stream(records: DataFrame, state_format: StateFormat | None = None) -> DataFrame:
-    """Each arriving record that has a predecessor, beside that predecessor; ``behind`` as in the difference."""
-    return keyed_pairs_stream(records, state_format).select(
-        "seq", "rec_key", "instant_ms", "int_value", "decimal_text", "prev_seq", "prev_instant_ms",
-        "prev_int_value", "prev_decimal_text", "behind")
+def change_feed_writer(state: LastRecords, sink: str) -> Callable[[DataFrame, int], None]:
+    """Writes each insert and update of a key with the record's content before and after."""
+    return pairs_writer(state, keyed.CONTENT, keyed.change_feed_rows, sink)
 
 
 def latest_by_key_stream(records: DataFrame) -> DataFrame:
@@ -200,7 +99,7 @@ def latest_by_key_stream(records: DataFrame) -> DataFrame:
     store and checkpointed), so no Python runs, a hot key is pre-aggregated on the map
     side, and the result does not depend on how input is cut into batches.
     """
-    cols = [c for c in LATEST_OUTPUT.fieldNames() if c != "rec_key"]
+    cols = ["seq", "arrived_at", *RECORD_FIELDS]
     last = records.groupBy("rec_key").agg(
         F.max_by(F.struct(*cols), F.struct("arrived_at", "seq")).alias("_last"))
     return last.select("rec_key", *[F.col(f"_last.{c}").alias(c) for c in cols])

@@ -57,6 +57,8 @@ STREAMS = [
     ("stream_jobs", "checkpoint_state_read", "LATEST_RECORD_PER_KEY_SQL"),
     ("stream_jobs", "latest_by_key_stream", "LATEST_RECORD_PER_KEY_SQL"),
     ("stream_jobs", "with_previous_stream", "WITH_PREVIOUS_STREAM_SQL"),
+    ("stream_jobs", "change_feed_stream", "CHANGE_FEED_STREAM_SQL"),
+    ("stream_jobs", "user_steps_stream", "USER_STEPS_STREAM_SQL"),
     ("stream_jobs", "order_violations_stream", "ORDER_VIOLATIONS_STREAM_SQL"),
     ("stream_jobs", "record_log_ingest_stream", "RECORD_LOG_INGEST_STREAM_SQL"),
     ("stream_jobs", "unify_versions_stream", "UNIFY_VERSIONS_STREAM_SQL"),

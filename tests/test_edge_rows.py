@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyflux.functions.text import parse_decimal_text, parse_int_text
 from keyflux.operators import quality
-from keyflux.plans import state_jobs, version_jobs
+from keyflux.plans import keyed_jobs, state_jobs, version_jobs
 from keyflux.plans.stream_jobs import arrival_chunks
 from keyflux.session import new_run_dir
-from keyflux.sources.tables import RECORD_LOG, read_records, read_table
+from keyflux.sources.tables import EVENTS, RECORD_LOG, read_records, read_table
 from keyflux.streaming import jobs, keyed
 
 
@@ -37,7 +40,7 @@ def test_ingest_keeps_records_that_come_days_late(spark, sf0001):
     for i, chunk in enumerate(reversed(arrival_chunks(log, cuts))):  # the oldest days last
         chunk.write.parquet(f"{run}/source/chunk-{i}")
         stream = read_records(spark, f"{run}/source/*", schema=RECORD_LOG, streaming=True)
-        writer = jobs.ingest_writer(f"{run}/table", f"{run}/quarantine")
+        writer = jobs.ingest_writer(f"{run}/table", f"{run}/quarantine", f"{run}/seen")
         jobs.run_once(spark, lambda: jobs.start_batches(stream, writer, f"{run}/checkpoint", "late_ingest"))
     stored = [spark.read.parquet(f"{run}/{t}").select("seq") for t in ("table", "quarantine")]
     assert all(s.count() == s.distinct().count() for s in stored) and stored[1].count() > 0
@@ -47,11 +50,20 @@ def test_ingest_keeps_records_that_come_days_late(spark, sf0001):
 
 def test_migrated_state_seeds_a_stream(spark, sf0001):
     run = new_run_dir(spark, "seeded")
-    read_table(spark, sf0001, "record_log").limit(200).write.parquet(f"{run}/source/chunk-0")
-    stream = read_records(spark, f"{run}/source/*", schema=RECORD_LOG, streaming=True)
-    out = keyed.keyed_diff_stream(stream, initial_state=state_jobs.state_migrate(spark, sf0001))
-    jobs.run_once(spark, lambda: jobs.start_stream(out, f"{run}/sink", f"{run}/checkpoint", "seeded"))
-    assert spark.read.parquet(f"{run}/sink").where(F.col("seq").isNotNull()).count() > 0
+    state = keyed.record_state(f"{run}/checkpoint")
+    saved = state_jobs.state_migrate(spark, sf0001).withColumn("source_part", F.lit(None).cast("int"))  # not saved
+    state.seed(saved)
+    batch = read_table(spark, sf0001, "record_log").where("rec_key is not null").dropDuplicates(["rec_key"])
+    keyed.keyed_diff_writer(state, f"{run}/sink")(batch, 0)
+    assert jobs.read_batch_folders(spark, f"{run}/sink", T.StructType([RECORD_LOG["seq"]])).count() == batch.join(saved, "rec_key").count() > 0
+    assert state.read(spark).count() == batch.select("rec_key").union(saved.select("rec_key")).distinct().count()
+
+
+def test_text_after_an_object_spoils_it(spark, tmp_path):
+    props = ['{"k": 5}', '{"k": 5} x', '{"k": 5},{"k": 6}', '{"k": 7}', None]
+    rows = [(i, dt.datetime(2024, 1, 1 + i), 1, "view", 1.0, p) for i, p in enumerate(props)]
+    spark.createDataFrame(rows, EVENTS).write.parquet(f"{tmp_path}/events.parquet")
+    assert [r.k_diff for r in keyed_jobs.user_event_diff(spark, str(tmp_path)).orderBy("event_id").collect()] == [-5, 0, 7, -7]
 
 
 def test_one_sketch_per_day_not_per_record(spark, odd_dir):

@@ -14,7 +14,7 @@ from keyflux.operators.ordered import split_hot_groups
 from keyflux.operators.state import keyed_diff_from_snapshot, snapshot_upsert, HELD_COLUMNS
 from keyflux.plans.common import records
 from keyflux.session import new_run_dir
-from keyflux.streaming import jobs, keyed as skeyed
+from keyflux.streaming import jobs, keyed as skeyed, last_records
 from keyflux.plans.stream_jobs import replay_in_steps
 from keyflux.sources.tables import RECORD_LOG
 
@@ -107,32 +107,49 @@ def test_stream_equals_batch_for_any_arrival_split(spark, cuts):
     run = new_run_dir(spark, "test-stream-split")
     sink, ck = f"{run}/sink", f"{run}/ck"
 
+    state = skeyed.record_state(ck)
+
     def go(stream, i):
-        out = skeyed.keyed_diff_stream(skeyed.with_event_time(stream))
-        jobs.await_done(jobs.start_stream(out, sink, ck, "keyed_diff"))
+        writer = skeyed.keyed_diff_writer(state, sink)
+        jobs.await_done(jobs.start_batches(skeyed.with_event_time(stream), writer, ck, "keyed_diff"))
 
     replay_in_steps(spark, chunks, RECORD_LOG, go, f"{run}/source")
-    got = sorted(map(tuple, spark.read.parquet(sink).select(*keyed.DIFF_COLUMNS).collect()))
-    assert got == sorted(map(tuple, keyed.keyed_diff(df).collect()))
-    state = jobs.read_held_records(spark, ck, skeyed.default_state_format())
-    assert {r["rec_key"]: r["seq"] for r in state.collect()} == \
+    expected = keyed.keyed_diff(df)
+    assert sorted(map(tuple, jobs.read_batch_folders(spark, sink, expected.schema).drop("batch_id").collect())) == sorted(map(tuple, expected.collect()))
+    assert {r["rec_key"]: r["seq"] for r in state.read(spark).collect()} == \
         {r["rec_key"]: r["seq"] for r in keyed.latest_by_key(df).collect()}
 
 
 def test_stream_keeps_records_that_come_late_apart(spark):
-    rows = [record(i, "a", i, i * i, f"{i}") for i in range(1, 9)]
+    rows = [record(i, key, i, i * i, f"{i}") for key in ("a", None) for i in range(1, 9)]
     run = new_run_dir(spark, "test-stream-late")
-    # Records 3 and 4 come after 5 and 6; record 6 comes twice.
-    chunks = [frame_of(spark, [rows[i - 1] for i in batch]) for batch in ([1, 2, 5, 6], [3, 4, 6, 7, 8])]
-
-    def go(stream, i):
-        jobs.await_done(jobs.start_stream(skeyed.keyed_diff_stream(stream), f"{run}/sink", f"{run}/ck", "late",
-                                          partition_by=["behind"]))
-
-    replay_in_steps(spark, chunks, RECORD_LOG, go, f"{run}/source")
-    got = {(r["seq"], r["int_diff"], r["behind"]) for r in spark.read.parquet(f"{run}/sink").collect()}
-    assert got == {(2, 3, "false"), (5, 21, "false"), (6, 11, "false"), (7, 13, "false"), (8, 15, "false"),
-                   (3, None, "true"), (4, None, "true")}
+    state = skeyed.record_state(f"{run}/ck")
+    write = skeyed.keyed_diff_writer(state, f"{run}/sink")
+    # Records 3 and 4 come after 5 and 6; record 6 comes twice. Batch 1 runs again after a failure.
+    for batch_id, seqs in ((0, (1, 2, 5, 6)), (1, (3, 4, 6, 7, 8)), (1, (3, 4, 6, 7, 8)), (2, (3,))):
+        write(frame_of(spark, [r for r in rows if r[0] in seqs]), batch_id)
+    schema = keyed.keyed_diff(frame_of(spark, [])).schema
+    got = sorted((r["rec_key"] or "", r["seq"], r["int_diff"]) for r in jobs.read_batch_folders(spark, f"{run}/sink", schema).collect())
+    assert got == [(k, *x) for k in ("", "a") for x in ((2, 3), (5, 21), (6, 11), (7, 13), (8, 15))]
+    late = jobs.read_batch_folders(spark, f"{run}/sink-behind", RECORD_LOG).select("batch_id", "seq", "rec_key").collect()
+    assert sorted((b, s) for b, s, _ in late) == [(1, 3), (1, 3), (1, 4), (1, 4), (2, 3), (2, 3)]
+    assert {r["seq"] for r in state.read(spark).collect()} == {8}
+
+
+def test_last_records_survive_many_batches_and_changes_of_form(spark, monkeypatch):
+    monkeypatch.setattr(last_records, "FULL_EVERY", 3)
+    old = last_records.StoredForm(1, ["value"], store={"value": F.col("value").cast("string")},
+                                  load={"value": F.col("value").cast("long"), "kind": F.lit("none")})
+    new = last_records.StoredForm(2, ["value", "kind"])
+    path, expected = new_run_dir(spark, "test-forms"), {}
+    for batch in range(8):
+        state = last_records.LastRecords(path, "k", ["at"], [old] if batch < 4 else [old, new])
+        rows = [(f"k{batch % 5}", batch, 10 * batch, "new"), (None, batch, batch, "new")]
+        state.write(spark.createDataFrame(rows, "k string, at long, value long, kind string"), batch)
+        expected |= {k: (at, value, kind if batch >= 4 else "none") for k, at, value, kind in rows}
+        if batch == 5:
+            assert {r.at for r in state.read(spark, 5).collect()} == {0, 1, 2, 3, 4}  # as if the batch ran again
+    assert {r.k: (r.at, r.value, r.kind) for r in state.read(spark).collect()} == expected
 
 
 def test_order_violations_carry_the_maximum_from_batch_to_batch(spark):
@@ -140,8 +157,9 @@ def test_order_violations_carry_the_maximum_from_batch_to_batch(spark):
     rows = [record(seq, "a", seq, 0, "0", instant_s=s) for seq, s in instants.items()] + [record(7, "a", 0, 0, "0", part=1)]
     run = new_run_dir(spark, "test-violations")
     found = f"{run}/found"
-    write = jobs.order_violations_writer(found, f"{run}/maxima")
-    for batch_id, batch in ((0, rows[:3]), (1, rows[3:5]), (1, rows[3:5]), (2, rows[5:])):  # batch 1 runs again after a failure
+    write = jobs.order_violations_writer(found, f"{run}/memory")
+    # Batch 1 runs again after a failure; the last batch brings copies of earlier records.
+    for batch_id, batch in ((0, rows[:3]), (1, rows[3:5]), (1, rows[3:5]), (2, [*rows[5:], rows[0], rows[2]])):
         write(frame_of(spark, batch), batch_id)
     got = {(r["seq"], r["lag_ms"]) for r in jobs.read_batch_folders(spark, found, jobs.VIOLATION_OUTPUT).collect()}
     assert got == {(3, 10_000), (4, 5_000), (6, 26_000)}

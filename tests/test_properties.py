@@ -1,4 +1,4 @@
-"""Properties: decode inverts encode, the Column encoder equals the codec, state upgrades on read."""
+"""Properties: decode inverts encode, the Column encoder equals the codec, differences add up."""
 
 from __future__ import annotations
 
@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from keyflux.functions import avro
 from keyflux.functions.binary import encode_record
-from keyflux.sources.record_schemas import HELD_RECORD_SCHEMA, stream_state_schema
+from keyflux.sources.record_schemas import HELD_RECORD_SCHEMA
 from keyflux.sources.tables import KEY_STATE
-from keyflux.streaming.state_format import StateFormat, text_to_int
 
 HELD = avro.parse_schema(HELD_RECORD_SCHEMA)
 FIELDS = [f["name"] for f in HELD["fields"]]
@@ -59,43 +58,6 @@ def test_column_encoder_equals_codec(spark):
     assert got == [avro.encode(HELD, r) for r in rows]
 
 
-def _entry(**over):
-    base = {"rec_key": "k", "seq": 4, "arrived_at_us": 10, "source_part": 3, "int_value": 42,
-            "decimal_text": "1.5", "instant_ms": 9, "nested": {"entry": 1}, "option_text": "o",
-            "list_items": ["a"], "map_entries": [{"key": "a", "entry": 1}]}
-    base.update(over)
-    return base
-
-
-def test_state_added_field_reads_declared_default():
-    old = StateFormat(stream_state_schema(with_source_part=False))
-    new = StateFormat(stream_state_schema(source_part_default=-1), [stream_state_schema(with_source_part=False)])
-    assert new.decode(old.encode(_entry()))["source_part"] == -1
-    assert new.decode(new.encode(_entry()))["source_part"] == 3
-
-
-def test_state_dropped_field_is_skipped():
-    old = StateFormat(stream_state_schema())
-    new = StateFormat(stream_state_schema(with_option_text=False), [stream_state_schema()])
-    got = new.decode(old.encode(_entry()))
-    assert "option_text" not in got and got["seq"] == 4
-
-
-def test_state_retyped_field_converts_on_read():
-    old = StateFormat(stream_state_schema(int_type="string"))
-    new = StateFormat(stream_state_schema(), [stream_state_schema(int_type="string")],
-                      converters={"int_value": text_to_int})
-    blob = old.encode(_entry(int_value=-17))
-    assert avro.decode(avro.parse_schema(stream_state_schema(int_type="string")), blob, 36)["int_value"] == "-17"
-    assert new.decode(blob)["int_value"] == -17
-    assert new.decode(old.encode(_entry(int_value=None)))["int_value"] is None
-
-
-def test_strict_int_text():
-    assert [text_to_int(x) for x in ["00042", " 17 ", "4.5", "2147483648", "-2147483648", "+5", ""]] == \
-        [42, None, None, None, -2147483648, 5, None]
-
-
 # Random small logs (made up for the test): keys, int values with nulls and 32-bit
 # extremes, arrival seconds with ties broken by seq, and replayed rows.
 logs = st.lists(
