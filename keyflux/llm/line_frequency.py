@@ -5,10 +5,8 @@ document itself. ``judge`` counts, per host, the distinct documents behind each
 line, takes lines above the limit out, and rejects documents that keep too little, beside
 simple rules on length and repetition. ``clean`` applies the verdict and the removal.
 
-Copies don't make a line frequent. Documents are told apart by the lines that few documents of
-the host hold, so menus and other shared blocks don't decide it. Where such lines are under a
-fifth of the text, as in large groups of near copies, the least common of the other lines does. A limit is a share of the host's documents, with a floor,
-so it means the same at any corpus size.
+Exact copies count as one document, so they don't make a line frequent; other documents count each, however
+much they share. A limit is a share of the host's documents, with a floor, so it means the same at any corpus size.
 """
 
 from __future__ import annotations
@@ -19,7 +17,6 @@ from pyspark.sql import functions as F
 from keyflux.llm.keys import KEY, with_key
 from keyflux.plans.common import write_and_read
 
-OWN_SHARE = 0.2  # near copies differ in less of their text
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -84,19 +81,11 @@ def measure(docs: DataFrame, id_col: str, text_col: str, host_col: str) -> DataF
 
 def frequent_lines(measured: DataFrame, max_share: float, min_docs: int) -> DataFrame:
     """(host, hash) of lines in more than ``max_share`` of the host's distinct documents and more than ``min_docs``."""
+    sizes = measured.groupBy("host").agg(F.count_distinct("_key_text").alias("docs")).alias("s")
     hashes = F.array_distinct(F.transform("lines", lambda x: x["hash"]))
-    sizes = measured.groupBy("host").agg(F.count("*").alias("docs"))
-    shared = write_and_read(measured.select("host", F.explode(hashes).alias("hash")).groupBy("host", "hash")
-                            .agg(F.count("*").alias("holders")).filter(F.col("holders") > min_docs), "shared_lines").alias("s")
-    lines = measured.select("row", "host", F.explode("lines").alias("line")).select("row", "host", "line.*").alias("l")
-    held = (lines.join(shared, F.col("l.host").eqNullSafe(F.col("s.host")) & (F.col("l.hash") == F.col("s.hash")))
-            .groupBy("row").agg(F.sum("words").alias("shared_words"), F.collect_set("l.hash").alias("shared"),
-                                F.min(F.struct("holders", "l.hash"))["hash"].alias("least_common")))
-    own = F.col("n_words") - F.col("shared_words") >= OWN_SHARE * F.col("n_words")
-    document = F.when(own, F.array_min(F.array_except(hashes, "shared"))).otherwise(F.col("least_common")).alias("document")
-    counts = (measured.select("row", "host", "n_words", "lines").join(held, "row").select("host", document, F.explode("shared").alias("hash"))
-              .distinct().groupBy("host", "hash").agg(F.count("*").alias("n")).filter(F.col("n") > min_docs))
-    return (counts.alias("c").join(sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host")))
+    counts = (measured.select("host", "_key_text", F.explode(hashes).alias("hash")).groupBy("host", "hash")
+              .agg(F.count_distinct("_key_text").alias("n")).filter(F.col("n") > min_docs).alias("c"))
+    return (counts.join(sizes, F.col("c.host").eqNullSafe(F.col("s.host")))
             .filter(F.col("n") > max_share * F.col("docs")).select("c.host", "c.hash"))
 
 

@@ -5,14 +5,17 @@ shingles in text order; the n-th occurrence of a shingle is hashed apart from th
 texts agree in a sketch entry if they share shingles in the same order, which follows edit
 similarity more closely than a plain MinHash does.
 
+Texts are near if an in-order alignment matches enough of their words: the matched words over all words of both
+(each match counted once) reach the threshold. A changed word breaks five shingles, so near copies with scattered
+edits share far fewer shingles than words; shingles only choose which pairs are aligned.
+
 Exact copies are one text from the start. Texts that agree in an entry form a bucket. Small
-buckets are compared in full. In larger ones each text first meets the most central texts, whose
+buckets are compared in full. In larger ones each text first meets the most central text, whose
 entries many others share, as those of an original among its edited copies are; this joins most
 of a group of near copies. Texts of large buckets that are still in different classes are then
 compared by the shingles that few of them hold, which tell documents of one template apart.
-Without such a shingle in common, two texts can only be similar if one is almost all template;
-those pairs are compared too. A pair counts if its shingles' Jaccard similarity, and the share
-of words that align in order, reach the threshold.
+Pairs without such a shingle in common that are almost all template are compared if their shingles
+alone reach the threshold.
 """
 
 from __future__ import annotations
@@ -32,7 +35,8 @@ from keyflux.llm.keys import KEY, with_key
 from keyflux.plans.common import write_and_read
 from keyflux.session import ship_package
 
-SHINGLE, SAMPLED, ENTRIES, SLOTS = 5, 3, 16, 8
+SHINGLE, SAMPLED, ENTRIES = 5, 2, 16
+LEAST_SHARED = 0.3  # shingles of either text in common, without which no pair is aligned
 FEW = 16  # texts that are compared in full when they share an entry or a shingle
 BUCKET = ["entry", "value"]
 _ODD = 0x9E3779B97F4A7C15
@@ -121,9 +125,10 @@ def aligned_words(a: list[int], b: list[int], band: int) -> int:
 
 
 def similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], threshold: float) -> bool:
-    """Whether two texts, each as its words and its distinct shingles, reach the threshold both ways."""
+    """Whether two texts, each as its words and its distinct shingles, align in enough of their words."""
     common = len(np.intersect1d(a[1], b[1], assume_unique=True))
-    if common < threshold * (len(a[1]) + len(b[1]) - common):
+    least = threshold * (len(a[0]) + len(b[0])) / (1 + threshold)  # matched words
+    if common < LEAST_SHARED * max(len(a[1]), len(b[1])) or min(len(a[0]), len(b[0])) < least:
         return False
     short, long = sorted((a[0], b[0]), key=len)
     same = short == long[:len(short)]
@@ -132,7 +137,7 @@ def similar(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray],
     tail = len(same) if same.all() else int(np.argmin(same))
     x, y = short[head:len(short) - tail].tolist(), long[head:len(long) - tail].tolist()
     band = len(y) - len(x) + int((1 - threshold) * len(long)) + 1
-    return 2 * (head + tail + aligned_words(x, y, band)) >= threshold * (len(short) + len(long))
+    return head + tail + aligned_words(x, y, band) >= least
 
 
 def _verify(threshold: float) -> Callable:
@@ -173,13 +178,14 @@ def _meeting(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of small buckets, and of each text in a larger one with its most central texts, one of each slot."""
+    """Pairs (a, b) of small buckets, and of each text with the most central text of its largest and its smallest large bucket."""
     small, large = shared.filter(F.col("size") <= FEW), shared.filter(F.col("size") > FEW)
     full = small.select(*BUCKET, F.col("text").alias("a")).join(small.select(*BUCKET, F.col("text").alias("b")), BUCKET).filter("a < b")
-    central = shared.groupBy("text").agg(F.sum("size").alias("central"))
-    leaders = (large.join(central, "text").groupBy(*BUCKET, F.pmod(F.xxhash64("text"), F.lit(SLOTS)))
-               .agg(F.max(F.struct("central", "text"))["text"].alias("leader")).select(*BUCKET, "leader"))
-    led = large.join(leaders, BUCKET).filter("leader != text").select(F.least("leader", "text").alias("a"), F.greatest("leader", "text").alias("b"))
+    own = F.struct("size", *BUCKET)
+    texts = large.groupBy("text").agg(F.sum("size").alias("central"), F.max(own).alias("most"), F.min(own).alias("least"))
+    leaders = large.join(texts.select("text", "central"), "text").groupBy(*BUCKET).agg(F.max(F.struct("central", "text"))["text"].alias("leader"))
+    met = texts.select("text", F.explode(F.array_distinct(F.array("most", "least"))).alias("own")).select("text", "own.*")
+    led = met.join(leaders, BUCKET).filter("leader != text").select(F.least("leader", "text").alias("a"), F.greatest("leader", "text").alias("b"))
     return full.select("a", "b").unionByName(led)
 
 
@@ -201,13 +207,13 @@ def _later_pairs(unsettled: DataFrame, sets: DataFrame, texts: DataFrame, thresh
              .select("text", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("common")))
     facts = write_and_read(facts, "shingle_counts")
 
-    def reach(same: Column) -> Column:  # the most that two texts can have in common must do
+    def reach(same: Column, threshold: float = threshold) -> Column:  # the most that two texts can have in common must do
         return same >= threshold * (F.col("n_a") + F.col("n_b") - same)
 
     rare = rare.filter("holders > 1")
     a, b = (rare.select("shingle", F.col("text").alias(x), F.col("class").alias(f"class_{x}")) for x in ("a", "b"))
     by_rare = a.join(b, "shingle").filter("a < b and class_a != class_b").groupBy("a", "b").agg(F.count("*").alias("same"))
-    by_rare = _both(by_rare, facts).filter(reach(F.least("common_a", "common_b") + F.col("same"))).select("a", "b")
+    by_rare = _both(by_rare, facts).filter(reach(F.least("common_a", "common_b") + F.col("same"), LEAST_SHARED)).select("a", "b")
 
     # Without a rare shingle in common, one of two similar texts has at least this share of common ones.
     members = unsettled.join(facts, "text").filter(F.col("common") >= threshold * F.col("n"))
@@ -261,7 +267,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     roots = texts.select("digest", "text").join(roots.withColumnRenamed("node", "text"), "text", "left").select(
         "digest", F.coalesce("root", "text").alias("root"))
     members = write_and_read(rows.select(*KEY, "digest").join(roots, "digest").select(*KEY, "root"), "class_members")
-    classes = members.groupBy("root").agg(F.min(F.struct(*KEY)).alias("low"), F.count("*").alias("class_size"))
+    # Written, so that the join below can split a class of very many members.
+    classes = write_and_read(members.groupBy("root").agg(F.min(F.struct(*KEY)).alias("low"), F.count("*").alias("class_size")), "classes")
     return members.join(classes, "root").select(
         F.col("_key_id").alias(id_col), F.col("low._key_id").alias("class_id"), "class_size",
         F.struct(*KEY).eqNullSafe(F.col("low")).alias("first"), "_key_text")
