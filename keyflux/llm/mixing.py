@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from keyflux.plans.common import write_and_read
 
+PART = 50.0  # a higher rate is drawn as a sum of equal parts, which are Poisson distributed too
+
 
 def repetition_rates(docs: DataFrame, weights: Mapping[str, float], other: float, epochs: float,
                      text_col: str, source_col: str) -> DataFrame:
-    """Per source: its mean rate and the Poisson distribution function at 0, 1, 2, ... for that rate."""
+    """Per source: its mean rate, the parts it is drawn in, and the Poisson distribution function of a part at 0, 1, 2, ..."""
     sizes = docs.groupBy(F.col(source_col).cast("string").alias("source")).agg(
         F.sum(F.coalesce(F.length(text_col), F.lit(0)) + 1).alias("size"))
     given = F.create_map(*(F.lit(x) for pair in weights.items() for x in pair)) if weights else F.create_map().cast("map<string,double>")
@@ -26,15 +28,12 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float], other: float
                            "source_sizes")
     total = sizes.agg(F.sum("size").alias("size"), F.sum("weight").alias("weight")).first()
     rate = F.col("weight") / F.lit(total["weight"] or 1.0) * F.lit(epochs * (total["size"] or 0)) / F.col("size")
-    # Probabilities by their logarithm, since exp(-rate) alone is 0 for large rates.
-    return (sizes.withColumn("rate", rate)
-            .withColumn("most", (F.col("rate") + 12 * F.sqrt("rate") + 20).cast("int"))
+    return (sizes.withColumn("rate", rate).withColumn("parts", F.greatest(F.ceil(F.col("rate") / PART), F.lit(1)).cast("long"))
+            .withColumn("own", F.col("rate") / F.col("parts"))
             .withColumn("cdf", F.expr("""
-                aggregate(sequence(1, most), struct(-rate as log_p, array(exp(-rate)) as cdf), (s, k) -> struct(
-                    s.log_p + ln(rate) - ln(k) as log_p,
-                    s.cdf || array(element_at(s.cdf, -1) + exp(s.log_p + ln(rate) - ln(k))) as cdf)).cdf"""))
-            .withColumn("cdf", F.when(F.col("rate") > 0, F.col("cdf")).otherwise(F.array(F.lit(1.0))))
-            .select("source", "rate", "cdf"))
+                aggregate(sequence(1, cast(own + 12 * sqrt(own) + 20 as int)), struct(exp(-own) as p, array(exp(-own)) as cdf), (s, k) -> struct(
+                    s.p * own / k as p, s.cdf || array(element_at(s.cdf, -1) + s.p * own / k) as cdf)).cdf"""))
+            .select("source", "rate", "parts", "cdf"))
 
 
 def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, other: float = 1.0, epochs: float = 1.0,
@@ -44,14 +43,21 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, other: floa
 
     ``weights`` are relative shares of the text by source, ``other`` the weight of every source not named; the
     result holds about ``epochs`` times the text of the input. Rows without a source are a source of their own.
-    Rows of one id are drawn alike. ``copy_col`` counts a document's copies from 0.
+    Rows of one id are drawn alike. ``copy_col`` has numbers from 0 that tell a document's copies apart. Documents of very small
+    sources, which are repeated most, are dealt to several tasks before they are copied.
     """
     rates = write_and_read(repetition_rates(docs, weights or {}, other, epochs, text_col, source_col), "repetition_rates")
     d, r = docs.alias("d"), rates.alias("r")
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(f"d.`{id_col}`")), 11) * F.lit(2.0 ** -53)
-    rows = d.join(r, F.col(f"d.`{source_col}`").cast("string").eqNullSafe(F.col("r.source"))).select(
-        F.struct("d.*").alias("doc"), F.size(F.filter("r.cdf", lambda p: p <= drawn)).alias("n"))
-    rows = rows.select("doc", F.posexplode(F.array_repeat(F.lit(0), F.col("n"))).alias("copy", "_"))
+    rows = d.join(r, F.col(f"d.`{source_col}`").cast("string").eqNullSafe(F.col("r.source"))).select(F.struct("d.*").alias("doc"), "r.parts", "r.cdf")
+    single = rows.withColumn("part", F.lit(0).cast("long"))
+    if not rates.filter("parts > 1").isEmpty():
+        many = rows.filter("parts > 1").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        single = single.filter("parts = 1").unionByName(many.repartition(F.col(f"doc.`{id_col}`"), "part"))
+    hashed = F.when(F.col("part") == 0, F.xxhash64(F.lit(seed), F.col(f"doc.`{id_col}`"))).otherwise(F.xxhash64(F.lit(seed), F.col(f"doc.`{id_col}`"), "part"))
+    drawn = F.shiftrightunsigned(hashed, 11) * F.lit(2.0 ** -53)
+    rows = single.select("doc", "part", "parts", F.size(F.filter("cdf", lambda p: p <= drawn)).alias("n"))
+    rows = rows.select("doc", "part", "parts", F.posexplode(F.array_repeat(F.lit(0), F.col("n"))).alias("nth", "_"))
+    rows = rows.select("doc", (F.col("nth") * F.col("parts") + F.col("part")).alias("copy"))
     rows = rows.withColumn("place", F.xxhash64(F.lit(seed + 1), F.col(f"doc.`{id_col}`"), "copy"))
     rows = rows.repartition("place").sortWithinPartitions("place")
     return rows.select(*(F.col(f"doc.`{c}`").alias(c) for c in docs.columns), *([F.col("copy").alias(copy_col)] if copy_col else []))

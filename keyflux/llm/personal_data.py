@@ -100,7 +100,7 @@ def train(spans: DataFrame, rows: int = 20_000, precision: float = 0.95) -> tupl
     threshold. None if one of the classes has fewer than 20 spans or no threshold is precise enough.
     """
     sample = (spans.filter((F.col("kind") < len(STRICT)) & (F.length("match") >= 6))
-              .select("match", "before", "after", F.col("valid").cast("int").alias("label"))
+              .select("match", "before", "after", F.col("valid").cast("int").alias("label")).distinct()
               .withColumn("order", F.xxhash64("match")).orderBy("order", "before", "after").limit(rows))
     sample = write_and_read(sample, "span_sample")
     counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
@@ -123,7 +123,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: counts per strict kind, a digest of the strict spans, and all selected spans.
 
     Spans are ``kind:start:end`` in code points, end exclusive, by start and then kind; a loose span is
-    selected only where it overlaps no strict one. Null texts count as empty and have no spans.
+    selected only where it overlaps no strict one, and only by trees: where the table has too few strict spans to
+    fit any (see ``train``), it has no loose ones either. Null texts count as empty and have no spans.
     """
     rows, spans = propose(docs, id_col, text_col)
     strict = spans.filter("valid").select("row", "kind", "start", "end")

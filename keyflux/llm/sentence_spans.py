@@ -24,7 +24,7 @@ from keyflux.llm.keys import KEY, with_key
 from keyflux.plans.common import write_and_read
 from keyflux.session import ship_package
 
-SENTENCE = re.compile(r"[^.!?\n]*[0-9A-Za-z\x80-\U0010FFFF][^.!?\n]*[.!?\n]*")
+STRETCH, LETTER = re.compile(r"[^.!?\n]+[.!?\n]*"), re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]")  # a sentence is a stretch with a letter
 LONG = 50
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -94,7 +94,7 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             gone = {k for s in spans.as_py() or () for k in range(s["first"], s["last"] + 1)}
             counts.append(len(gone))
             if gone:
-                found = [m.span() for m in SENTENCE.finditer(texts[i])]
+                found = [m.span() for m in STRETCH.finditer(texts[i]) if LETTER.search(texts[i], *m.span())]
                 edges = [0, *(x for k in sorted(gone) for x in found[k]), len(texts[i])]
                 texts[i] = "".join(texts[i][a:b] for a, b in zip(edges[::2], edges[1::2]))
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],

@@ -94,6 +94,7 @@ def judge(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_id", u
     spark = pages.sparkSession
     ship_package(spark)
     name = publish(spark, rules)
+    most = max((r.split("/")[0].count(".") + 1 for r in rules), default=0)  # labels of the longest rule's host
 
     def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = worker_cache("url rules")
@@ -107,8 +108,8 @@ def judge(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_id", u
                 host, path = host.encode().lower(), path.encode()
                 hosts.append(host)
                 paths.append(path)
-                labels = host.split(b".")
-                suffixes = [b".".join(labels[k:]) for k in range(len(labels))] if host else []
+                labels = host.rsplit(b".", most)[-most:] if host and most else []
+                suffixes = [b".".join(labels[k:]) for k in range(len(labels))]
                 probes = [s + path[:n] for s in suffixes for n in digests.path_lengths if n <= len(path)]
                 texts += probes
                 owner += [i] * len(probes)

@@ -1,8 +1,9 @@
 """Benchmark decontamination by winnowing, in DataFrame functions only.
 
 A text's fingerprints are the lowest k-gram hashes of its sliding windows. Two texts that share
-a span of ``window + k - 1`` words share a fingerprint, so with both sizes set from the shortest
-span to be found, the join of fingerprints loses no contaminated document. Only the documents
+a span of ``window + k - 1`` words share a fingerprint, so with both sizes set for spans of 13 words,
+the join of fingerprints loses no document that holds one. Shorter items are whole spans and are
+looked up as such, in a pass of their own that only runs if there are any. Only the documents
 it finds are read again, and their hits extended: every span of 13 words (or whole shorter
 item) that occurs in them is looked up exactly by its hash.
 """
@@ -59,13 +60,24 @@ def with_spans(rows: DataFrame, length: int, name: str) -> DataFrame:
     return sliding(rows, "words", length, lambda a, b: F.xxhash64(a, b), name)
 
 
-def with_fingerprints(rows: DataFrame, shortest: int) -> DataFrame:
-    """Add ``prints``: fingerprints that any shared span of ``shortest`` words has in common."""
-    gram = min(GRAM, shortest)
-    rows = sliding(with_spans(rows, gram, "grams"), "grams", shortest - gram + 1, lambda a, b: F.least(a, b), "lowest")
+def with_fingerprints(rows: DataFrame) -> DataFrame:
+    """Add ``prints``: fingerprints that any shared span of ``SPAN`` words has in common."""
+    rows = sliding(with_spans(rows, GRAM, "grams"), "grams", SPAN - GRAM + 1, lambda a, b: F.least(a, b), "lowest")
     return rows.withColumn("prints", F.array_distinct("lowest")).drop("grams", "lowest")
 
 
+def _holders_of_short_items(docs: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Keys of the documents that hold an item of one of these lengths whole."""
+    whole = None
+    for n in lengths:
+        docs = with_spans(docs, n, f"spans_{n}")
+        own = with_spans(items.filter(F.col("length") == n), n, "spans").select(F.explode_outer("spans").alias("span"))
+        whole = own if whole is None else whole.unionByName(own)
+    spans = F.array_distinct(F.concat(*(f"spans_{n}" for n in lengths)))
+    return (docs.select(*KEY, F.explode_outer(spans).alias("span"))
+            .join(write_and_read(whole.distinct(), "short_items"), "span", "left_semi").select(*KEY))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", min_share: float = 0.05) -> DataFrame:
     """One row per document: its words, those inside spans of benchmark items, and the items.
@@ -78,15 +90,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         benchmark.select(F.col(item_col).cast("string").alias("item"), word_hashes(F.col(item_text_col)).alias("words"))
         .withColumn("length", F.least(F.size("words"), F.lit(SPAN))).filter("length > 0"), "benchmark_words")
     lengths = sorted(r.length for r in items.select("length").distinct().collect())  # 13 at most
-    rows = with_key(docs, id_col, text_col).select(*KEY, word_hashes(F.col(text_col)).alias("words"))
-    rows = with_fingerprints(rows, lengths[0] if lengths else SPAN).select(
-        *KEY, F.size("words").cast("long").alias("n_words"), "prints")
+    words = with_key(docs, id_col, text_col).select(*KEY, word_hashes(F.col(text_col)).alias("words"))
+    rows = with_fingerprints(words).select(*KEY, F.size("words").cast("long").alias("n_words"), "prints")
     rows = write_and_read(rows, "fingerprints")
 
-    prints = write_and_read(with_fingerprints(items, lengths[0] if lengths else SPAN)
+    prints = write_and_read(with_fingerprints(items.filter(F.col("length") == SPAN))
                             .select(F.explode_outer("prints").alias("print")).distinct(), "benchmark_prints")
-    found = write_and_read(rows.select(*KEY, F.explode("prints").alias("print")).join(prints, "print", "left_semi")
-                           .select(*KEY).distinct(), "contamination_candidates")
+    found = rows.select(*KEY, F.explode("prints").alias("print")).join(prints, "print", "left_semi").select(*KEY)
+    if short := [n for n in lengths if n < SPAN]:
+        found = found.unionByName(_holders_of_short_items(words, items, short))
+    found = write_and_read(found.distinct(), "contamination_candidates")
 
     texts = with_key(docs, id_col, text_col).select(*KEY, F.col(text_col).alias("text")).alias("d")
     texts = (texts.join(found.alias("f"), F.col("d._key_id").eqNullSafe(F.col("f._key_id"))
