@@ -2,7 +2,7 @@
 
 Encoding is done entirely in Catalyst: an Avro binary payload is a concatenation of
 zigzag varints and UTF-8 bytes, which Spark builds with ``concat`` over binary values.
-Decoding needs a byte cursor and runs in :mod:`keyflux.functions.avro` instead.
+Decoding needs a byte cursor and runs in :mod:`keyflux.functions.payloads` instead.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 A stored blob is ``[4-byte big-endian length][32-byte fingerprint][Avro payload]``;
 the length counts fingerprint and payload. Headers, routing and evolution are Column
 expressions. Only the payload step (bytes to writer-shaped columns) runs in Python,
-inside an Arrow-batched ``mapInArrow`` on the executors, after every filter.
+inside an Arrow-batched ``mapInArrow`` on the executors, after every filter, for a
+whole batch at once (:mod:`keyflux.functions.payloads`).
 """
 
 from __future__ import annotations
@@ -14,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
 
-from keyflux.functions import avro
+from keyflux.functions import avro, payloads
 from keyflux.functions.binary import (FINGERPRINT_BYTES, FRAME_HEADER_BYTES, bytes_lit, encode_record,
                                       frame, read_uint32_be)
 from keyflux.operators.evolution import unify_versions
@@ -90,35 +90,12 @@ def storage_layout(fmt: RecordFormat) -> tuple[list[tuple[str, T.DataType]], dic
 
 
 def _payload_decoder(fmt: RecordFormat, layout, per_version, body_col: str, as_col: str, start: int):
-    schemas = {v: s for v, s in fmt.versions.items()}
-    arrow_types = {name: to_arrow_type(dt) for name, dt in layout}
+    schemas, columns = dict(fmt.versions), dict(layout)
 
     def decode_batches(batches):
         for batch in batches:
-            bodies = batch.column(body_col).to_pylist()
-            as_versions = batch.column(as_col).to_pylist()
-            out: dict[str, list] = {name: [] for name, _ in layout}
-            ok = []
-            for body, v in zip(bodies, as_versions):
-                rec = None
-                if body is not None and v is not None and v in schemas:
-                    try:
-                        rec = avro.decode(schemas[v], body, start)
-                    except (avro.DecodeError, avro.SchemaError):
-                        rec = None
-                ok.append(rec is not None)
-                m = per_version.get(v, {}) if rec is not None else {}
-                cols_of = {m[k]: val for k, val in rec.items()} if rec is not None else {}
-                for name, _ in layout:
-                    out[name].append(cols_of.get(name))
-            arrays = [batch.column(i) for i in range(batch.num_columns)]
-            names = list(batch.schema.names)
-            for name, _ in layout:
-                arrays.append(pa.array(out[name], type=arrow_types[name]))
-                names.append(name)
-            arrays.append(pa.array(ok, type=pa.bool_()))
-            names.append("_decoded")
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            found, whole = payloads.decode(batch.column(body_col), batch.column(as_col), schemas, start, columns, per_version)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *found.values(), whole], names=[*batch.schema.names, *found, "_decoded"])
 
     return decode_batches
 

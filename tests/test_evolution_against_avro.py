@@ -12,7 +12,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from keyflux.functions import avro
+import plain_avro as avro
 from keyflux.operators.evolution import evolve_column
 
 NESTED = {"type": "record", "name": "Nested", "fields": [{"name": "entry", "type": ["null", "int"], "default": None}]}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keyflux.functions import avro
+import plain_avro as avro
+from keyflux.functions import payloads
 from keyflux.functions.binary import encode_record
 from keyflux.sources.record_schemas import HELD_RECORD_SCHEMA
 from keyflux.sources.tables import KEY_STATE
@@ -42,6 +44,41 @@ def test_decoding_garbage_fails_cleanly(b):
         pass
 
 
+def plain_decode(schema, body):
+    try:
+        return avro.decode(schema, body, 3)
+    except avro.DecodeError:
+        return None
+
+
+EVERY_TYPE = avro.parse_schema({"type": "record", "name": "R", "fields": [
+    {"name": "a", "type": ["int", "null", "string"]}, {"name": "b", "type": {"type": "map", "values": "double"}},
+    {"name": "c", "type": {"type": "enum", "name": "E", "symbols": ["x", "y"]}}, {"name": "d", "type": {"type": "fixed", "name": "F", "size": 2}},
+    {"name": "e", "type": {"type": "array", "items": {"type": "array", "items": "boolean"}}}, {"name": "f", "type": ["bytes", "float"]}]})
+every_type = st.fixed_dictionaries({
+    "a": st.one_of(st.none(), st.integers(-2 ** 31, 2 ** 31 - 1).map(lambda x: {"member0": x, "member1": None}), st.text(max_size=3).map(lambda x: {"member0": None, "member1": x})),
+    "b": st.lists(st.fixed_dictionaries({"key": st.text(max_size=3), "value": st.floats(allow_nan=False)}), max_size=3),
+    "c": st.sampled_from("xy"), "d": st.binary(min_size=2, max_size=2), "e": st.lists(st.lists(st.booleans(), max_size=3), max_size=3),
+    "f": st.one_of(st.binary(max_size=3).map(lambda x: {"member0": x, "member1": None}), st.just({"member0": None, "member1": 1.5}))})
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.tuples(st.one_of(held_records.map(lambda r: (1, avro.encode(HELD, r))), every_type.map(lambda r: (2, avro.encode(EVERY_TYPE, r))),
+                                    st.tuples(st.sampled_from([1, 2, 3, None]), st.binary(max_size=40))), st.integers(0, 60)), max_size=12))
+def test_batch_decoding_equals_the_codec(payload_list):
+    """Whole payloads, payloads cut short, and noise, under two versions."""
+    rows = [(v, b"abc" + (body if keep > 30 else body[:keep])) for (v, body), keep in payload_list] + [(1, None), (2, b"a")]
+    schemas = {1: HELD, 2: EVERY_TYPE}
+    places = {v: {f["name"]: f["name"] for f in s["fields"]} for v, s in schemas.items()}
+    columns = {f["name"]: avro.spark_type(f["type"]) for s in schemas.values() for f in s["fields"]}
+    found, whole = payloads.decode(pa.array([b for _, b in rows], pa.binary()), pa.array([v for v, _ in rows], pa.int32()), schemas, 3, columns, places)
+    found = {k: v.to_pylist() for k, v in found.items()}
+    for i, (version, body) in enumerate(rows):
+        expected = plain_decode(schemas[version], body) if version in schemas and body and len(body) >= 3 else None
+        assert whole[i].as_py() == (expected is not None)
+        assert {k: v[i] for k, v in found.items()} == dict.fromkeys(columns) | (expected or {})
+
+
 def test_column_encoder_equals_codec(spark):
     rows = [
         {"rec_key": "k", "int_value": -5, "decimal_text": "1.5", "instant_ms": 1772323206249,

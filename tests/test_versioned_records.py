@@ -12,7 +12,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from keyflux.functions import avro
+import plain_avro as avro
 from keyflux.functions.binary import bytes_lit, encode_record, frame
 from keyflux.operators import blobs as bl
 from keyflux.operators import evolution as ev
