@@ -38,3 +38,9 @@ def ntz_micros(c) -> Column:
     """Microseconds since 1970 of a timestamp without time zone, taken as UTC."""
     since = (F.col(c) if isinstance(c, str) else c) - F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
     return (since.cast("interval second").cast(T.DecimalType(24, 6)) * 1_000_000).cast(T.LongType())
+
+
+def ntz_of_millis(c) -> Column:
+    """The timestamp without time zone, in UTC, of milliseconds since 1970."""
+    seconds = (F.col(c) if isinstance(c, str) else c).cast(T.DecimalType(20, 0)) / 1000
+    return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType()) + F.make_dt_interval(secs=seconds.cast(T.DecimalType(18, 6)))

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from keyflux.functions import avro, payloads
 from keyflux.functions.binary import (FINGERPRINT_BYTES, FRAME_HEADER_BYTES, bytes_lit, encode_record,
                                       frame, read_uint32_be)
-from keyflux.operators.evolution import unify_versions
+from keyflux.operators.evolution import convert_fields, resolves, unify_versions
 from keyflux.session import ship_package
 from keyflux.sources.registry import RecordFormat
 
@@ -137,7 +137,8 @@ def decode_blobs(blobs: DataFrame, fmt: RecordFormat, on_unknown: str = "quarant
         raise ValueError(f"on_unknown must be quarantine, target or fail, not {on_unknown!r}")
     d = d.withColumn("_decode_as", decode_as.cast(T.IntegerType()))
     d = decode_payloads(d, fmt, body, "_decode_as")
-    unified = unify_versions(d, "_decode_as", fmt.versions, fmt.target,
+    d, versions = convert_fields(d, "_decode_as", fmt.versions, fmt.target, fmt.converters)
+    unified = unify_versions(d, "_decode_as", versions, fmt.target,
                              keep=[*keep, body, "version_id", "frame_status", "_decode_as", "_decoded"])
     status = (F.when(F.col("frame_status") != "ok", F.col("frame_status"))
               .when(F.col("_decode_as").isNull(), F.lit("unknown_writer"))
@@ -153,6 +154,22 @@ def decode_blobs(blobs: DataFrame, fmt: RecordFormat, on_unknown: str = "quarant
                       *[F.when(F.col("_status") == "ok", F.col(n)).alias(n) for n in fields])
 
 
+def upgrade_preflight(blobs: DataFrame, fmt: RecordFormat, body: str = "body") -> DataFrame:
+    """Per candidate target and writer version: the blobs with a whole frame, and how many the target could read.
+
+    Every version of ``fmt`` is a candidate. A blob is readable if its payload holds a whole record of its writer
+    whose values fit the target. Writers that ``fmt`` does not know share a null version and are never readable.
+    """
+    d = frame_check(tag_versions(blobs, fmt, body), body).where(F.col("frame_status") == "ok").select(body, "version_id")
+    d = decode_payloads(d, fmt, body, "version_id")
+    fits = {v: F.col("_decoded") & resolves(d, "version_id", fmt.versions, target) for v, target in sorted(fmt.versions.items())}
+    counts = d.groupBy("version_id").agg(F.count("*").alias("blobs"), *(F.count_if(fit).alias(f"_{v}") for v, fit in fits.items()))
+    targets = F.array(*(F.struct(F.lit(v).alias("target"), F.col(f"_{v}").alias("readable")) for v in fits))
+    return counts.select("version_id", "blobs", F.explode(targets).alias("t")).select(
+        F.col("t.target").alias("target_version"), F.col("version_id").alias("writer_version"), "blobs", "t.readable",
+        (F.col("blobs") - F.col("t.readable")).alias("lost"))
+
+
 def rewrite_blobs(decoded: DataFrame, fmt: RecordFormat, body: str = "body") -> DataFrame:
     """New target-version frames for decodable rows; other rows keep their bytes.
 

@@ -20,6 +20,7 @@ streaming DataFrames and stays in whole-stage codegen.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -278,6 +279,44 @@ def evolve_fields(df: DataFrame, writer: Any, target: Any) -> tuple[list[Column]
     return cols, err
 
 
+def convert_fields(df: DataFrame, version_col: str, versions: dict[int, Any], target: Any,
+                   converters: dict[str, Callable[[Column], Column]]) -> tuple[DataFrame, dict[int, Any]]:
+    """Apply the converters to the fields that versions wrote under another type than the target's.
+
+    Returns the rows with the converted columns, and the versions as if they had written the target's types.
+    """
+    versions = {v: {**s, "fields": list(s["fields"])} for v, s in versions.items()}
+    for rf in target["fields"]:
+        if rf["name"] not in converters:
+            continue
+        want = avro.spark_type(rf["type"])
+        for vid, schema in versions.items():
+            wf = _writer_field(schema, rf)
+            if wf is None or avro.spark_type(wf["type"]) == want:
+                continue
+            source = F.col(field_column(df, wf["name"], wf["type"]))
+            free = [c for c in (rf["name"], f"{rf['name']}_u") if c not in df.columns or df.schema[c].dataType == want]
+            if not free:
+                raise EvolutionError(f"no column is free for the converted field {rf['name']!r}")
+            others = F.col(free[0]) if free[0] in df.columns else F.lit(None)
+            value = F.when(F.col(version_col) == vid, converters[rf["name"]](source)).otherwise(others)
+            df = df.withColumn(free[0], value.cast(want))
+            schema["fields"] = [{**rf} if f is wf else f for f in schema["fields"]]
+    return df, versions
+
+
+def resolves(df: DataFrame, version_col: str, versions: dict[int, Any], target: Any) -> Column:
+    """Whether a row's values, written under its version, fit the target; false for unknown versions."""
+    fits = F.lit(False)
+    for vid, writer in versions.items():
+        try:
+            _, err = evolve_fields(df, writer, target)
+        except EvolutionError:
+            continue
+        fits = F.when(F.col(version_col) == vid, ~F.coalesce(err, F.lit(False)) if err is not None else F.lit(True)).otherwise(fits)
+    return fits
+
+
 def unify_versions(df: DataFrame, version_col: str, versions: dict[int, Any], target: Any,
                    keep: list[str] | None = None) -> DataFrame:
     """Bring rows of several writer versions to ``target``, each in one hop from its own version.

@@ -97,6 +97,21 @@ def keyed_diff(records: DataFrame, order: list[Column] | None = None, keep_prev_
     return diff_from_pairs(pairs, keep_prev_seq, overflow, decimal_type)
 
 
+def diff_corrections(right: DataFrame, published: DataFrame) -> DataFrame:
+    """The differences that are missing in a published table (op 'insert') or wrong there ('update'), with the published values."""
+    old = published.select("seq", F.struct("int_diff", "dec_diff").alias("_old"))
+    same = F.col("int_diff").eqNullSafe(F.col("_old.int_diff")) & F.col("dec_diff").eqNullSafe(F.col("_old.dec_diff"))
+    rows = right.join(old, "seq", "left").withColumn("op", F.when(F.col("_old").isNull(), "insert").when(~same, "update"))
+    return rows.where(F.col("op").isNotNull()).select(
+        "seq", "op", "rec_key", "arrived_at", "int_diff", "dec_diff", F.col("_old.int_diff").alias("old_int_diff"),
+        F.col("_old.dec_diff").alias("old_dec_diff"), "instant_ms", "nested", "option_text", "list_items", "map_entries")
+
+
+def apply_corrections(published: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The published differences with corrections merged in."""
+    return published.join(corrections.select("seq"), "seq", "left_anti").select(DIFF_COLUMNS).unionByName(corrections.select(DIFF_COLUMNS))
+
+
 def with_previous(records: DataFrame, rows_per_task: int | None = None) -> DataFrame:
     """Each distinct record beside its key's previous record, stored values unchanged."""
     pairs = with_previous_record(records, ["seq", "instant_ms", "int_value", "decimal_text"],

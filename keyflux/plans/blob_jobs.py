@@ -90,6 +90,11 @@ def blob_latest_by_owner(spark: SparkSession, base_dir: str) -> DataFrame:
     return last.select("owner_key", "state_name", *[F.col(f"_l.{c}").alias(c) for c in cols])
 
 
+def upgrade_preflight(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which stored blobs each version could read as the next release's record type, by writer version."""
+    return bl.upgrade_preflight(blob_store(spark, base_dir), record_format(spark, base_dir))
+
+
 def blob_level_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per owner and state name, the change in decoded level between consecutive entries."""
     d = _decoded_blobs(spark, base_dir).where(F.col("status") == "ok")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyflux.operators import keyed
@@ -34,14 +34,17 @@ def keyed_diff_event_order(spark: SparkSession, base_dir: str) -> DataFrame:
 EVENT_ORDER = ["ts", "event_id", "event_type", "value", "props"]
 
 
-def user_event_diff(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How each event's counter and value differ from those of the user's previous event."""
-    # Anything but a 32-bit integer under "k" reads as null, and the difference takes null for 0.
+def event_counter() -> Column:
+    """The 32-bit integer under "k" in an event's properties; null where there is none or they are no JSON object."""
     # In brackets, so that text after the object spoils it.
     objects = F.from_json(F.concat(F.lit("["), "props", F.lit("]")), "array<struct<k: int>>", {"allowSingleQuotes": "false"})
-    k = F.when(F.size(objects) == 1, F.get(objects, 0)["k"])
+    return F.when(F.size(objects) == 1, F.get(objects, 0)["k"])
+
+
+def user_event_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each event's counter and value differ from those of the user's previous event."""
     return keyed.keyed_changes(
-        read_table(spark, base_dir, "events").withColumn("k", k), "user_id", EVENT_ORDER, ["event_id", "user_id", "ts"],
+        read_table(spark, base_dir, "events").withColumn("k", event_counter()), "user_id", EVENT_ORDER, ["event_id", "user_id", "ts"],
         {"k_diff": ("k", int_diff), "value_diff": ("value", lambda now, before: now - before)})
 
 
@@ -140,6 +143,21 @@ def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.schema(keyed.keyed_diff(log).schema).parquet(f"{run}/diffs")
 
 
+LATE_PART = 7  # the source partition whose records turn up after the differences were published
+
+
+def keyed_diff_backfill(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What must be corrected in published differences once one source partition's records turn up.
+
+    Writes the published table, the corrections and the table with them merged in.
+    """
+    run, log = out_dir or new_run_dir(spark, "keyed_diff_backfill"), records(spark, base_dir)
+    published = write_and_read(keyed.keyed_diff(log.where(F.col("source_part") != LATE_PART)), "published", path=f"{run}/published")
+    corrections = write_and_read(keyed.diff_corrections(keyed.keyed_diff(log), published), "corrections", path=f"{run}/corrections")
+    keyed.apply_corrections(published, corrections).write.mode("overwrite").parquet(f"{run}/corrected")
+    return corrections
+
+
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) stating what the jobs above return.
 
@@ -269,3 +287,11 @@ d AS (SELECT *, CASE WHEN place = 1 THEN [] ELSE list_filter([
 SELECT seq, rec_key, {utc("arrived_at")} AS arrived_at, CASE WHEN place = 1 THEN 'insert' ELSE 'update' END AS op, changed, before, after
 FROM d WHERE place = 1 OR len(changed) > 0
 """
+
+KEYED_DIFF_BACKFILL_SQL = f"""
+WITH now AS ({KEYED_DIFF_SQL}), published AS ({KEYED_DIFF_SQL.replace("FROM record_log", f"FROM record_log WHERE source_part <> {LATE_PART}")})
+SELECT n.seq, CASE WHEN p.seq IS NULL THEN 'insert' ELSE 'update' END AS op, n.rec_key, n.arrived_at, n.int_diff, n.dec_diff,
+       p.int_diff AS old_int_diff, p.dec_diff AS old_dec_diff, n.instant_ms, n.nested, n.option_text, n.list_items, n.map_entries
+FROM now n LEFT JOIN published p ON n.seq = p.seq
+WHERE p.seq IS NULL OR n.int_diff IS DISTINCT FROM p.int_diff OR n.dec_diff IS DISTINCT FROM p.dec_diff
+"""

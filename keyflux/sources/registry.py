@@ -8,10 +8,11 @@ driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from keyflux.functions import avro
 
@@ -20,11 +21,16 @@ MAX_VERSIONS = 10_000
 
 @dataclass
 class RecordFormat:
-    """A schema lineage: writer versions by id, and the one target version."""
+    """A schema lineage: writer versions by id, and the one target version.
+
+    ``converters`` maps fields of the target to functions of a Column, for versions that wrote the field under
+    a type that does not resolve to the target's by itself, such as text for a number.
+    """
 
     versions: dict[int, Any]
     target_id: int
     fingerprints: dict[int, bytes] = field(default_factory=dict)
+    converters: dict[str, Callable[[Column], Column]] = field(default_factory=dict)
 
     @property
     def target(self) -> Any:
@@ -34,9 +40,10 @@ class RecordFormat:
         return dict(self.versions)
 
     @classmethod
-    def from_schemas(cls, schemas: dict[int, str | dict], target_id: int) -> "RecordFormat":
+    def from_schemas(cls, schemas: dict[int, str | dict], target_id: int,
+                     converters: dict[str, Callable[[Column], Column]] | None = None) -> "RecordFormat":
         versions = {v: avro.parse_schema(s) for v, s in schemas.items()}
-        return cls(versions, target_id, {v: avro.fingerprint(s) for v, s in versions.items()})
+        return cls(versions, target_id, {v: avro.fingerprint(s) for v, s in versions.items()}, converters or {})
 
 
 def load_format(registry: DataFrame) -> RecordFormat:

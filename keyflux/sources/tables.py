@@ -93,6 +93,8 @@ SCHEMAS = {
     "blob_store": BLOB_STORE,
     "versioned_rows": VERSIONED_ROWS,
     "schema_registry": SCHEMA_REGISTRY,
+    "state_blobs": BLOB_STORE,
+    "held_registry": SCHEMA_REGISTRY,
     "events": EVENTS,
 }
 

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["record_log", "record_log_hot", "key_state", "blob_store", "versioned_rows", "schema_registry", "events"]
+TABLES = ["record_log", "record_log_hot", "key_state", "blob_store", "versioned_rows", "schema_registry", "events", "state_blobs", "held_registry"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -12,6 +12,7 @@ BATCH = [
     ("keyed_jobs", "keyed_diff", "KEYED_DIFF_SQL"),
     ("keyed_jobs", "keyed_diff_event_order", "KEYED_DIFF_EVENT_ORDER_SQL"),
     ("keyed_jobs", "keyed_diff_hot_key", "KEYED_DIFF_HOT_KEY_SQL"),
+    ("keyed_jobs", "keyed_diff_backfill", "KEYED_DIFF_BACKFILL_SQL"),
     ("keyed_jobs", "user_event_diff", "USER_EVENT_DIFF_SQL"),
     ("keyed_jobs", "with_previous", "WITH_PREVIOUS_SQL"),
     ("keyed_jobs", "changed_fields", "CHANGED_FIELDS_SQL"),
@@ -44,6 +45,7 @@ BATCH = [
     ("version_jobs", "evolve_alias", "EVOLVE_ALIAS_SQL"),
     ("version_jobs", "unify_versions", "UNIFY_VERSIONS_SQL"),
     ("version_jobs", "unify_versions_domain", "UNIFY_VERSIONS_DOMAIN_SQL"),
+    ("archive_jobs", "events_archive_upgrade", "EVENTS_ARCHIVE_UPGRADE_SQL"),
     ("blob_jobs", "frame_check", "FRAME_CHECK_SQL"),
     ("blob_jobs", "tag_versions", "TAG_VERSIONS_SQL"),
     ("blob_jobs", "blob_version_counts", "BLOB_VERSION_COUNTS_SQL"),

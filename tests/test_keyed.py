@@ -193,3 +193,12 @@ def test_widened_difference_does_not_wrap(spark):
     got = {r["seq"]: r["int_diff"] for r in keyed.keyed_diff(frame_of(spark, WORKED), overflow="widen").collect()}
     assert got[8] == -2147483648 - 1
     assert got[3] == 15
+
+
+def test_corrected_differences_need_no_more_corrections(spark, sf0001):
+    from keyflux.plans.keyed_jobs import keyed_diff_backfill
+
+    run = new_run_dir(spark, "test-backfill")
+    assert {r.op for r in keyed_diff_backfill(spark, sf0001, run).collect()} == {"insert", "update"}
+    right, corrected = keyed.keyed_diff(records(spark, sf0001)), spark.read.parquet(f"{run}/corrected")
+    assert keyed.diff_corrections(right, corrected).count() == 0 and corrected.count() == right.count()
