@@ -12,8 +12,8 @@ edits share far fewer shingles than words; shingles only choose which pairs are
 Exact copies are one text from the start. Texts that agree in an entry form a bucket. Small
 buckets are compared in full. In larger ones each text first meets the most central text, whose
 entries many others share, as those of an original among its edited copies are; this joins most
-of a group of near copies. Texts of large buckets that are still in different classes are then
-compared by the shingles that few of them hold, which tell documents of one template apart.
+of a group of near copies. Those it leaves out meet the central texts of their other buckets. Texts of
+large buckets that are still in different classes are then compared by the shingles that few of them hold, which tell documents of one template apart.
 Pairs without such a shingle in common that are almost all template are compared if their shingles
 alone reach the threshold.
 """
@@ -177,16 +177,26 @@ def _meeting(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return _both(pairs.distinct(), texts.select("text", "sketch")).filter(F.size(same) > 1).select("a", "b")
 
 
-def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs (a, b) of small buckets, and of each text with the most central text of its largest and its smallest large bucket."""
+def _leaders(shared: DataFrame) -> DataFrame:
+    """The most central text of every large bucket."""
+    large = shared.filter(F.col("size") > FEW)
+    central = large.groupBy("text").agg(F.sum("size").alias("central"))
+    return large.join(central, "text").groupBy(*BUCKET).agg(F.max(F.struct("central", "text"))["text"].alias("leader"))
+
+
+def _led(members: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts with the leaders of their buckets."""
+    return members.join(leaders, BUCKET).filter("leader != text").select(F.least("leader", "text").alias("a"), F.greatest("leader", "text").alias("b"))
+
+
+def _first_pairs(shared: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Pairs (a, b) of small buckets, and of each text with the leaders of its largest and its smallest large bucket."""
     small, large = shared.filter(F.col("size") <= FEW), shared.filter(F.col("size") > FEW)
     full = small.select(*BUCKET, F.col("text").alias("a")).join(small.select(*BUCKET, F.col("text").alias("b")), BUCKET).filter("a < b")
     own = F.struct("size", *BUCKET)
-    texts = large.groupBy("text").agg(F.sum("size").alias("central"), F.max(own).alias("most"), F.min(own).alias("least"))
-    leaders = large.join(texts.select("text", "central"), "text").groupBy(*BUCKET).agg(F.max(F.struct("central", "text"))["text"].alias("leader"))
-    met = texts.select("text", F.explode(F.array_distinct(F.array("most", "least"))).alias("own")).select("text", "own.*")
-    led = met.join(leaders, BUCKET).filter("leader != text").select(F.least("leader", "text").alias("a"), F.greatest("leader", "text").alias("b"))
-    return full.select("a", "b").unionByName(led)
+    met = large.groupBy("text").agg(F.max(own).alias("most"), F.min(own).alias("least"))
+    met = met.select("text", F.explode(F.array_distinct(F.array("most", "least"))).alias("own")).select("text", "own.*")
+    return full.select("a", "b").unionByName(_led(met, leaders))
 
 
 def _unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
@@ -255,10 +265,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return (_both(pairs, words.select("text", "words")).select("a", "b", "words_a", "words_b")
                 .mapInArrow(_verify(threshold), "a long, b long, near boolean").filter("near").select("a", "b"))
 
-    pairs = write_and_read(_meeting(_first_pairs(shared), texts), "candidate_pairs")
-    links = near(pairs, with_words(pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()))
-    roots = write_and_read(connected(links), "first_classes")
+    def linked(pairs: DataFrame) -> DataFrame:
+        pairs = write_and_read(_meeting(pairs, texts), "candidate_pairs")
+        return near(pairs, with_words(pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()))
+
+    leaders = write_and_read(_leaders(shared), "leaders")
+    roots = write_and_read(connected(linked(_first_pairs(shared, leaders))), "first_classes")
     unsettled = write_and_read(_unsettled(shared, roots), "unsettled_entries")
+    if not unsettled.isEmpty():  # texts outside their bucket's largest class meet the leaders of all their buckets
+        links = linked(_led(unsettled.filter("class != main").select(*BUCKET, "text"), leaders))
+        roots = write_and_read(connected(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))), "next_classes")
+        unsettled = write_and_read(_unsettled(shared, roots), "unsettled_entries")
     if not unsettled.isEmpty():
         words = with_words(unsettled.select("text", "class").distinct())
         sets = write_and_read(words.mapInArrow(_shingle_sets, "text long, class long, shingles array<long>"), "shingle_sets")
