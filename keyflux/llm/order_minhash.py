@@ -211,16 +211,19 @@ def _unsettled(shared: DataFrame, roots: DataFrame) -> DataFrame:
 def _later_pairs(unsettled: DataFrame, sets: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """All pairs (a, b) of different classes in large buckets that can reach the threshold."""
     held = sets.select("text", "class", F.explode("shingles").alias("shingle"))
-    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).filter(F.col("holders") <= FEW)
-    rare = write_and_read(held.join(holders, "shingle"), "rare_shingles")
-    facts = (sets.select("text", F.size("shingles").alias("n")).join(rare.groupBy("text").agg(F.count("*").alias("rare")), "text", "left")
-             .select("text", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("common")))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("text").alias("text")).filter(F.col("holders") <= FEW)
+    holders = write_and_read(holders, "shingle_holders")
+    # Most rare shingles have one holder, which is known without looking the shingle up again.
+    alone = holders.filter("holders = 1").groupBy("text").agg(F.count("*").alias("alone"))
+    rare = write_and_read(held.join(holders.filter("holders > 1").select("shingle"), "shingle"), "rare_shingles")
+    facts = (sets.select("text", F.size("shingles").alias("n")).join(alone, "text", "left")
+             .join(rare.groupBy("text").agg(F.count("*").alias("rare")), "text", "left")
+             .select("text", "n", (F.col("n") - F.coalesce("alone", F.lit(0)) - F.coalesce("rare", F.lit(0))).alias("common")))
     facts = write_and_read(facts, "shingle_counts")
 
     def reach(same: Column, threshold: float = threshold) -> Column:  # the most that two texts can have in common must do
         return same >= threshold * (F.col("n_a") + F.col("n_b") - same)
 
-    rare = rare.filter("holders > 1")
     a, b = (rare.select("shingle", F.col("text").alias(x), F.col("class").alias(f"class_{x}")) for x in ("a", "b"))
     by_rare = a.join(b, "shingle").filter("a < b and class_a != class_b").groupBy("a", "b").agg(F.count("*").alias("same"))
     by_rare = _both(by_rare, facts).filter(reach(F.least("common_a", "common_b") + F.col("same"), LEAST_SHARED)).select("a", "b")
