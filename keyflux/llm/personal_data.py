@@ -93,23 +93,23 @@ def _features(spans: DataFrame) -> DataFrame:
         *(f"f_{k}" for k in FEATURES))
 
 
-def train(spans: DataFrame, rows: int = 20_000, precision: float = 0.95) -> tuple[GBTClassificationModel, float] | None:
+def train(spans: DataFrame, precision: float = 0.95) -> tuple[GBTClassificationModel, float] | None:
     """Boosted trees that tell checked spans from failed ones, and the score above which they are that precise.
 
-    Fitted on at most ``rows`` distinct spans of the strict kinds, chosen by hash; a fifth of them sets the
+    Learns from all distinct spans of the strict kinds: four in five, by hash, fit the trees and the others set the
     threshold. None if one of the classes has fewer than 20 spans or no threshold is precise enough.
     """
-    sample = (spans.filter((F.col("kind") < len(STRICT)) & (F.length("match") >= 6))
-              .select("match", "before", "after", F.col("valid").cast("int").alias("label")).distinct()
-              .withColumn("order", F.xxhash64("match")).orderBy("order", "before", "after").limit(rows))
-    sample = write_and_read(sample, "span_sample")
-    counts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    known = (spans.filter((F.col("kind") < len(STRICT)) & (F.length("match") >= 6))
+             .select("match", "before", "after", F.col("valid").cast("int").alias("label")).distinct()
+             .withColumn("order", F.xxhash64("match")).repartition("order").sortWithinPartitions("order", "match", "before", "after", "label"))
+    known = write_and_read(known, "known_spans")
+    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if min(counts.get(0, 0), counts.get(1, 0)) < 20:
         return None
-    sample = _features(sample)
+    known = _features(known)
     held = F.pmod("order", F.lit(5)) == 0
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(sample.filter(~held))
-    scores = (model.transform(sample.filter(held)).select(F.round(vector_to_array("probability")[1], 2).alias("score"), "label")
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=1).fit(known.filter(~held))
+    scores = (model.transform(known.filter(held)).select(F.round(vector_to_array("probability")[1], 2).alias("score"), "label")
               .groupBy("score").agg(F.sum("label").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
     threshold, right, total = None, 0, 0
     for r in scores:  # at most 101 scores

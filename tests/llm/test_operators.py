@@ -330,6 +330,15 @@ def test_personal_data_places_in_code_points(spark):
     assert spans == [("email", "ab.c@x.example.org"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (386) 555-3733")]
 
 
+def test_personal_data_is_learnt_from_every_span(spark, monkeypatch):
+    fitted, fit = [], personal_data.GBTClassifier.fit
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", lambda self, rows: (fitted.append(rows.count()), fit(self, rows))[1])
+    # Addresses made up for the test; those of odd rows are out of range.
+    docs = spark.range(30_000).selectExpr("id as doc_id", "concat('host ', id % 2 * 300, '.1.', id div 250, '.', id % 250) as text")
+    personal_data.find_personal_data(docs).count()
+    assert fitted == [docs.where("pmod(xxhash64(substr(text, 6)), 5) != 0").count()] and fitted[0] > 20_000
+
+
 def test_a_tiny_source_is_repeated_by_many_small_draws(spark):
     docs = spark.range(2000).selectExpr("id as doc_id", "repeat('x', 999) as text", "if(id = 0, 'tiny', 'large') as source").withColumn(
         "text", F.when(F.col("doc_id") == 0, "Too short").otherwise(F.col("text")))
