@@ -9,6 +9,8 @@ duplicates, its output.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +96,27 @@ def run_once(spark: SparkSession, start: Callable[[], StreamingQuery], partition
                 spark.conf.set(k, v)
 
 
+ROWS_PER_PART_CONF = "keyflux.streaming.rowsPerPart"
+DEFAULT_ROWS_PER_PART = 250_000
+
+
+@contextmanager
+def dealt_by_size(batch: DataFrame, *beside: DataFrame | None) -> Iterator[None]:
+    """Shuffle a batch, and stored tables that are read beside it, in parts of a bounded size.
+
+    A stream keeps the number of partitions of its first start, so without this a task's share would grow with the
+    batch. For batches of stored columns only, since these are counted without reading them.
+    """
+    conf, key = batch.sparkSession.conf, "spark.sql.shuffle.partitions"
+    rows = sum(x.count() for x in (batch, *beside) if x is not None)
+    own = conf.get(key)
+    conf.set(key, str(max(int(own), -(-rows // conf_int(batch.sparkSession, ROWS_PER_PART_CONF, DEFAULT_ROWS_PER_PART)))))
+    try:
+        yield
+    finally:
+        conf.set(key, own)
+
+
 def batch_folder_writer(outputs: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]],
                         partition_by: dict[str, list[str]] | None = None):
     """A foreachBatch function writing each output to ``<path>/batch_id=<id>`` (overwrite: idempotent)."""
@@ -170,13 +193,14 @@ def order_violations_writer(violations: str, memory: str, partition_col: str = "
     seen = SeenRecords(f"{memory}/seen")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = seen.new(batch.select(partition_col, "seq", "arrived_at", "instant_ms"), batch_id).drop("arrival_date")
-        if batch_id > 0:
-            before = batch.sparkSession.read.schema(rows.select(partition_col, "instant_ms").schema)
-            rows = rows.unionByName(before.parquet(f"{memory}/maxima/batch_id={batch_id - 1}"), allowMissingColumns=True)
-        order_violations(rows, partition_col).write.mode("overwrite").parquet(f"{violations}/batch_id={batch_id}")
-        (rows.groupBy(partition_col).agg(F.max("instant_ms").alias("instant_ms"))
-         .write.mode("overwrite").parquet(f"{memory}/maxima/batch_id={batch_id}"))
+        with dealt_by_size(batch):
+            rows = seen.new(batch.select(partition_col, "seq", "arrived_at", "instant_ms"), batch_id).drop("arrival_date")
+            if batch_id > 0:
+                before = batch.sparkSession.read.schema(rows.select(partition_col, "instant_ms").schema)
+                rows = rows.unionByName(before.parquet(f"{memory}/maxima/batch_id={batch_id - 1}"), allowMissingColumns=True)
+            order_violations(rows, partition_col).write.mode("overwrite").parquet(f"{violations}/batch_id={batch_id}")
+            (rows.groupBy(partition_col).agg(F.max("instant_ms").alias("instant_ms"))
+             .write.mode("overwrite").parquet(f"{memory}/maxima/batch_id={batch_id}"))
 
     return write
 
@@ -194,14 +218,15 @@ def ingest_writer(table: str, quarantine: str, memory: str) -> Callable[[DataFra
     seen = SeenRecords(memory)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = seen.new(batch, batch_id).dropDuplicates(["seq"]).persist()
-        try:
-            ok = decimal_text_is_valid("decimal_text")
-            good = new.where(ok).select("arrived_at", "source_part", *from_storage_columns(), "arrival_date")
-            bad = new.where(~ok).select("seq", "decimal_text", "arrived_at", "rec_key", "arrival_date")
-            for rows, path in ((good, table), (bad, quarantine)):
-                rows.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{path}/batch_id={batch_id}")
-        finally:
-            new.unpersist()
+        with dealt_by_size(batch):
+            new = seen.new(batch, batch_id).dropDuplicates(["seq"]).persist()
+            try:
+                ok = decimal_text_is_valid("decimal_text")
+                good = new.where(ok).select("arrived_at", "source_part", *from_storage_columns(), "arrival_date")
+                bad = new.where(~ok).select("seq", "decimal_text", "arrived_at", "rec_key", "arrival_date")
+                for rows, path in ((good, table), (bad, quarantine)):
+                    rows.write.mode("overwrite").partitionBy("arrival_date").parquet(f"{path}/batch_id={batch_id}")
+            finally:
+                new.unpersist()
 
     return write

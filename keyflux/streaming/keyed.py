@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from keyflux.operators import keyed
 from keyflux.operators.ordered import pair_with_previous
+from keyflux.streaming.jobs import dealt_by_size
 from keyflux.streaming.last_records import LastRecords, StoredForm
 
 RECORD_FIELDS = ["source_part", "int_value", "decimal_text", "instant_ms", "nested", "option_text", "list_items", "map_entries"]
@@ -56,21 +57,22 @@ def pairs_writer(state: LastRecords, carry: Sequence[str], rows: Callable[[DataF
     order = [F.col(c) for c in state.order]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        held = state.read(batch.sparkSession, batch_id, batch.select(state.key).distinct())
-        records, late = batch, None
-        if held is not None:
-            held = held.persist()
-            records, late = split_late(batch, held, state)
-            records = records.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
-        pairs = pair_with_previous(records.withColumn("_at", F.struct(*order)), [state.key], order, list(carry), "_at").drop("_at")
-        if held is not None:
-            pairs = pairs.filter("not _held").drop("_held")
-        rows(pairs).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        if late is not None:
-            late.write.mode("overwrite").parquet(f"{sink}-behind/batch_id={batch_id}")
-        state.write(records, batch_id)
-        if held is not None:
-            held.unpersist()
+        with dealt_by_size(batch, state.stored(batch.sparkSession, batch_id)):
+            held = state.read(batch.sparkSession, batch_id, batch.select(state.key).distinct())
+            records, late = batch, None
+            if held is not None:
+                held = held.persist()
+                records, late = split_late(batch, held, state)
+                records = records.withColumn("_held", F.lit(False)).unionByName(held.withColumn("_held", F.lit(True)), allowMissingColumns=True)
+            pairs = pair_with_previous(records.withColumn("_at", F.struct(*order)), [state.key], order, list(carry), "_at").drop("_at")
+            if held is not None:
+                pairs = pairs.filter("not _held").drop("_held")
+            rows(pairs).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+            if late is not None:
+                late.write.mode("overwrite").parquet(f"{sink}-behind/batch_id={batch_id}")
+            state.write(records, batch_id)
+            if held is not None:
+                held.unpersist()
 
     return write
 

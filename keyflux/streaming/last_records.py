@@ -68,15 +68,21 @@ class LastRecords:
             parts.append(rows.select(self.key, *self.order, *known, F.struct("batch_id", F.lit(form.number)).alias("_written")))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else None
 
-    def read(self, spark: SparkSession, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
-        """The last record of every key, or of those in ``keys``, as it was before a batch or is now; None if none is stored."""
+    def stored(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The stored rows that tell every key's last record before a batch or now; None if none is stored."""
         rows = self._stored(spark)
         if rows is None:
             return None
         batch = F.col("_written.batch_id")
         if before is None:
             before = (rows.agg(F.max(batch)).first()[0] or 0) + 1
-        rows = rows.filter((batch < before) & (batch >= before // FULL_EVERY * FULL_EVERY - 1))
+        return rows.filter((batch < before) & (batch >= before // FULL_EVERY * FULL_EVERY - 1))
+
+    def read(self, spark: SparkSession, before: int | None = None, keys: DataFrame | None = None) -> DataFrame | None:
+        """The last record of every key, or of those in ``keys``, as it was before a batch or is now; None if none is stored."""
+        rows = self.stored(spark, before)
+        if rows is None:
+            return None
         if keys is not None:
             rows = rows.join(keys, rows[self.key].eqNullSafe(keys[self.key]), "left_semi")
         columns = [c for c in rows.columns if c not in (self.key, "_written")]

@@ -120,6 +120,18 @@ def test_stream_equals_batch_for_any_arrival_split(spark, cuts):
         {r["rec_key"]: r["seq"] for r in keyed.latest_by_key(df).collect()}
 
 
+def test_a_large_batch_is_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "DEFAULT_ROWS_PER_PART", 50)
+    run, batch = new_run_dir(spark, "test-stream-parts"), frame_of(spark, [record(i, f"k{i % 200}", i, i, f"{i}") for i in range(2400)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        skeyed.keyed_diff_writer(skeyed.record_state(f"{run}/ck"), f"{run}/sink")(batch, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    rows = [r["count"] for r in spark.read.parquet(f"{run}/sink").groupBy(F.input_file_name()).count().collect()]
+    assert sum(rows) == 2200 and max(rows) < 200
+
+
 def test_stream_keeps_records_that_come_late_apart(spark):
     rows = [record(i, key, i, i * i, f"{i}") for key in ("a", None) for i in range(1, 9)]
     run = new_run_dir(spark, "test-stream-late")
