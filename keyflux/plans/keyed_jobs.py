@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from keyflux.sources.tables import read_table
 from keyflux.plans.common import DEC_SQL, RECORDS_SQL, WRAP_DIFF_SQL, records, utc, write_and_read
 from keyflux.session import new_run_dir
 from keyflux.functions.text import int_diff
-from keyflux.functions.timeutil import utc_date, utc_instant
+from keyflux.functions.timeutil import utc_date
 
 
 def keyed_diff(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,9 +113,9 @@ def event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
     """The keyed difference computed one arrival day at a time from the previous day's snapshot.
 
-    Each step reads only its day's rows (a pushed-down filter) and the snapshot the
-    step before wrote; it appends that day's differences and writes a new snapshot in
-    which keys untouched that day carry forward.
+    The log is first stored by arrival day, so each step reads only its day's files and
+    the snapshot the step before wrote; it appends that day's differences and writes a
+    new snapshot in which keys untouched that day carry forward.
     """
     log = records(spark, base_dir)
     day = utc_date("arrived_at")
@@ -128,12 +126,11 @@ def keyed_diff_chained(spark: SparkSession, base_dir: str) -> DataFrame:
     days = [r["d"] for r in per_day]
     most = max((r["m"] for r in per_day), default=0)
     run = new_run_dir(spark, "keyed_diff_chained")
+    log.select(*HELD_COLUMNS, day.alias("day")).write.partitionBy("day").parquet(f"{run}/days")
     empty = spark.createDataFrame([], log.select(*HELD_COLUMNS).schema)
     snapshot = empty
     for i, d in enumerate(days):
-        lo = utc_instant(d)
-        hi = utc_instant(d + dt.timedelta(days=1))
-        todays = log.where((F.col("arrived_at") >= lo) & (F.col("arrived_at") < hi))
+        todays = spark.read.schema(empty.schema).parquet(f"{run}/days/day={d.isoformat()}")
         diffs = keyed_diff_from_snapshot(todays, snapshot, max_key_rows=most)
         diffs.write.mode("append").parquet(f"{run}/diffs")
         nxt = snapshot_upsert(snapshot, todays).select(*HELD_COLUMNS)
