@@ -5,25 +5,23 @@ The tree's states are contexts of one or more preceding words. A context is cons
 enough from those after its own suffix. A state's distribution is smoothed with that of the next shorter
 one, and each word is scored in the longest state that fits.
 
-More text gives more contexts and finer distributions, up to the size of a tree that a task can hold: it
-tells the ``SYMBOLS`` most frequent words apart and has at most ``FOLLOWERS`` counts of following words per
-context length, the highest. What is left out of a state goes to its shorter one. Other words share one
-symbol in the tree and are told apart by their own frequency.
-
-Word frequencies are exact and unbounded, so they are never sent whole to anyone: texts are
-stored as blocks of word numbers, and each block gets the counts of its own words by a shuffle.
+The tree grows with the training texts without a bound, so nobody holds it whole. Texts are stored as blocks of
+word numbers. A block asks for what it needs of the tree: it sends its own part of each count, and gets back the
+sums over all blocks for the words, contexts and followers that it holds itself. Counts are dealt over tasks by
+a hash of the words, not by context, so a context with very many followers is spread as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Generator, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from keyflux.llm.arrow_words import text_slices, word_codes
 from keyflux.plans.common import write_and_read
@@ -31,128 +29,172 @@ from keyflux.session import ship_package
 
 BLOCK_BYTES = 16 << 20
 END = "\n"
-SYMBOLS, FOLLOWERS, MIN_COUNT = 2_000, 100_000, 20
+MIN_COUNT = 20
+
+REQUEST = "block long, round int, request int, part int, size int, deep int, keys binary, amounts binary"
+REQUEST_SCHEMA = pa.schema([("block", pa.int64()), *((c, pa.int32()) for c in ("round", "request", "part", "size", "deep")),
+                            ("keys", pa.binary()), ("amounts", pa.binary())])
+ANSWER = "block long, round int, request int, part int, size int, sums binary, total long, distinct long, single long"
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte by byte of their width, since most have the same high bytes."""
+    return pa.compress(values.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: pa.Scalar, size: int, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    raw = np.frombuffer(pa.decompress(data.as_buffer(), size * width, "zstd"), np.uint8)
+    return np.ascontiguousarray(raw.reshape(width, size).T).view(dtype).ravel()
 
 
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_slices(batches, max_bytes=BLOCK_BYTES):
         counts, codes, words = word_codes(piece.column(2))
-        tokens = np.insert(codes, np.cumsum(counts), len(words)).astype(np.int32)
-        trained = np.repeat(~piece.column(1).to_numpy(zero_copy_only=False), counts + 1)
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, [*words, END]), np.uint64, len(words) + 1).view(np.int64)
-        seen = np.bincount(tokens[trained], minlength=len(hashes))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, [*words, END]), np.uint64, len(words) + 1)
+        hashes, places = np.unique(hashes, return_inverse=True)
+        tokens = places[np.insert(codes, np.cumsum(counts), len(words))].astype(np.int32)
         yield pa.RecordBatch.from_arrays(
-            [pa.array([x]) for x in (piece.column(0).to_pylist(), piece.column(1).to_pylist())]
-            + [pa.array([(counts + 1).astype(np.int32)]), pa.array([tokens.tobytes()]), pa.array([hashes]), pa.array([seen.astype(np.int64)])],
-            ["ids", "held", "lengths", "tokens", "words", "seen"])
+            [pa.array([x]) for x in (piece.column(0).to_pylist(), piece.column(1).to_pylist(), (counts + 1).astype(np.int32),
+                                     _pack(tokens), np.int32(len(hashes)), _pack(np.diff(hashes, prepend=np.uint64(0))))],
+            ["ids", "held", "lengths", "tokens", "kinds", "words"])
 
 
-def _find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(place, found) of each wanted value in a sorted array."""
-    if not len(known):
-        return np.zeros(len(wanted), np.int64), np.zeros(len(wanted), bool)
-    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    return at, known[at] == wanted
+def _followed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """A hash of each context with the word after it."""
+    x = (context ^ (context >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + word
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
 
 
-class Tree:
-    """Symbols (hashes of the frequent words), their own probabilities, and the kept contexts per length.
+def probabilities(words: np.ndarray, tokens: np.ndarray, trained: np.ndarray, depth: int,
+                  whole: tuple[int, int, int] | None) -> Generator[list, list, tuple]:
+    """The probability of each token of a block in its longest state.
 
-    A context is a number whose digits, to the base ``len(symbols) + 1``, are its words' symbols, the latest last;
-    0 stands for all other words. A level holds its contexts, each with the weight of the shorter one and the sum of all
-    weights, and the counts of (context, next symbol), both as sorted numbers.
+    ``words`` are sorted hashes that ``tokens`` index; ``whole`` holds the training tokens, the distinct words among them
+    and those that came once, known after the first answer. Yields lists of requests (sorted keys, amounts by row) and is
+    sent what ``answer`` makes of the amounts' sums over all blocks. Returns the probabilities, the words' counts and the
+    kept contexts per length.
     """
-
-    def __init__(self, symbols: np.ndarray, root: np.ndarray):
-        self.symbols, self.base, self.root = symbols, len(symbols) + 1, root
-        self.levels: list[tuple] = []
-
-    def symbols_of(self, words: np.ndarray) -> np.ndarray:
-        at, found = _find(self.symbols, words)
-        return np.where(found, at + 1, 0)
-
-    def given(self, context: np.ndarray, symbol: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        """The probability of each symbol in the longest state among the last ``length`` symbols of its context."""
-        p = self.root[symbol]
-        for size, (contexts, shorter, weights, pairs, counts) in enumerate(self.levels, 1):
-            suffix = context % self.base ** size
-            at, known = _find(contexts, suffix)
-            use = np.flatnonzero(known & (length >= size))
-            place, seen = _find(pairs, suffix[use] * self.base + symbol[use])
-            count = np.where(seen, counts[place], 0) if len(counts) else 0
-            p[use] = (count + shorter[at[use]] * p[use]) / weights[at[use]]
-        return p
-
-    def grow(self, contexts: np.ndarray, total: np.ndarray, pairs: np.ndarray, counts: np.ndarray) -> None:
-        """Add the next length: sorted contexts with their counts, and those of the symbols after them (sorted, the known ones)."""
-        at, known = _find(contexts, pairs // self.base)
-        at, pairs, counts = at[known], pairs[known], counts[known]
-        parent = self.given(pairs // self.base, pairs % self.base, len(self.levels))
-        kinds, seen = np.bincount(at, minlength=len(contexts)), np.bincount(at, counts, len(contexts))
-        expected, rest = np.bincount(at, parent, len(contexts)), total - seen
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.bincount(at, counts * np.log(counts / total[at] / parent), len(contexts)).astype(np.float64)
-            gain += np.where(rest > 0, rest * np.log(rest / total / np.maximum(1 - expected, 1e-12)), 0)
-        # The divergence must outweigh the cost of describing the context's own distribution; symbols left out came once.
-        kept = gain > 0.5 * (kinds + rest) * np.log(np.maximum(total, 2))
-        self.levels.append((contexts[kept], (rest + kinds + 1)[kept], (total + kinds + 1)[kept], pairs[kept[at]], counts[kept[at]]))
-
-
-def contexts_before(symbols: np.ndarray, length: int, base: int) -> np.ndarray:
-    """The ``length`` symbols before each token as one number; wrong for the first tokens of a text."""
-    context = np.zeros(len(symbols), np.int64)
-    for back in range(length, 0, -1):
-        context[back:] = context[back:] * base + symbols[:-back]
-    return context
-
-
-def _places(lengths: np.ndarray) -> np.ndarray:
-    return np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-
-def _followers(tree: Tree, wanted: np.ndarray | None, length: int) -> Callable:
-    """Counts of (context, next symbol) in the training texts of a block, for the wanted contexts."""
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                held, lengths, words = (batch.column(k)[i].values.to_numpy(zero_copy_only=False) for k in (0, 1, 3))
-                symbols = tree.symbols_of(words)[np.frombuffer(batch.column(2)[i].as_buffer(), np.int32)]
-                context = contexts_before(symbols, length, tree.base)
-                use = np.repeat(~held, lengths) & (_places(lengths) >= length)
-                if wanted is not None:
-                    use &= _find(wanted, context)[1]
-                pairs, n = np.unique(context[use] * tree.base + symbols[use], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
-
-    return count
-
-
-def _highest(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(keys, counts) of the ``FOLLOWERS`` highest counts, by key."""
-    top = counts.orderBy(F.desc("n"), "key").limit(FOLLOWERS).toPandas().sort_values("key")
-    return top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
-
-
-def _scores(tree: Tree, tokens: int, kinds: int, unknown: float, rare: float, depth: int) -> Callable:
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                ids, held, lengths, words, totals = (batch.column(k)[i].values for k in (0, 1, 2, 4, 5))
-                lengths, words, totals = (x.to_numpy(zero_copy_only=False) for x in (lengths, words, totals))
-                codes = np.frombuffer(batch.column(3)[i].as_buffer(), np.int32)
-                starts = np.cumsum(lengths) - lengths
-                own = tree.symbols_of(words)
-                symbols = own[codes]
-                # A word without a symbol of its own has its share of what such words have together.
-                among = np.where(totals > 0, (1 - unknown) * totals / max(tokens, 1), unknown) / rare
-                within = np.where(own == 0, np.log10(among), 0.0)
-                model = np.log10(tree.given(contexts_before(symbols, depth, tree.base), symbols, _places(lengths))) + within[codes]
-                base = np.log10((totals + 1) / (tokens + kinds + 1))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, held, pa.array(lengths.astype(np.int64)), pa.array(np.add.reduceat((totals > 0)[codes], starts, dtype=np.int64)),
-                     pa.repeat(pa.scalar(tokens, pa.int64()), len(lengths)),
-                     pa.array(np.add.reduceat(base[codes], starts)), pa.array(np.add.reduceat(model, starts))],
-                    ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    [[total]] = yield [(words, np.bincount(tokens[trained], minlength=len(words))[None])]
+    count, _, single = whole
+    unknown = (single + 1) / (count + 1)
+    p = np.where(total > 0, (1 - unknown) * total / max(count, 1), unknown)[tokens]
+    end = np.searchsorted(words, np.uint64(xxhash.xxh64_intdigest(END)))
+
+    at, grams, place, n, states, kept_contexts = np.arange(len(tokens), dtype=np.int32), words, tokens, total, None, []
+    for length in range(1, depth + 2):
+        requests = [] if states is None else [states[:2]]
+        if length <= depth:
+            # What came often enough is a context of the token after it.
+            often = n >= MIN_COUNT
+            use = often[place] & (tokens[at] != end)
+            contexts, occurs, state, after = grams[often], n[often], (np.cumsum(often, dtype=np.int32) - 1)[place[use]], at[use] + 1
+            grams, place = np.unique(_followed(contexts[state], words[tokens[after]]), return_inverse=True)
+            place = place.astype(np.int32)
+            requests.append((grams, np.bincount(place, trained[after], len(grams))[None]))
+        answers = yield requests
+        if states is not None:
+            keys, _, times, held_by, where, follows = states
+            kinds = answers[0][0]
+            kept = kinds > 0
+            kept_contexts.append(keys[kept])
+            smooth = (follows + (kinds[held_by] + 1) * p[where]) / (times + kinds + 1)[held_by]
+            p[where] = np.where(kept[held_by], smooth, p[where])
+        if length <= depth:
+            at, n = after, answers[-1][0]
+            follows, learnt = n[place], trained[at]
+            # Each occurrence adds its share, so that the sums over all blocks count every follower once. The divergence
+            # must outweigh the cost of describing the context's own distribution.
+            times, share = occurs[state[learnt]], 1 / follows[learnt]
+            gain = np.log(follows[learnt] / times / p[at[learnt]]) - 0.5 * share * np.log(times)
+            amounts = np.stack([np.bincount(state[learnt], x, len(contexts)) for x in (gain, share)]).astype(np.float32)
+            states = contexts, amounts, occurs, state, at, follows
+    return p, total, kept_contexts
+
+
+def answer(sums: np.ndarray) -> np.ndarray:
+    """Counts as they are; for contexts (gain, followers) the number of different followers, or 0 if it isn't kept."""
+    return sums if len(sums) == 1 else np.where(sums[0] > 0, np.maximum(np.rint(sums[1]), 1), 0)[None]
+
+
+def _replay(steps: Generator, answers: list[list]) -> tuple[list | None, tuple | None]:
+    """(next requests, None) after the given answers, or (None, result) at the end."""
+    try:
+        requests = next(steps)
+        for sums in answers:
+            requests = steps.send(sums)
+        return requests, None
+    except StopIteration as done:
+        return None, done.value
+
+
+def _answers(rows: pa.Table) -> list[list[np.ndarray]]:
+    """The answers to each round's requests, put together from their parts."""
+    found: dict[int, dict[int, list]] = {}
+    rows = rows.sort_by([(c, "ascending") for c in ("round", "request", "part")])
+    for turn, request, size, sums in zip(*(rows[c].to_pylist() for c in ("round", "request", "size")), rows["sums"]):
+        found.setdefault(turn, {}).setdefault(request, []).append(_unpack(sums, size, np.float64)[None])
+    return [[np.concatenate(x, axis=1) for x in requests.values()] for requests in found.values()]
+
+
+def _block_steps(block: dict, depth: int, whole: tuple | None) -> tuple[Generator, np.ndarray, np.ndarray]:
+    lengths = block["lengths"].values.to_numpy(zero_copy_only=False)
+    tokens = _unpack(block["tokens"], lengths.sum(), np.int32)
+    words = np.cumsum(_unpack(block["words"], block["kinds"].as_py(), np.uint64), dtype=np.uint64)
+    trained = np.repeat(~block["held"].values.to_numpy(zero_copy_only=False), lengths)
+    return probabilities(words, tokens, trained, depth, whole), lengths, tokens
+
+
+def _ask(depth: int, whole: tuple | None, parts: int) -> Callable:
+    """The next requests of a block, cut by ranges of their keys."""
+    bounds = np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+    def ask(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = []
+        for at in range(len(blocks)):
+            past = _answers(answers)
+            requests, _ = _replay(_block_steps({c: blocks[c][at] for c in blocks.column_names}, depth, whole)[0], past)
+            for number, (keys, amounts) in enumerate(requests):
+                cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+                for part, (start, stop) in enumerate(zip(cuts, cuts[1:])):
+                    if stop > start or part == 0:
+                        rows.append((blocks["block"][at].as_py(), len(past), number, part, stop - start, len(amounts),
+                                     _pack(np.diff(keys[start:stop], prepend=np.uint64(0))),
+                                     _pack(amounts[:, start:stop].astype(np.float64).ravel())))
+        return pa.Table.from_pylist([dict(zip(REQUEST_SCHEMA.names, row)) for row in rows], REQUEST_SCHEMA)
+
+    return ask
+
+
+def _sums(rows: pa.Table) -> pa.Table:
+    """Answer all blocks' requests for one range of keys."""
+    rows = rows.sort_by("block")
+    sizes, deep = rows["size"].to_numpy(), rows["deep"][0].as_py()
+    keys = np.concatenate([np.cumsum(_unpack(k, n, np.uint64), dtype=np.uint64) for k, n in zip(rows["keys"], sizes)])
+    amounts = np.concatenate([_unpack(a, deep * n, np.float64).reshape(deep, n) for a, n in zip(rows["amounts"], sizes)], axis=1)
+    found, place = np.unique(keys, return_inverse=True)
+    sums = answer(np.stack([np.bincount(place, a, len(found)) for a in amounts]))[0]
+    ends = np.cumsum(sizes)
+    whole = [int(sums.sum()), int((sums > 0).sum()), int((sums == 1).sum())]
+    return pa.table([rows[c] for c in ("block", "round", "request", "part", "size")]
+                    + [pa.array([_pack(sums[place[end - n:end]]) for end, n in zip(ends, sizes)], pa.binary())]
+                    + [pa.array([x] + [0] * (len(rows) - 1), pa.int64()) for x in whole], [c.split()[0] for c in ANSWER.split(", ")])
+
+
+def _scores(depth: int, whole: tuple, schema: pa.Schema) -> Callable:
+    def score(blocks: pa.Table, answers: pa.Table) -> pa.Table:
+        found = []
+        for at in range(len(blocks)):
+            block = {c: blocks[c][at] for c in blocks.column_names}
+            steps, lengths, tokens = _block_steps(block, depth, whole)
+            _, (p, total, _) = _replay(steps, _answers(answers))
+            starts, base = np.cumsum(lengths) - lengths, np.log10((total + 1) / (whole[0] + whole[1] + 1))
+            found.append(pa.table(
+                [block["ids"].values, block["held"].values, lengths.astype(np.int64),
+                 np.add.reduceat((total > 0)[tokens], starts, dtype=np.int64), np.full(len(lengths), whole[0], np.int64),
+                 np.add.reduceat(base[tokens], starts), np.add.reduceat(np.log10(p), starts)], schema.names).cast(schema))
+        return pa.concat_tables(found) if found else schema.empty_table()
 
     return score
 
@@ -169,37 +211,23 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(held_out, F.lit(False)).alias("held"), F.col(text_col).cast("string").alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    blocks = rows.mapInArrow(_blocks, f"ids array<{id_type}>, held array<boolean>, lengths array<int>, tokens binary, "
-                             "words array<long>, seen array<long>")
-    blocks = write_and_read(blocks.withColumn("block", F.monotonically_increasing_id()), "word_blocks")
-
-    word = Window.partitionBy("word")
-    counts = (blocks.select("block", F.posexplode(F.arrays_zip("words", "seen")).alias("at", "w"))
-              .select("block", "at", F.col("w.words").alias("word"), F.col("w.seen").alias("seen"))
-              .select("block", "at", "word", F.sum("seen").over(word).alias("total"),
-                      (F.min("block").over(word) == F.col("block")).alias("once")))
-    counts = write_and_read(counts, "word_counts")
-    once = counts.filter("once and total > 0")
-    tokens, kinds, single = once.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*"), F.count_if(F.col("total") == 1)).first()
-    unknown = (single + 1) / (tokens + 1)
-
-    frequent = once.filter(F.col("total") >= MIN_COUNT).select("word", "total").orderBy(F.desc("total"), "word").limit(SYMBOLS).toPandas().sort_values("word")
-    share = (1 - unknown) * frequent["total"].to_numpy(np.float64) / max(tokens, 1)
-    rare = max(1 - share.sum(), 1e-12)
-    tree, wanted = Tree(frequent["word"].to_numpy(np.int64), np.concatenate(([rare], share))), None
-    for length in range(1, depth + 1):
-        pairs = blocks.select("held", "lengths", "tokens", "words").mapInArrow(_followers(tree, wanted, length), "pair long, n long")
-        pairs = write_and_read(pairs.groupBy("pair").agg(F.sum("n").alias("n")), "followers")
-        contexts = pairs.groupBy(F.expr(f"pair div {tree.base}").alias("key")).agg(F.sum("n").alias("n")).filter(F.col("n") >= MIN_COUNT)
-        (context, total), (pair, n) = (_highest(x) for x in (contexts, pairs.withColumnRenamed("pair", "key").filter("n > 1")))
-        tree.grow(context, total, pair, n)
-        wanted = pair[n >= MIN_COUNT]
-        if not len(wanted) or tree.base ** (length + 2) >= 2 ** 63:
-            break
-
-    totals = (counts.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("at", "total"))).alias("t"))
-              .select("block", F.col("t.total").alias("totals")))
-    scored = blocks.join(totals, "block").select("ids", "held", "lengths", "tokens", "words", "totals").mapInArrow(
-        _scores(tree, tokens, kinds, unknown, rare, depth),
-        f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    parts = 1 + (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
+    blocks = rows.mapInArrow(_blocks, f"ids array<{id_type}>, held array<boolean>, lengths array<int>, tokens binary, kinds int, words binary")
+    # Dealt and stored once, so that each round moves only its answers.
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id()).repartition(parts, "block").persist(StorageLevel.DISK_ONLY)
+
+    answers, whole = docs.sparkSession.createDataFrame([], ANSWER), None
+    for _ in range(depth + 2):
+        asked = _with_answers(blocks, answers).applyInArrow(_ask(depth, whole, parts), REQUEST)
+        found = write_and_read(asked.groupBy("request", "part").applyInArrow(_sums, ANSWER), "tree_sums")
+        whole = whole or tuple(found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "distinct", "single"))).first())
+        answers = answers.unionByName(found)
+    result = f"id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    schema = to_arrow_schema(docs.sparkSession.createDataFrame([], result).schema)
+    scored = write_and_read(_with_answers(blocks, answers).applyInArrow(_scores(depth, whole, schema), result), "text_scores")
+    blocks.unpersist()
     return scored.withColumnRenamed("id", id_col)
+
+
+def _with_answers(blocks: DataFrame, answers: DataFrame):
+    return blocks.groupBy("block").cogroup(answers.groupBy("block"))

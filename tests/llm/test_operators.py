@@ -198,34 +198,62 @@ def test_suffix_tree_beats_word_frequencies_on_held_out_texts(spark):
     assert score > 0.6 * base
 
 
+def grown(texts: list[str], held: list[bool]):
+    """(probabilities, contexts per length) of a tree over one block, whose own amounts are the sums of all."""
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "held": held, "text": texts})
+    [blocks] = map(pa.Table.from_batches, ([x] for x in suffix_tree._blocks([batch])))
+    block = {c: blocks[c][0] for c in blocks.column_names}
+    own = suffix_tree._block_steps(block, 3, None)[0]
+    [(_, [seen])] = next(own)
+    steps = suffix_tree._block_steps(block, 3, (int(seen.sum()), int((seen > 0).sum()), int((seen == 1).sum())))[0]
+    requests = next(steps)
+    while True:
+        try:
+            requests = steps.send([suffix_tree.answer(amounts) for _, amounts in requests])
+        except StopIteration as done:
+            return done.value[0], done.value[2]
+
+
 def test_tree_distributions_sum_to_one_and_follow_the_counts():
     r = np.random.default_rng(3)
     tokens = np.zeros(30_000, np.int64)
     for i in range(1, len(tokens)):  # the next symbol mostly follows from the last two
         tokens[i] = (tokens[i - 1] * 2 + tokens[i - 2]) % 7 if r.random() < 0.8 else r.integers(0, 7)
-    tree = suffix_tree.Tree(np.arange(1, 7), np.bincount(tokens, minlength=7) / len(tokens))
-    for length in (1, 2, 3):
-        context = suffix_tree.contexts_before(tokens, length, 7)[length:]
-        contexts, pairs = (np.unique(x, return_counts=True) for x in (context, context * 7 + tokens[length:]))
-        tree.grow(*contexts, *(x[pairs[1] > 1] for x in pairs))
-    assert len(tree.levels[1][0]) == 49 and len(tree.levels[2][0]) < 49  # of 343: a third symbol tells next to nothing more
     every = np.arange(49)
-    p = tree.given(np.repeat(every, 7), np.tile(np.arange(7), 49), 3).reshape(49, 7)
+    # Held-out texts ask for each word after each two, then for the end and for a word never seen.
+    asked = [f"{c // 7} {c % 7} {x}".strip() for c in every for x in (*range(7), "", "new")]
+    p, levels = grown([" ".join(map(str, tokens)), *asked], [False] + [True] * len(asked))
+    assert len(levels[1]) == 49 and len(levels[2]) < 49  # of 343: a third symbol tells next to nothing more
+    starts = np.cumsum([len(tokens) + 1] + [len(x.split()) + 1 for x in asked])[:-1]
+    p = p[starts + 2].reshape(49, 9)
     assert np.allclose(p.sum(axis=1), 1) and (p[every, (every % 7 * 2 + every // 7) % 7] > 0.75).all()
 
 
-def test_more_text_gives_more_contexts(spark, monkeypatch):
-    sizes, grow = [], suffix_tree.Tree.grow
-    monkeypatch.setattr(suffix_tree.Tree, "grow", lambda self, *a: (grow(self, *a), sizes.append(len(self.levels[-1][0]))))
+def test_more_text_gives_more_contexts(spark):
     r, found = random.Random(2), []
     for n in (100, 1500):
         rows = [(i, " ".join(f"{a} {a}ish" for a in r.choices(WORDS, k=20))) for i in range(n)]
-        sizes.clear()
+        _, levels = grown([text for _, text in rows], [i % 7 == 2 for i, _ in rows])
         x = suffix_tree.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 7 == 2)
-        found.append((sum(sizes), x.where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]))
+        found.append((sum(map(len, levels)), x.where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]))
     assert found[1][0] > 1.5 * found[0][0] and found[1][1] > found[0][1]
 
 
+def test_words_of_any_rank_have_contexts_and_blocks_share_their_counts(spark):
+    r = random.Random(4)
+    pairs = [f"w{i} v{i}" for i in range(3000)] * 24  # made up: 6,000 equally frequent words, every second follows from the first
+    r.shuffle(pairs)
+    rows = [(i, " ".join(pairs[i * 100:i * 100 + 100])) for i in range(720)]
+    held = [i % 7 == 2 for i, _ in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {x.doc_id: x.score for x in suffix_tree.score_texts(docs, F.col("doc_id") % 7 == 2).collect()}
+    p, levels = grown([text for _, text in rows], held)
+    assert len(levels[0]) > 1500
+    assert np.allclose([found[i] for i, _ in rows], np.log10(p).reshape(720, 201).sum(axis=1))
+    # By frequency alone each of the 200 words costs log10(6000), 3.8; after a context it costs next to nothing.
+    assert np.mean([found[i] for i, _ in rows if held[i]]) > -600
+
+
 def test_lines_of_a_whole_host_are_removed_but_copies_stay(spark):
     menu = "Home products about us contact and all the other pages of this site"
     rows = [(i, f"{menu}\n{prose(i, 70)}", "a") for i in range(60)] + [(100 + i, "\n".join(prose(k, 30) for k in range(3)), "b") for i in range(60)]
