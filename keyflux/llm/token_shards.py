@@ -12,7 +12,7 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,9 @@ from keyflux.session import ship_package
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 _BYTES = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 CACHED_WORDS = 600_000
+LEARNT_AT_ONCE = 10_000
 SHARD_TOKENS = 1 << 22
+SLICE_BYTES = 4 << 20
 
 
 class WordEncoder:
@@ -77,15 +79,18 @@ class WordEncoder:
         return ids
 
     def learn(self, words: set[str]) -> None:
-        known = {w: ids for w in words if (ids := self.pieces(w))} if self.by_letters else {}
-        rest = list(words.difference(known))
-        found = [*known.values(), *self.ids_of(rest)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.index.update(zip(chain(known, rest), range(len(self.index), len(self.index) + len(found))))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.uses = np.concatenate((self.uses, np.zeros(len(found), np.int32)))
-        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.int32, lengths.sum())))
+        """Encode new words, some at a time, since the tokenizer's own results take far more memory than the ids."""
+        lengths, tokens = [self.lengths], [self.ids]
+        for some in batched(words, LEARNT_AT_ONCE):
+            known = {w: ids for w in some if (ids := self.pieces(w))} if self.by_letters else {}
+            rest = [w for w in some if w not in known]
+            found = [*known.values(), *self.ids_of(rest)]
+            self.index.update(zip(chain(known, rest), range(len(self.index), len(self.index) + len(found))))
+            lengths.append(np.fromiter(map(len, found), np.int32, len(found)))
+            tokens.append(np.fromiter(chain.from_iterable(found), np.int32, lengths[-1].sum()))
+        self.lengths, self.ids = np.concatenate(lengths), np.concatenate(tokens)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.uses = np.concatenate((self.uses, np.zeros(len(words), np.int32)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Tokens per text, and all their ids."""
@@ -123,8 +128,9 @@ def _shard_writer(tokenizer_file: str, end_id: int, shard_tokens: int, schema: p
             row = [[part], [number], [pa.concat_arrays(docs).to_pylist()], [np.concatenate(lengths)], [held], [matrix]]
             return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(row, schema)], schema=schema)
 
-        for piece in text_slices(batches):
+        for piece in text_slices(batches, max_bytes=SLICE_BYTES):
             counts, ids = encoder.encode(piece.column(1))
+            pa.default_memory_pool().release_unused()  # else every worker keeps the room of its largest slice
             ends = np.cumsum(counts)
             docs.append(piece.column(0))
             lengths.append(counts + 1)

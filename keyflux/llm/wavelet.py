@@ -13,6 +13,7 @@ import struct
 import numpy as np
 
 BLOCK = 512
+DEALT_AT_ONCE = 1 << 16
 _HEAD = "<4sIQ"
 _MAGIC = b"WMX1"
 
@@ -31,9 +32,15 @@ class WaveletMatrix:
             packed = np.pad(packed, (0, -len(packed) % (BLOCK // 8)))
             counts = np.bitwise_count(packed.view(np.uint64)).reshape(-1, BLOCK // 64).sum(1)
             before = np.concatenate(([0], np.cumsum(counts))).astype(np.uint64)
-            at_zero = np.flatnonzero(~ones)
-            planes.append((len(at_zero), before, packed))
-            tokens = np.concatenate((tokens.take(at_zero), tokens.take(np.flatnonzero(ones))))
+            zeros = len(tokens) - int(before[-1])
+            planes.append((zeros, before, packed))
+            dealt, at_zero, at_one = np.empty_like(tokens), 0, zeros
+            for start in range(0, len(tokens), DEALT_AT_ONCE):  # places of all tokens at once would outweigh the tokens
+                some, is_one = tokens[start:start + DEALT_AT_ONCE], ones[start:start + DEALT_AT_ONCE]
+                low, high = some.take(np.flatnonzero(~is_one)), some.take(np.flatnonzero(is_one))
+                dealt[at_zero:at_zero + len(low)], dealt[at_one:at_one + len(high)] = low, high
+                at_zero, at_one = at_zero + len(low), at_one + len(high)
+            tokens = dealt
         return cls(len(tokens), planes)
 
     def to_bytes(self) -> bytes:

@@ -103,6 +103,16 @@ def test_token_files_hold_what_the_tokenizer_gives(spark):
     assert token_shards.token_occurrences(shards, 1).count() == 4
 
 
+def test_new_words_are_encoded_some_at_a_time():
+    encoder, asked = token_shards.WordEncoder(tokenizer_file()), []
+    whole = encoder.ids_of
+    encoder.ids_of = lambda words: asked.append(len(words)) or whole(words)
+    text = " ".join(f"w{n} word{'abc'[n % 3]}" for n in range(25_000))
+    counts, ids = encoder.encode(pa.array([text]))
+    assert sum(asked) >= 25_000 and max(asked) <= token_shards.LEARNT_AT_ONCE
+    assert [ids.tolist()] == whole([text]) and counts.tolist() == [len(ids)]
+
+
 def test_secrets_of_one_owner_are_live_and_shared_ones_are_not(spark):
     shared, own = "password = Zk39dkQp02mfLw", "ghp_9fK2mQ8xZ4bT7vR1cN6wYd3s"
     docs = spark.createDataFrame([(i, f"{shared} {own if i == 0 else ''}", f"s{i}") for i in range(4)], "doc_id long, text string, source string")
